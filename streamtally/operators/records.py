@@ -9,7 +9,7 @@ this package counts a record once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
@@ -132,3 +132,13 @@ def batch_record_counts(records: DataFrame, batch_seconds: int = 10) -> DataFram
     return distinct.groupBy(interval_start(F.col("timestamp"), batch_seconds).alias("batch_start")).agg(
         F.count(F.lit(1)).alias("records")
     )
+
+
+def first_rows_per_batch(rows: DataFrame, batch: str, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows of each batch by ``order``: what a console preview prints.
+
+    A row-number filter lets Spark keep only the top ``n`` rows per batch in
+    each task before the shuffle, so a large batch never gathers in one task.
+    """
+    ranked = rows.withColumn("row", F.row_number().over(Window.partitionBy(batch).orderBy(*order)))
+    return ranked.filter(F.col("row") <= F.lit(n))
