@@ -89,18 +89,30 @@ def parse_records(records: DataFrame) -> DataFrame:
         .when(F.col("traffic").isNull(), F.lit("traffic"))
         .when(F.col("response_time").isNull(), F.lit("response_time"))
     )
-    return staged.withColumn("reject_reason", reason).drop("_fields", "_request")
+    parsed = staged.withColumn("reject_reason", reason).drop("_fields", "_request")
+    return materialize_columns(parsed)
+
+
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once before later filters.
+
+    Without this, the optimizer pushes a filter on a derived column (such as
+    ``reject_reason``) below the projection that derives it, inlining the
+    whole parse into the filter once per reference. Passing the row through a
+    one-element ``inline`` keeps the filter above the parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def parsed_clicks(records: DataFrame) -> DataFrame:
     """One parsed click per distinct record whose line parses."""
-    parsed = parse_records(records).filter(F.col("reject_reason").isNull())
+    parsed = parse_records(records.select(*RECORD_ID, "value")).filter(F.col("reject_reason").isNull())
     return once_per_record(parsed.select(*RECORD_ID, *CLICK_COLUMNS)).drop("topic")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """One row per distinct record whose line does not parse, with its reason."""
-    parsed = parse_records(records).filter(F.col("reject_reason").isNotNull())
+    parsed = parse_records(records.select(*RECORD_ID, "value")).filter(F.col("reject_reason").isNotNull())
     return once_per_record(parsed.select(*RECORD_ID, "line", "reject_reason")).select(
         "partition", "offset", "line", F.col("reject_reason").alias("reason")
     )
@@ -111,9 +123,13 @@ def is_clean(status: str = "status", course: str = "course_id"):
     return (F.col(status) != F.lit(SERVER_ERROR_STATUS)) & (F.col(course) != F.lit(0))
 
 
-def clean_parsed(records: DataFrame) -> DataFrame:
-    """Parsed lines (not yet deduplicated) that are clean clicks."""
-    return parse_records(records).filter(F.col("reject_reason").isNull() & is_clean())
+def clean_parsed(records: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Parsed lines (not yet deduplicated) that are clean clicks.
+
+    ``carry`` names record columns to keep besides the record id and value.
+    """
+    narrow = records.select(*dict.fromkeys([*RECORD_ID, "value", *(carry or [])]))
+    return parse_records(narrow).filter(F.col("reject_reason").isNull() & is_clean())
 
 
 def clean_clicks(records: DataFrame) -> DataFrame:
@@ -161,7 +177,7 @@ def referrer_hosts(records: DataFrame) -> DataFrame:
 
     Counted before any status or course filter.
     """
-    parsed = parse_records(records).filter(F.col("reject_reason").isNull())
+    parsed = parse_records(records.select(*RECORD_ID, "value")).filter(F.col("reject_reason").isNull())
     distinct = once_per_record(parsed.select(*RECORD_ID, "referrer"))
     return distinct.groupBy("referrer").agg(F.count(F.lit(1)).alias("clicks")).select(
         "referrer", log.referrer_host(F.col("referrer")).alias("host"), "clicks"
@@ -188,7 +204,7 @@ def counter_deltas(records: DataFrame, batch_seconds: int | None = None) -> Data
     their record timestamp, standing in for the micro-batches of the streaming
     job; each interval's rows are the increments that batch adds.
     """
-    keyed = with_click_keys(clean_parsed(records))
+    keyed = with_click_keys(clean_parsed(records, carry=["timestamp"] if batch_seconds is not None else None))
     columns = [*RECORD_ID, "host", "course_key", "referrer_key"]
     if batch_seconds is not None:
         keyed = keyed.withColumn("batch_start", interval_start(F.col("timestamp"), batch_seconds))

@@ -20,13 +20,18 @@ RECORD_ID = ["topic", "partition", "offset"]
 def once_per_record(records: DataFrame) -> DataFrame:
     """Keep one copy of each record.
 
-    Redelivered copies are identical rows, so any copy may stand for the
-    record. The shuffle hashes on the full record id, which spreads even a
-    partition that holds a large share of the topic evenly over tasks. Select
-    only the columns a consumer needs before calling this, so that the
-    shuffle carries narrow rows.
+    Redelivered copies are identical rows, and every other column here is
+    derived from the stored row alone, so a ``distinct`` over the record id
+    and those columns keeps exactly one row per record. Unlike a
+    ``dropDuplicates`` on the id, it runs as a hash aggregate with a map-side
+    partial step, and its shuffle hashes on the full row, so a partition that
+    holds a large share of the topic still spreads evenly over tasks. Select
+    only the columns a consumer needs first, so the shuffle carries narrow rows.
     """
-    return records.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    return records.distinct()
 
 
 def interval_start(ts: Column, seconds: int) -> Column:

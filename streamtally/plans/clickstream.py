@@ -86,7 +86,8 @@ def clickstream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and raw line of every clean click, as text, ready to publish to a topic."""
     records = _records(spark, data_dir)
-    clean_ids = once_per_record(ops.clean_parsed(records).select("topic", "partition", "offset", "key", "value"))
+    clean = ops.clean_parsed(records, carry=["key"])
+    clean_ids = once_per_record(clean.select("topic", "partition", "offset", "key", "value"))
     return decoded_records(clean_ids)
 
 
