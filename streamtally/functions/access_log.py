@@ -17,11 +17,8 @@ from streamtally.functions.text import trim_control
 FIELD_SEPARATOR = "\t"
 FIELD_COUNT = 8
 
-# Log time as written by the web servers, and the two compact forms derived
-# from it for counter keys.
+# Log time as written by the web servers.
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-COMPACT_TIME_FORMAT = "yyyyMMddHHmmss"
-DAY_FORMAT = "yyyyMMdd"
 
 _LOG_TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 _INTEGER_SHAPE = "^[+-]?[0-9]+\\z"
@@ -51,7 +48,7 @@ def log_time_to_compact(text: Column) -> Column:
 
     A pure text rewrite of a validated time, so no time zone can shift it.
     """
-    return F.regexp_replace(text, "[- :]", "")
+    return F.translate(text, "- :", "")
 
 
 def compact_to_day(compact: Column) -> Column:

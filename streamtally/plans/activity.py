@@ -39,3 +39,6 @@ KEY_LINES_BY_FIELD_SQL = f"WITH {_KEYED_SQL} SELECT line_id, key, value FROM key
 BLOCKLIST_FILTER_SQL = f"""WITH {_KEYED_SQL}
 SELECT line_id, value FROM keyed k
 WHERE key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM blocklist b WHERE b.key = k.key)"""
+
+KEYLESS_LINES_SQL = f"""WITH {_KEYED_SQL}
+SELECT line_id, value, 'no second field' AS reason FROM keyed WHERE key IS NULL"""

@@ -28,6 +28,7 @@ JOBS = [
     (topic, "console_preview"),
     (activity, "key_lines_by_field"),
     (activity, "blocklist_filter"),
+    (activity, "keyless_lines"),
     (text, "text_line_tokens"),
     (text, "socket_word_count"),
     (text, "word_counts_append"),
