@@ -40,13 +40,17 @@ COURSE_COUNTER = "course"
 REFERRER_COUNTER = "referrer"
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add the thirteen click columns, ``line`` and ``reject_reason`` to records.
 
     ``line`` is the value decoded as UTF-8 with U+FFFD for invalid bytes.
     ``reject_reason`` is NULL for a line that parses, else the first failing
     field in the order of ``REJECT_REASONS``. Click columns of a rejected line
     are undefined. Fields after the eighth are ignored.
+
+    ``columns`` limits the parsed columns returned (the record's own columns
+    other than ``value`` and ``reject_reason`` always come back); every field
+    is still checked.
     """
     fields = F.split(F.col("line"), log.FIELD_SEPARATOR)
 
@@ -89,8 +93,12 @@ def parse_records(records: DataFrame) -> DataFrame:
         .when(F.col("traffic").isNull(), F.lit("traffic"))
         .when(F.col("response_time").isNull(), F.lit("response_time"))
     )
-    parsed = staged.withColumn("reject_reason", reason).drop("_fields", "_request")
-    return materialize_columns(parsed)
+    parsed = staged.withColumn("reject_reason", reason)
+    if columns is None:
+        kept = [*records.columns, "line", *CLICK_COLUMNS]
+    else:
+        kept = [c for c in records.columns if c != "value"] + list(columns)
+    return materialize_columns(parsed.select(*dict.fromkeys([*kept, "reject_reason"])))
 
 
 def materialize_columns(df: DataFrame) -> DataFrame:
@@ -106,13 +114,15 @@ def materialize_columns(df: DataFrame) -> DataFrame:
 
 def parsed_clicks(records: DataFrame) -> DataFrame:
     """One parsed click per distinct record whose line parses."""
-    parsed = parse_records(records.select(*RECORD_ID, "value")).filter(F.col("reject_reason").isNull())
-    return once_per_record(parsed.select(*RECORD_ID, *CLICK_COLUMNS)).drop("topic")
+    parsed = parse_records(records.select(*RECORD_ID, "value"), CLICK_COLUMNS)
+    return once_per_record(parsed.filter(F.col("reject_reason").isNull()).select(*RECORD_ID, *CLICK_COLUMNS)).drop(
+        "topic"
+    )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """One row per distinct record whose line does not parse, with its reason."""
-    parsed = parse_records(records.select(*RECORD_ID, "value")).filter(F.col("reject_reason").isNotNull())
+    parsed = parse_records(records.select(*RECORD_ID, "value"), ["line"]).filter(F.col("reject_reason").isNotNull())
     return once_per_record(parsed.select(*RECORD_ID, "line", "reject_reason")).select(
         "partition", "offset", "line", F.col("reject_reason").alias("reason")
     )
@@ -123,18 +133,27 @@ def is_clean(status: str = "status", course: str = "course_id"):
     return (F.col(status) != F.lit(SERVER_ERROR_STATUS)) & (F.col(course) != F.lit(0))
 
 
-def clean_parsed(records: DataFrame, carry: list[str] | None = None) -> DataFrame:
+# Parsed columns that counting needs: the day, the course, the referrer and
+# the status that cleaning tests.
+KEY_COLUMNS = ["time_compact", "course_type", "course_id", "referrer", "status"]
+
+
+def clean_parsed(records: DataFrame, carry: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Parsed lines (not yet deduplicated) that are clean clicks.
 
-    ``carry`` names record columns to keep besides the record id and value.
+    ``carry`` names record columns to keep besides the record id; ``columns``
+    the parsed columns to return (default: those counting needs).
     """
     narrow = records.select(*dict.fromkeys([*RECORD_ID, "value", *(carry or [])]))
-    return parse_records(narrow).filter(F.col("reject_reason").isNull() & is_clean())
+    wanted = list(dict.fromkeys([*(columns or KEY_COLUMNS), "status", "course_id"]))
+    return parse_records(narrow, wanted).filter(F.col("reject_reason").isNull() & is_clean())
 
 
 def clean_clicks(records: DataFrame) -> DataFrame:
     """Distinct parsed clicks that are not server errors and have a course id."""
-    return once_per_record(clean_parsed(records).select(*RECORD_ID, *CLICK_COLUMNS)).drop("topic")
+    return once_per_record(clean_parsed(records, columns=CLICK_COLUMNS).select(*RECORD_ID, *CLICK_COLUMNS)).drop(
+        "topic"
+    )
 
 
 def with_click_keys(clicks: DataFrame) -> DataFrame:
@@ -177,7 +196,7 @@ def referrer_hosts(records: DataFrame) -> DataFrame:
 
     Counted before any status or course filter.
     """
-    parsed = parse_records(records.select(*RECORD_ID, "value")).filter(F.col("reject_reason").isNull())
+    parsed = parse_records(records.select(*RECORD_ID, "value"), ["referrer"]).filter(F.col("reject_reason").isNull())
     distinct = once_per_record(parsed.select(*RECORD_ID, "referrer"))
     return distinct.groupBy("referrer").agg(F.count(F.lit(1)).alias("clicks")).select(
         "referrer", log.referrer_host(F.col("referrer")).alias("host"), "clicks"

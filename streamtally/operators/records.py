@@ -34,6 +34,20 @@ def once_per_record(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer scan partitions than the session has cores.
+
+    A small topic snapshot often lands as one file with one row group, which
+    Spark reads as one task; the per-line parse then runs on one core. Such an
+    input is redistributed round-robin first. A large input already has more
+    scan partitions than cores and is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def interval_start(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` that holds ``ts``.
 

@@ -55,7 +55,7 @@ class ClickstreamCounterJob:
         if self.store.commits.is_committed(query_id, batch_id):
             return
         distinct = once_per_record(batch.select(*RECORD_ID, "value", "timestamp"))
-        parsed = ops.parse_records(distinct).persist()
+        parsed = ops.parse_records(distinct, ["line", *ops.CLICK_COLUMNS]).persist()
         try:
             rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
                 "partition", "offset", "line", F.col("reject_reason").alias("reason")
