@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8, trim_control
 from streamtally.operators import words as ops
+from streamtally.operators.records import spread_small_input
 from streamtally.plans.common_sql import interval_start, line_tokens, utf8_text
 from streamtally.sources.tables import read_table
 
@@ -32,7 +33,11 @@ WORD_COUNT_STATEMENT = "SELECT batch_start, word, count(*) AS total FROM {view}
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TEXT_LINES)
+    return spread_small_input(read_table(spark, data_dir, TEXT_LINES))
+
+
+def _agent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_small_input(read_table(spark, data_dir, "agent_events"))
 
 
 def text_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def decode_agent_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of agent events per five-second batch of receipt time."""
-    events = read_table(spark, data_dir, "agent_events").select(
+    events = _agent_events(spark, data_dir).select(
         "received_at", trim_control(decode_utf8(F.col("body"))).alias("value")
     )
     return ops.windowed_word_counts(events, "received_at", AGENT_BATCH_SECONDS)

@@ -57,7 +57,7 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group_id: str = DEFA
 
 def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of record values per five-second interval of record time."""
-    records = _records(spark, data_dir).filter(F.col("value").isNotNull())
+    records = rec.spread_small_input(_records(spark, data_dir)).filter(F.col("value").isNotNull())
     distinct = rec.once_per_record(records.select(*rec.RECORD_ID, "timestamp", "value"))
     lines = distinct.select("timestamp", decode_utf8(F.col("value")).alias("value"))
     return words.windowed_word_counts(lines, "timestamp", WORD_COUNT_BATCH_SECONDS)

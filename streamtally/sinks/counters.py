@@ -6,6 +6,11 @@ replaying it changes no counter. A counter's value is its stored starting
 value (0 when absent) plus every committed delta. Values are read with one
 grouped sum, so neither side is broadcast and the store can grow without
 bound.
+
+``compact`` folds the committed deltas into a new snapshot version and records
+exactly which batches that version absorbed; later reads start from the newest
+complete snapshot and add only the deltas it has not absorbed. A running
+stream may keep committing while a compaction runs.
 """
 
 from __future__ import annotations
@@ -17,6 +22,9 @@ from streamtally.operators.clickstream import add_to_counters
 from streamtally.sinks.batch_output import BatchCommitLog, read_if_present, write_batch
 
 _DELTA_SCHEMA = "counter string, row_key string, clicks long, query_id string, batch_id long"
+_COUNTER_SCHEMA = "counter string, row_key string, clicks long"
+_ABSORBED_SCHEMA = "query_id string, batch_id long, version long"
+_DONE_SCHEMA = "version long"
 
 
 class CounterStore:
@@ -46,10 +54,55 @@ class CounterStore:
         """Increments of committed batches, with their query and batch ids."""
         return self.commits.only_committed(read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA))
 
+    def latest_snapshot(self) -> int | None:
+        """Newest complete snapshot version, or None before the first compaction."""
+        done = read_if_present(self.spark, f"{self.root}/snapshot_done", _DONE_SCHEMA)
+        return done.agg(F.max("version")).first()[0]
+
     def totals(self, initial: DataFrame | None = None) -> DataFrame:
-        """``(counter, row_key, clicks)``: starting values plus all committed increments."""
-        start = initial if initial is not None else self.spark.createDataFrame([], "counter string, row_key string, clicks long")
-        return add_to_counters(start, self.committed_deltas())
+        """``(counter, row_key, clicks)``: starting values plus all committed increments.
+
+        ``initial`` holds the values stored before the first batch; once a
+        snapshot exists it already contains them and ``initial`` is ignored.
+        """
+        version = self.latest_snapshot()
+        deltas = self.committed_deltas()
+        if version is None:
+            start = initial if initial is not None else self.spark.createDataFrame([], _COUNTER_SCHEMA)
+        else:
+            start = self.spark.read.parquet(f"{self.root}/snapshots/version={version}")
+            absorbed = self.spark.read.parquet(f"{self.root}/absorbed/version={version}")
+            deltas = deltas.join(absorbed.select("query_id", "batch_id"), ["query_id", "batch_id"], "left_anti")
+        return add_to_counters(start, deltas)
+
+    def compact(self, initial: DataFrame | None = None) -> int:
+        """Write a new snapshot of all counters and return its version.
+
+        The set of committed batches is written first and the snapshot is
+        computed from exactly that set, so batches committed meanwhile stay
+        outside it and are added by later reads.
+        """
+        previous = self.latest_snapshot()
+        version = 0 if previous is None else previous + 1
+        absorbed_path = f"{self.root}/absorbed/version={version}"
+        self.commits.committed().withColumn("version", F.lit(version).cast("long")).write.mode("overwrite").parquet(
+            absorbed_path
+        )
+        absorbed = self.spark.read.parquet(absorbed_path).select("query_id", "batch_id")
+        deltas = read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA).join(
+            absorbed, ["query_id", "batch_id"], "left_semi"
+        )
+        if previous is None:
+            start = initial if initial is not None else self.spark.createDataFrame([], _COUNTER_SCHEMA)
+        else:
+            start = self.spark.read.parquet(f"{self.root}/snapshots/version={previous}")
+            earlier = self.spark.read.parquet(f"{self.root}/absorbed/version={previous}").select("query_id", "batch_id")
+            deltas = deltas.join(earlier, ["query_id", "batch_id"], "left_anti")
+        add_to_counters(start, deltas).write.mode("overwrite").parquet(f"{self.root}/snapshots/version={version}")
+        self.spark.createDataFrame([(version,)], _DONE_SCHEMA).write.mode("append").parquet(
+            f"{self.root}/snapshot_done"
+        )
+        return version
 
     def read(self, keys: DataFrame, counter: str, initial: DataFrame | None = None) -> DataFrame:
         """Current value of each ``row_key`` in ``keys`` for ``counter``; 0 when never written."""

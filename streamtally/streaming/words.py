@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamtally.functions.text import line_tokens
 from streamtally.operators import words as ops
+from streamtally.sinks import jdbc
 from streamtally.sinks.batch_output import batch_query_id, write_batch
 from streamtally.streaming.batches import BatchHandler
 
@@ -86,3 +87,32 @@ def running_totals_with_state(lines: DataFrame, line: str = "value") -> DataFram
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+
+def sync_totals_to_table(
+    url: str, table: str, properties: dict[str, str], staging: str, dialect: str = "standard"
+) -> BatchHandler:
+    """Handler for update-mode running totals: replace stored counts and insert new words.
+
+    Only the totals that changed in the batch reach the database; each batch
+    is one staged write and one ``MERGE`` in one transaction. Totals are the
+    full running values, so a replayed batch writes the same values again.
+    A database error fails the batch and Spark replays it.
+    """
+    def handle(totals: DataFrame, batch_id: int) -> None:
+        rows = totals.select("word", F.col("total").alias("wordcount"))
+        jdbc.upsert(rows, url, table, ["word"], ["wordcount"], properties, staging, dialect)
+
+    return handle
+
+
+def append_counts_to_table(url: str, table: str, properties: dict[str, str], staging: str) -> BatchHandler:
+    """Handler appending each batch's word counts with its query and batch id.
+
+    The batch's earlier rows are deleted and its rows inserted in one
+    transaction, so a replayed batch never adds rows twice.
+    """
+    def handle(counts: DataFrame, batch_id: int) -> None:
+        jdbc.append_batch(counts, url, table, batch_query_id(counts, "word-counts"), batch_id, properties, staging)
+
+    return handle

@@ -159,3 +159,22 @@ def test_record_counts_resume_from_checkpoint(spark, small_dir, scratch_dir):
     assert [r["batch_id"] for r in counts] == [0, 1, 2]
     total = spark.read.parquet(os.path.join(small_dir, "access_records.parquet")).count()
     assert sum(r["records"] for r in counts) == total
+
+
+def test_compaction_keeps_totals_and_later_batches(spark, scratch_dir):
+    from streamtally.sinks.counters import CounterStore
+
+    store = CounterStore(spark, f"{scratch_dir}/store")
+    initial = spark.createDataFrame([("course", "a", 2), ("course", "b", 1)], "counter string, row_key string, clicks long")
+    batch = spark.createDataFrame([("course", "b", 2), ("course", "c", 1)], "counter string, row_key string, clicks long")
+    assert store.add_batch(batch, "q", 0)
+    assert not store.add_batch(batch, "q", 0)
+    expected = {("course", "a", 2), ("course", "b", 3), ("course", "c", 1)}
+    assert set(spark_rows(store.totals(initial))[1]) == expected
+    assert store.compact(initial) == 0
+    assert set(spark_rows(store.totals())[1]) == expected
+    store.add_batch(spark.createDataFrame([("course", "a", 5)], "counter string, row_key string, clicks long"), "q", 1)
+    expected_after = {("course", "a", 7), ("course", "b", 3), ("course", "c", 1)}
+    assert set(spark_rows(store.totals())[1]) == expected_after
+    assert store.compact() == 1
+    assert set(spark_rows(store.totals())[1]) == expected_after
