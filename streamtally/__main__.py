@@ -1,4 +1,6 @@
-"""Run one stored-table job: ``spark-submit -m streamtally JOB DATA_DIR [--out PATH] [--show N]``.
+"""Run one stored-table job: ``python -m streamtally JOB DATA_DIR [--out PATH] [--show N]``.
+
+On a cluster, submit this file with the package zipped in ``--py-files``.
 
 With ``--out`` the result is written as Parquet; otherwise the first rows are
 printed. Use ``--list`` to see the job names.

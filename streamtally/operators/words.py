@@ -91,7 +91,9 @@ def mark_stored(totals: DataFrame, stored_words: DataFrame) -> DataFrame:
 def replace_stored_counts(stored: DataFrame, totals: DataFrame) -> DataFrame:
     """Stored rows with ``wordcount`` replaced by the word's total where it has one.
 
-    No row is added or removed; rows of other words keep their values.
+    No row is added or removed; rows of other words keep their values. Totals
+    hold one row per word; a word stored many times is a skewed key on the
+    stored side, which adaptive execution splits in a shuffle join.
     """
     return stored.join(totals.select("word", "total"), "word", "left").select(
         "word", F.coalesce(F.col("total"), F.col("wordcount")).alias("wordcount")
@@ -99,9 +101,13 @@ def replace_stored_counts(stored: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def upsert_counts(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    """Stored rows updated to their totals plus one new row per unstored word."""
+    """Stored rows updated to their totals plus one new row per unstored word.
+
+    Stored words are reduced to distinct words before the anti join, so a word
+    stored many times cannot skew it.
+    """
     updated = replace_stored_counts(stored, totals)
-    inserted = totals.join(stored.select("word"), "word", "left_anti").select(
+    inserted = totals.join(stored.select("word").distinct(), "word", "left_anti").select(
         "word", F.col("total").alias("wordcount")
     )
     return updated.unionByName(inserted)

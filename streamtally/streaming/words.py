@@ -77,7 +77,10 @@ def running_totals_with_state(lines: DataFrame, line: str = "value") -> DataFram
     """Running totals kept as explicit per-word state, emitting only words seen in the batch.
 
     The fold adds the batch's tokens to the stored total. Tokens of a word
-    arrive as Arrow chunks, so a very frequent word is never held whole.
+    arrive as Arrow chunks, so a very frequent word is never held whole, but
+    all of a word's tokens in a batch pass through one task; for skewed
+    vocabularies prefer ``running_totals``, whose partial aggregate collapses a
+    hot word before the shuffle.
     """
     tokens = lines.select(F.explode(line_tokens(F.col(line))).alias("word"))
     return tokens.groupBy("word").applyInPandasWithState(
