@@ -106,7 +106,7 @@ def materialize_columns(df: DataFrame) -> DataFrame:
 
     Without this, the optimizer pushes a filter on a derived column (such as
     ``reject_reason``) below the projection that derives it, inlining the
-    whole parse into the filter once per reference. Passing the row through a
+    whole parse into the filter once per use. Passing the row through a
     one-element ``inline`` keeps the filter above the parse.
     """
     return df.select(F.inline(F.array(F.struct(*df.columns))))
@@ -284,3 +284,40 @@ def referrer_counter_keys(records: DataFrame) -> DataFrame:
     """Distinct referrer counter keys produced by clean clicks with a host."""
     keyed = with_click_keys(clean_parsed(records)).filter(F.col("host") != F.lit(""))
     return keyed.select(F.col("referrer_key").alias("row_key")).distinct()
+
+
+def utc_date(ts):
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def rejects_by_reason(records: DataFrame) -> DataFrame:
+    """Distinct rejected records per record date (UTC) and reason.
+
+    Watches the quality of the feed: a new reason or a jump in one shows a
+    producer writing lines the counters cannot use.
+    """
+    narrow = records.select(*RECORD_ID, "value", "timestamp")
+    parsed = parse_records(narrow, []).filter(F.col("reject_reason").isNotNull())
+    distinct = once_per_record(parsed.select(*RECORD_ID, utc_date(F.col("timestamp")).alias("record_date"), "reject_reason"))
+    return distinct.groupBy("record_date", F.col("reject_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
+def click_lateness(records: DataFrame) -> DataFrame:
+    """Clean clicks per record date (UTC) and days between logged date and record date.
+
+    A click logged days before it reached the topic still adds to its logged
+    day's counter, so this shows how far back counters keep changing.
+    """
+    clean = clean_parsed(records, carry=["timestamp"], columns=["time"])
+    dated = clean.select(
+        *RECORD_ID,
+        utc_date(F.col("timestamp")).alias("record_date"),
+        F.to_date(F.substring(F.col("time"), 1, 10)).alias("logged_date"),
+    )
+    distinct = once_per_record(dated)
+    return distinct.groupBy(
+        "record_date", F.datediff(F.col("record_date"), F.col("logged_date")).alias("lag_days")
+    ).agg(F.count(F.lit(1)).alias("clicks"))

@@ -22,6 +22,8 @@ JOBS: dict[str, Job] = {
     "lookup_referrer_counters": clickstream.lookup_referrer_counters,
     "counter_deltas_per_batch": clickstream.counter_deltas_per_batch,
     "republish_clean_lines": clickstream.republish_clean_lines,
+    "rejects_by_reason": clickstream.rejects_by_reason,
+    "click_lateness": clickstream.click_lateness,
     "topic_preview": topic.topic_preview,
     "record_metadata": topic.record_metadata,
     "batch_record_counts": topic.batch_record_counts,

@@ -93,6 +93,16 @@ def republish_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.select("partition", "offset", decode_utf8(F.col("key")).alias("key"), F.col("line").alias("value"))
 
 
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per record date and reason, to watch the quality of the feed."""
+    return ops.rejects_by_reason(_records(spark, data_dir))
+
+
+def click_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean clicks per record date and lag in days behind their logged date."""
+    return ops.click_lateness(_records(spark, data_dir))
+
+
 # Decoded and split lines, one row per stored record (copies included).
 _FIELDS_SQL = f"""
 fields AS (
@@ -217,3 +227,16 @@ SELECT counter, row_key, sum(clicks)::BIGINT AS clicks FROM (
 
 REPUBLISH_CLEAN_LINES_SQL = f"""WITH {_FIELDS_SQL}
 SELECT "partition", "offset", {utf8_text('key')} AS key, line AS value FROM clean"""
+
+_UTC_DATE_SQL = """DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER)"""
+
+REJECTS_BY_REASON_SQL = f"""WITH {_FIELDS_SQL},
+rejected AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", reason FROM parsed WHERE reason IS NOT NULL)
+SELECT {_UTC_DATE_SQL} AS record_date, reason, count(*) AS records FROM rejected GROUP BY ALL"""
+
+CLICK_LATENESS_SQL = f"""WITH {_FIELDS_SQL},
+dated AS (
+  SELECT {_UTC_DATE_SQL} AS record_date, CAST(substr(time, 1, 10) AS DATE) AS logged_date FROM clean
+)
+SELECT record_date, CAST(date_diff('day', logged_date, record_date) AS INTEGER) AS lag_days, count(*) AS clicks
+FROM dated GROUP BY ALL"""

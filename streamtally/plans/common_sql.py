@@ -1,4 +1,4 @@
-"""SQL pieces shared by the reference statements of the plans.
+"""SQL pieces shared by the DuckDB check statements of the plans.
 
 Each plan module states, next to its Spark job, a DuckDB statement over the
 same stored tables that computes the same result by an independent route. The

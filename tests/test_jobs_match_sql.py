@@ -1,4 +1,4 @@
-"""Every job equals its DuckDB reference statement on the sf0.01 tables."""
+"""Every job equals its DuckDB check statement on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -19,6 +19,8 @@ JOBS = [
     (clickstream, "counter_deltas_per_batch"),
     (clickstream, "clickstream_counters"),
     (clickstream, "republish_clean_lines"),
+    (clickstream, "rejects_by_reason"),
+    (clickstream, "click_lateness"),
     (topic, "topic_preview"),
     (topic, "record_metadata"),
     (topic, "batch_record_counts"),
@@ -47,7 +49,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[name for _, name in JOBS])
-def test_job_matches_reference_sql(spark, medium_dir, module, name):
+def test_job_matches_its_sql(spark, medium_dir, module, name):
     job = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")
     rows = assert_same_rows(job(spark, medium_dir), medium_dir, sql)
