@@ -9,6 +9,7 @@ this package counts a record once.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +43,13 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     input is redistributed round-robin first. A large input already has more
     scan partitions than cores and is returned unchanged, with no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        scan_partitions = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if scan_partitions >= target:
         return df
     return df.repartition(target)
 
