@@ -25,3 +25,12 @@ def print_preview(batch: DataFrame, batch_id: int, rows: int = DEFAULT_PREVIEW_R
     """
     print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
     batch.show(rows, truncate=False)
+
+
+def print_each_batch(rows: int = DEFAULT_PREVIEW_ROWS):
+    """A ``foreachBatch`` handler printing each batch's first ``rows`` rows."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        print_preview(batch, batch_id, rows)
+
+    return handle

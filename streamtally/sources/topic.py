@@ -128,3 +128,17 @@ def starting_offsets_from_positions(positions: DataFrame) -> str | None:
     for row in positions.select("topic", "partition", "next_offset").toLocalIterator():
         offsets.setdefault(row["topic"], {})[str(row["partition"])] = int(row["next_offset"])
     return json.dumps(offsets, sort_keys=True) if offsets else None
+
+
+def starting_offsets_from_commits(commits: DataFrame, group_id: str) -> str | None:
+    """``startingOffsets`` JSON from a consumer group's committed offsets.
+
+    Partitions the group never committed are left to the reader's reset
+    policy (``earliest`` by default). No checkpoint is needed to resume this
+    way; the job saves the next positions after each batch (see
+    ``streaming.clickstream.RecordCountJob``).
+    """
+    positions = commits.filter(F.col("group_id") == F.lit(group_id)).select(
+        "topic", "partition", F.col("committed_offset").alias("next_offset")
+    )
+    return starting_offsets_from_positions(positions)
