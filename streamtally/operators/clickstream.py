@@ -216,21 +216,37 @@ def counter_increments(keyed_clicks: DataFrame) -> DataFrame:
     return keyed_clicks.select("*", F.inline(targets))
 
 
-def counter_deltas(records: DataFrame, batch_seconds: int | None = None) -> DataFrame:
-    """Click increments per counter row key, optionally per interval of record time.
+def click_increments(records: DataFrame, batch_seconds: int | None = None) -> DataFrame:
+    """One ``(counter, row_key)`` row per counter a distinct clean click increments.
 
-    With ``batch_seconds`` the records are cut into epoch-aligned intervals of
-    their record timestamp, standing in for the micro-batches of the streaming
-    job; each interval's rows are the increments that batch adds.
+    With ``batch_seconds`` each row also carries ``batch_start``, the
+    epoch-aligned interval of the record timestamp that stands in for the
+    micro-batch the streaming job would have seen the record in.
     """
     keyed = with_click_keys(clean_parsed(records, carry=["timestamp"] if batch_seconds is not None else None))
     columns = [*RECORD_ID, "host", "course_key", "referrer_key"]
     if batch_seconds is not None:
         keyed = keyed.withColumn("batch_start", interval_start(F.col("timestamp"), batch_seconds))
         columns.append("batch_start")
-    distinct = once_per_record(keyed.select(*columns))
+    return counter_increments(once_per_record(keyed.select(*columns)))
+
+
+def counter_deltas(records: DataFrame, batch_seconds: int | None = None) -> DataFrame:
+    """Click increments per counter row key, optionally per interval of record time."""
     groups = (["batch_start"] if batch_seconds is not None else []) + ["counter", "row_key"]
-    return counter_increments(distinct).groupBy(*groups).agg(F.count(F.lit(1)).alias("clicks"))
+    increments = click_increments(records, batch_seconds)
+    return increments.groupBy(*groups).agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def counters_after_clicks(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored counters plus every distinct clean click of ``records``.
+
+    Each click contributes a row of 1 to the same grouped sum that adds the
+    stored values, so counting and adding share one shuffle; the partial
+    aggregate collapses a hot key before it.
+    """
+    ones = click_increments(records).select("counter", "row_key", F.lit(1).cast("long").alias("clicks"))
+    return add_to_counters(stored, ones)
 
 
 def batch_counter_deltas(clean_batch: DataFrame) -> DataFrame:

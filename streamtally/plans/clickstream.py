@@ -82,7 +82,7 @@ def clickstream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = ops.stored_counters(
         read_table(spark, data_dir, "course_counters"), read_table(spark, data_dir, "referrer_counters")
     )
-    return ops.add_to_counters(stored, ops.counter_deltas(_records(spark, data_dir)))
+    return ops.counters_after_clicks(stored, _records(spark, data_dir))
 
 
 def republish_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
