@@ -1,22 +1,26 @@
 """Replay-safe outputs of micro-batches, stored as Parquet under a shared folder.
 
 ``foreachBatch`` runs at least once per batch: after a failure Spark replays
-the batch with the same id and the same input. Every output here is written
-under the query id and batch id, replacing what an earlier attempt of the same
-batch left, so a replay never adds rows twice. Query ids change when a query
-starts from a new checkpoint, where batch ids restart at 0.
+the batch with the same id and the same input. Each attempt writes its rows
+under the query id, the batch id and a fresh attempt id, appending and never
+deleting; once all of a batch's outputs are written, the attempt is recorded
+in a commit log. Readers take only committed attempts, one per batch, so a
+failed or repeated attempt never shows and a replay never adds rows twice.
+Query ids change when a query starts from a new checkpoint, where batch ids
+restart at 0.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_KEYS = ["query_id", "batch_id"]
-_COMMIT_SCHEMA = "query_id string, batch_id long, committed_at timestamp"
+BATCH_KEYS = ["query_id", "batch_id", "attempt"]
+_COMMIT_SCHEMA = "query_id string, batch_id long, attempt string, committed_at timestamp"
 
 
 def batch_query_id(batch: DataFrame, fallback: str) -> str:
@@ -29,12 +33,17 @@ def batch_query_id(batch: DataFrame, fallback: str) -> str:
     return query_id or fallback
 
 
-def write_batch(df: DataFrame, path: str, query_id: str, batch_id: int) -> None:
-    """Write one batch's rows under ``path``, replacing any earlier attempt of that batch."""
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def write_batch(df: DataFrame, path: str, query_id: str, batch_id: int, attempt: str) -> None:
+    """Append one attempt's rows for a batch under ``path``."""
     (
-        df.withColumns({"query_id": F.lit(query_id), "batch_id": F.lit(batch_id).cast("long")})
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        df.withColumns(
+            {"query_id": F.lit(query_id), "batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
+        )
+        .write.mode("append")
         .partitionBy(*BATCH_KEYS)
         .parquet(path)
     )
@@ -51,11 +60,10 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 class BatchCommitLog:
-    """Which batches of which queries have finished writing, kept as a Parquet table.
+    """Which attempt of which batch counts, kept as a Parquet table.
 
-    A batch is marked only after all of its outputs are written; readers take
-    only marked batches, so a batch that failed halfway is invisible until its
-    replay completes.
+    An attempt is recorded only after all of its batch's outputs are written.
+    Should a batch ever be recorded twice, the earliest record wins.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -63,16 +71,30 @@ class BatchCommitLog:
         self.path = path
 
     def committed(self) -> DataFrame:
-        return read_if_present(self.spark, self.path, _COMMIT_SCHEMA).select(*BATCH_KEYS).distinct()
+        """``(query_id, batch_id, attempt)``: the attempt that counts for each committed batch."""
+        log = read_if_present(self.spark, self.path, _COMMIT_SCHEMA)
+        return log.groupBy("query_id", "batch_id").agg(
+            F.min_by("attempt", "committed_at").alias("attempt")
+        )
 
     def is_committed(self, query_id: str, batch_id: int) -> bool:
-        marks = self.committed().filter((F.col("query_id") == query_id) & (F.col("batch_id") == batch_id))
+        log = read_if_present(self.spark, self.path, _COMMIT_SCHEMA)
+        marks = log.filter((F.col("query_id") == query_id) & (F.col("batch_id") == batch_id))
         return marks.limit(1).count() > 0
 
-    def mark(self, query_id: str, batch_id: int) -> None:
-        row = [(query_id, int(batch_id), datetime.now(timezone.utc))]
+    def mark(self, query_id: str, batch_id: int, attempt: str) -> None:
+        row = [(query_id, int(batch_id), attempt, datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def only_committed(self, outputs: DataFrame) -> DataFrame:
-        """Rows of ``outputs`` that belong to committed batches."""
+        """Rows of ``outputs`` written by the committed attempt of their batch."""
         return outputs.join(F.broadcast(self.committed()), BATCH_KEYS, "left_semi")
+
+
+def committed_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Committed rows of a per-batch output whose commit log is ``<path>/_commits``.
+
+    Folders starting with an underscore are skipped when Spark reads ``path``.
+    """
+    rows = read_if_present(spark, path, schema + ", query_id string, batch_id long, attempt string")
+    return BatchCommitLog(spark, f"{path}/_commits").only_committed(rows)

@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.clickstream import add_to_counters
-from streamtally.sinks.batch_output import BatchCommitLog, read_if_present, write_batch
+from streamtally.sinks.batch_output import BATCH_KEYS, BatchCommitLog, new_attempt, read_if_present, write_batch
 
-_DELTA_SCHEMA = "counter string, row_key string, clicks long, query_id string, batch_id long"
+_DELTA_SCHEMA = "counter string, row_key string, clicks long, query_id string, batch_id long, attempt string"
 _COUNTER_SCHEMA = "counter string, row_key string, clicks long"
-_ABSORBED_SCHEMA = "query_id string, batch_id long, version long"
-_DONE_SCHEMA = "version long"
+_DONE_SCHEMA = "version long, attempt string"
 
 
 class CounterStore:
@@ -39,25 +38,35 @@ class CounterStore:
     def deltas_path(self) -> str:
         return f"{self.root}/deltas"
 
-    def add_batch(self, deltas: DataFrame, query_id: str, batch_id: int) -> bool:
+    def add_batch(self, deltas: DataFrame, query_id: str, batch_id: int, attempt: str | None = None) -> bool:
         """Store one batch's ``(counter, row_key, clicks)`` increments once.
 
         Returns False when the batch was already committed and is skipped.
+        ``attempt`` ties the deltas to other outputs the caller wrote for the
+        same attempt of the batch; committing it makes all of them count.
         """
         if self.commits.is_committed(query_id, batch_id):
             return False
-        write_batch(deltas.select("counter", "row_key", "clicks"), self.deltas_path, query_id, batch_id)
-        self.commits.mark(query_id, batch_id)
+        attempt = attempt or new_attempt()
+        write_batch(deltas.select("counter", "row_key", "clicks"), self.deltas_path, query_id, batch_id, attempt)
+        self.commits.mark(query_id, batch_id, attempt)
         return True
 
     def committed_deltas(self) -> DataFrame:
         """Increments of committed batches, with their query and batch ids."""
         return self.commits.only_committed(read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA))
 
-    def latest_snapshot(self) -> int | None:
-        """Newest complete snapshot version, or None before the first compaction."""
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        """``(version, attempt)`` of the newest complete snapshot, or None before the first."""
         done = read_if_present(self.spark, f"{self.root}/snapshot_done", _DONE_SCHEMA)
-        return done.agg(F.max("version")).first()[0]
+        newest = done.orderBy(F.col("version").desc()).limit(1).collect()
+        return (newest[0]["version"], newest[0]["attempt"]) if newest else None
+
+    def _snapshot(self, version: int, attempt: str) -> tuple[DataFrame, DataFrame]:
+        base = f"version={version}/attempt={attempt}"
+        values = self.spark.read.parquet(f"{self.root}/snapshots/{base}")
+        absorbed = self.spark.read.parquet(f"{self.root}/absorbed/{base}").select(*BATCH_KEYS)
+        return values, absorbed
 
     def totals(self, initial: DataFrame | None = None) -> DataFrame:
         """``(counter, row_key, clicks)``: starting values plus all committed increments.
@@ -65,41 +74,37 @@ class CounterStore:
         ``initial`` holds the values stored before the first batch; once a
         snapshot exists it already contains them and ``initial`` is ignored.
         """
-        version = self.latest_snapshot()
+        latest = self.latest_snapshot()
         deltas = self.committed_deltas()
-        if version is None:
+        if latest is None:
             start = initial if initial is not None else self.spark.createDataFrame([], _COUNTER_SCHEMA)
         else:
-            start = self.spark.read.parquet(f"{self.root}/snapshots/version={version}")
-            absorbed = self.spark.read.parquet(f"{self.root}/absorbed/version={version}")
-            deltas = deltas.join(absorbed.select("query_id", "batch_id"), ["query_id", "batch_id"], "left_anti")
+            start, absorbed = self._snapshot(*latest)
+            deltas = deltas.join(absorbed, BATCH_KEYS, "left_anti")
         return add_to_counters(start, deltas)
 
     def compact(self, initial: DataFrame | None = None) -> int:
         """Write a new snapshot of all counters and return its version.
 
-        The set of committed batches is written first and the snapshot is
-        computed from exactly that set, so batches committed meanwhile stay
-        outside it and are added by later reads.
+        The committed attempts are written first and the snapshot is computed
+        from exactly those, so batches committed meanwhile stay outside it and
+        are added by later reads. Nothing is deleted: older snapshots and
+        absorbed deltas stay where they are.
         """
         previous = self.latest_snapshot()
-        version = 0 if previous is None else previous + 1
-        absorbed_path = f"{self.root}/absorbed/version={version}"
-        self.commits.committed().withColumn("version", F.lit(version).cast("long")).write.mode("overwrite").parquet(
-            absorbed_path
-        )
-        absorbed = self.spark.read.parquet(absorbed_path).select("query_id", "batch_id")
-        deltas = read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA).join(
-            absorbed, ["query_id", "batch_id"], "left_semi"
-        )
+        version = 0 if previous is None else previous[0] + 1
+        attempt = new_attempt()
+        base = f"version={version}/attempt={attempt}"
+        self.commits.committed().write.mode("errorifexists").parquet(f"{self.root}/absorbed/{base}")
+        absorbed = self.spark.read.parquet(f"{self.root}/absorbed/{base}").select(*BATCH_KEYS)
+        deltas = read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA).join(absorbed, BATCH_KEYS, "left_semi")
         if previous is None:
             start = initial if initial is not None else self.spark.createDataFrame([], _COUNTER_SCHEMA)
         else:
-            start = self.spark.read.parquet(f"{self.root}/snapshots/version={previous}")
-            earlier = self.spark.read.parquet(f"{self.root}/absorbed/version={previous}").select("query_id", "batch_id")
-            deltas = deltas.join(earlier, ["query_id", "batch_id"], "left_anti")
-        add_to_counters(start, deltas).write.mode("overwrite").parquet(f"{self.root}/snapshots/version={version}")
-        self.spark.createDataFrame([(version,)], _DONE_SCHEMA).write.mode("append").parquet(
+            start, earlier = self._snapshot(*previous)
+            deltas = deltas.join(earlier, BATCH_KEYS, "left_anti")
+        add_to_counters(start, deltas).write.mode("errorifexists").parquet(f"{self.root}/snapshots/{base}")
+        self.spark.createDataFrame([(version, attempt)], _DONE_SCHEMA).write.mode("append").parquet(
             f"{self.root}/snapshot_done"
         )
         return version

@@ -1,13 +1,16 @@
 """Writing to relational tables over JDBC: staged rows, then set-based statements.
 
-Rows are written in parallel by the executors to a staging table; one
-transaction on the database then applies them with a single statement and
-drops nothing it did not create. A database error fails the batch, so Spark
-replays it; every statement here is safe to repeat.
+Rows are written in parallel by the executors to a staging table that this
+module creates under a fresh name; one transaction on the database then
+applies them with a single statement, and the staging table is dropped
+afterwards. Nothing else is ever dropped. A database error fails the batch,
+so Spark replays it; every statement here is safe to repeat.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,29 +90,49 @@ def run_in_transaction(spark: SparkSession, url: str, properties: dict[str, str]
         connection.close()
 
 
-def stage(rows: DataFrame, url: str, staging: str, properties: dict[str, str]) -> None:
-    """Write ``rows`` to the staging table in parallel, replacing its contents."""
-    rows.write.jdbc(url, staging, mode="overwrite", properties=properties)
+def staging_name(target: str) -> str:
+    """A fresh staging table name for one write to ``target``."""
+    return f"{target}_stage_{uuid.uuid4().hex[:12]}"
+
+
+def apply_staged(rows: DataFrame, url: str, target: str, properties: dict[str, str], statements_for) -> None:
+    """Stage ``rows`` in a new table, run ``statements_for(staging)`` in one transaction, drop the stage.
+
+    The staging table is created by this call (the write fails if the name
+    exists) and dropped once the transaction has finished, whether or not it
+    committed.
+    """
+    staging = staging_name(target)
+    rows.write.jdbc(url, staging, mode="error", properties=properties)
+    try:
+        run_in_transaction(rows.sparkSession, url, properties, statements_for(staging))
+    finally:
+        run_in_transaction(rows.sparkSession, url, properties, [f"DROP TABLE {staging}"])
 
 
 def upsert(rows: DataFrame, url: str, target: str, keys: list[str], values: list[str],
-           properties: dict[str, str], staging: str, dialect: str = "standard") -> None:
+           properties: dict[str, str], dialect: str = "standard") -> None:
     """Replace the values of stored keys and insert new keys, in one transaction."""
-    stage(rows.select(*keys, *values), url, staging, properties)
-    run_in_transaction(rows.sparkSession, url, properties, [merge_statement(target, staging, keys, values, dialect)])
+    apply_staged(
+        rows.select(*keys, *values), url, target, properties,
+        lambda staging: [merge_statement(target, staging, keys, values, dialect)],
+    )
 
 
 def update_existing(rows: DataFrame, url: str, target: str, keys: list[str], values: list[str],
-                    properties: dict[str, str], staging: str) -> None:
+                    properties: dict[str, str]) -> None:
     """Set stored rows to the staged values in one transaction, inserting nothing."""
-    stage(rows.select(*keys, *values), url, staging, properties)
-    run_in_transaction(rows.sparkSession, url, properties, [update_existing_statement(target, staging, keys, values)])
+    apply_staged(
+        rows.select(*keys, *values), url, target, properties,
+        lambda staging: [update_existing_statement(target, staging, keys, values)],
+    )
 
 
 def append_batch(rows: DataFrame, url: str, target: str, query_id: str, batch_id: int,
-                 properties: dict[str, str], staging: str) -> None:
+                 properties: dict[str, str]) -> None:
     """Append one micro-batch's rows so that a replayed batch replaces, never doubles, them."""
     tagged = rows.withColumns({"query_id": F.lit(query_id), "batch_id": F.lit(batch_id).cast("long")})
-    stage(tagged, url, staging, properties)
-    statements = replace_batch_statements(target, staging, tagged.columns, query_id, batch_id)
-    run_in_transaction(rows.sparkSession, url, properties, statements)
+    apply_staged(
+        tagged, url, target, properties,
+        lambda staging: replace_batch_statements(target, staging, tagged.columns, query_id, batch_id),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import clickstream as ops
 from streamtally.operators.records import RECORD_ID, next_offsets, once_per_record
-from streamtally.sinks.batch_output import BatchCommitLog, batch_query_id, read_if_present, write_batch
+from streamtally.sinks.batch_output import BatchCommitLog, batch_query_id, new_attempt, read_if_present, write_batch
 from streamtally.sinks.console import print_preview
 from streamtally.sinks.counters import CounterStore
 
@@ -54,18 +54,19 @@ class ClickstreamCounterJob:
         query_id = batch_query_id(batch, "clickstream-counters")
         if self.store.commits.is_committed(query_id, batch_id):
             return
+        attempt = new_attempt()
         distinct = once_per_record(batch.select(*RECORD_ID, "value", "timestamp"))
         parsed = ops.parse_records(distinct, ["line", *ops.CLICK_COLUMNS]).persist()
         try:
             rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
                 "partition", "offset", "line", F.col("reject_reason").alias("reason")
             )
-            write_batch(rejects, self.rejects_path, query_id, batch_id)
-            write_batch(next_offsets(parsed), self.positions_path, query_id, batch_id)
+            write_batch(rejects, self.rejects_path, query_id, batch_id, attempt)
+            write_batch(next_offsets(parsed), self.positions_path, query_id, batch_id, attempt)
             clean = parsed.filter(F.col("reject_reason").isNull() & ops.is_clean())
             if self.preview_rows:
                 print_preview(clean.select(*ops.CLICK_COLUMNS), batch_id, self.preview_rows)
-            self.store.add_batch(ops.batch_counter_deltas(clean), query_id, batch_id)
+            self.store.add_batch(ops.batch_counter_deltas(clean), query_id, batch_id, attempt)
         finally:
             parsed.unpersist()
 
@@ -94,12 +95,12 @@ class ClickstreamCounterJob:
 
     def rejects(self) -> DataFrame:
         """Rejected lines of committed batches."""
-        schema = "partition int, offset long, line string, reason string, query_id string, batch_id long"
+        schema = "partition int, offset long, line string, reason string, query_id string, batch_id long, attempt string"
         return self.store.commits.only_committed(read_if_present(self.spark, self.rejects_path, schema))
 
     def saved_positions(self) -> DataFrame:
         """Next offset per partition after the committed batches, for ``startingOffsets``."""
-        schema = "topic string, partition int, next_offset long, query_id string, batch_id long"
+        schema = "topic string, partition int, next_offset long, query_id string, batch_id long, attempt string"
         committed = self.store.commits.only_committed(read_if_present(self.spark, self.positions_path, schema))
         return committed.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
@@ -116,12 +117,13 @@ class RecordCountJob:
         query_id = batch_query_id(batch, "record-count")
         if self.commits.is_committed(query_id, batch_id):
             return
+        attempt = new_attempt()
         records = batch.count()
         if records:
             row = self.spark.createDataFrame([(records,)], "records long")
-            write_batch(row, f"{self.root}/counts", query_id, batch_id)
-            write_batch(next_offsets(batch), f"{self.root}/positions", query_id, batch_id)
-        self.commits.mark(query_id, batch_id)
+            write_batch(row, f"{self.root}/counts", query_id, batch_id, attempt)
+            write_batch(next_offsets(batch), f"{self.root}/positions", query_id, batch_id, attempt)
+        self.commits.mark(query_id, batch_id, attempt)
 
     def start(self, records: DataFrame, checkpoint: str, processing_time: str | None = "10 seconds",
               available_now: bool = False) -> StreamingQuery:
@@ -131,5 +133,5 @@ class RecordCountJob:
 
     def counts(self) -> DataFrame:
         """``(query_id, batch_id, records)`` of every committed non-empty batch."""
-        schema = "records long, query_id string, batch_id long"
+        schema = "records long, query_id string, batch_id long, attempt string"
         return self.commits.only_committed(read_if_present(self.spark, f"{self.root}/counts", schema))

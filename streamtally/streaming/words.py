@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from streamtally.functions.text import line_tokens
 from streamtally.operators import words as ops
 from streamtally.sinks import jdbc
-from streamtally.sinks.batch_output import batch_query_id, write_batch
+from streamtally.sinks.batch_output import BatchCommitLog, batch_query_id, new_attempt, write_batch
 from streamtally.streaming.batches import BatchHandler
 
 
@@ -47,10 +47,19 @@ def sql_each_batch(statement: str, write: BatchHandler, view: str = "words") ->
 
 
 def write_each_batch(path: str, fallback_query: str) -> BatchHandler:
-    """Handler storing each batch's result under its query and batch id, replay-safe."""
+    """Handler storing each batch's result under its query and batch id, replay-safe.
+
+    Read the stored rows with ``sinks.batch_output.committed_output``.
+    """
 
     def handle(result: DataFrame, batch_id: int) -> None:
-        write_batch(result, path, batch_query_id(result, fallback_query), batch_id)
+        query_id = batch_query_id(result, fallback_query)
+        commits = BatchCommitLog(result.sparkSession, f"{path}/_commits")
+        if commits.is_committed(query_id, batch_id):
+            return
+        attempt = new_attempt()
+        write_batch(result, path, query_id, batch_id, attempt)
+        commits.mark(query_id, batch_id, attempt)
 
     return handle
 
@@ -92,9 +101,7 @@ def running_totals_with_state(lines: DataFrame, line: str = "value") -> DataFram
     )
 
 
-def sync_totals_to_table(
-    url: str, table: str, properties: dict[str, str], staging: str, dialect: str = "standard"
-) -> BatchHandler:
+def sync_totals_to_table(url: str, table: str, properties: dict[str, str], dialect: str = "standard") -> BatchHandler:
     """Handler for update-mode running totals: replace stored counts and insert new words.
 
     Only the totals that changed in the batch reach the database; each batch
@@ -104,18 +111,18 @@ def sync_totals_to_table(
     """
     def handle(totals: DataFrame, batch_id: int) -> None:
         rows = totals.select("word", F.col("total").alias("wordcount"))
-        jdbc.upsert(rows, url, table, ["word"], ["wordcount"], properties, staging, dialect)
+        jdbc.upsert(rows, url, table, ["word"], ["wordcount"], properties, dialect)
 
     return handle
 
 
-def append_counts_to_table(url: str, table: str, properties: dict[str, str], staging: str) -> BatchHandler:
+def append_counts_to_table(url: str, table: str, properties: dict[str, str]) -> BatchHandler:
     """Handler appending each batch's word counts with its query and batch id.
 
     The batch's earlier rows are deleted and its rows inserted in one
     transaction, so a replayed batch never adds rows twice.
     """
     def handle(counts: DataFrame, batch_id: int) -> None:
-        jdbc.append_batch(counts, url, table, batch_query_id(counts, "word-counts"), batch_id, properties, staging)
+        jdbc.append_batch(counts, url, table, batch_query_id(counts, "word-counts"), batch_id, properties)
 
     return handle

@@ -25,9 +25,9 @@ def test_blocklist_filter_stream_equals_batch_job(spark, small_dir, scratch_dir)
     query.awaitTermination(300)
     assert query.exception() is None
 
-    kept = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/out/kept").select("line_id", "value").collect()))
+    kept = sorted(map(tuple, job.kept().select("line_id", "value").collect()))
     assert kept == sorted(map(tuple, activity.blocklist_filter(spark, small_dir).collect()))
-    rejects = spark.read.parquet(f"{scratch_dir}/out/rejects").select("line_id", "value", "reason")
+    rejects = job.rejects().select("line_id", "value", "reason")
     assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, activity.keyless_lines(spark, small_dir).collect()))
 
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from streamtally.operators import clickstream as click_ops
 from streamtally.plans import clickstream, topic
+from streamtally.sinks.batch_output import committed_output
 from streamtally.sources.text_files import read_text_files_stream
 from streamtally.sources.topic import read_landed_records_stream, starting_offsets_from_positions
 from streamtally.streaming.batches import start_per_batch
@@ -93,7 +94,8 @@ def test_sql_on_each_batch_and_file_counts(spark, scratch_dir):
     handler = count_each_batch(write_each_batch(out, "file-word-count"), by=["file_name"])
     query = start_per_batch(lines, handler, f"{scratch_dir}/ck-files", available_now=True)
     query.awaitTermination(120)
-    counts = {(os.path.basename(r["file_name"]), r["word"]): r["count"] for r in spark.read.parquet(out).collect()}
+    stored = committed_output(spark, out, "file_name string, word string, count long")
+    counts = {(os.path.basename(r["file_name"]), r["word"]): r["count"] for r in stored.collect()}
     assert counts == {("f0.txt", "x"): 2, ("f0.txt", "y"): 1, ("f0.txt", ""): 1, ("f1.txt", "y"): 1}
 
 
@@ -178,3 +180,15 @@ def test_compaction_keeps_totals_and_later_batches(spark, scratch_dir):
     assert set(spark_rows(store.totals())[1]) == expected_after
     assert store.compact() == 1
     assert set(spark_rows(store.totals())[1]) == expected_after
+
+
+def test_attempt_that_died_before_commit_is_invisible(spark, scratch_dir):
+    from streamtally.sinks.batch_output import write_batch
+    from streamtally.sinks.counters import CounterStore
+
+    store = CounterStore(spark, f"{scratch_dir}/store")
+    deltas = spark.createDataFrame([("course", "a", 4)], "counter string, row_key string, clicks long")
+    write_batch(deltas, store.deltas_path, "q", 0, "first-attempt")
+    assert store.totals().count() == 0
+    assert store.add_batch(deltas, "q", 0)
+    assert set(spark_rows(store.totals())[1]) == {("course", "a", 4)}
