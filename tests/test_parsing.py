@@ -8,6 +8,7 @@ from datetime import datetime
 from streamtally.operators import clickstream as ops
 
 SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+# A made-up access-log line; the tests derive broken variants from it.
 GOOD = '2026-03-02 00:09:06\t10.0.0.1\t"GET /class/12.html HTTP/1.1"\thttps://a.example.com/s?q=1\t200\t512\tpc\t1.005'
 
 
