@@ -337,3 +337,31 @@ def click_lateness(records: DataFrame) -> DataFrame:
     return distinct.groupBy(
         "record_date", F.datediff(F.col("record_date"), F.col("logged_date")).alias("lag_days")
     ).agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def write_clean_clicks_by_day(records: DataFrame, path: str) -> None:
+    """Parse and clean the records once and store the clean clicks partitioned by logged day.
+
+    Daily reports then read only the days they need (partition pruning) and
+    skip the parse. Each distinct record is stored once; the write fails if
+    ``path`` already holds data, so nothing stored is replaced.
+    """
+    clicks = clean_clicks(records).withColumn("day", log.compact_to_day(F.col("time_compact")))
+    clicks.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(path)
+
+
+CLEAN_CLICKS_BY_DAY_SCHEMA = (
+    "partition int, offset long, ip string, time string, time_compact string, method string, url string, "
+    "course_type string, course_id int, protocol string, status int, referrer string, traffic int, "
+    "client string, response_time double, day string"
+)
+
+
+def read_clean_clicks_by_day(spark, path: str) -> DataFrame:
+    """The stored clean clicks, with ``day`` kept as ``yyyyMMdd`` text for pruning."""
+    return spark.read.schema(CLEAN_CLICKS_BY_DAY_SCHEMA).parquet(path)
+
+
+def daily_course_clicks_from_clean(clean: DataFrame) -> DataFrame:
+    """Daily course clicks from a stored clean-click table (already one row per record)."""
+    return clean.groupBy("day", "course_type", "course_id").agg(F.count(F.lit(1)).alias("clicks"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +29,10 @@ def batch_query_id(batch: DataFrame, fallback: str) -> str:
     Spark keeps the id in the checkpoint and exposes it to the batch's jobs;
     ``fallback`` names the job when the batch is processed outside a query.
     """
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    try:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
+        query_id = None
     return query_id or fallback
 
 

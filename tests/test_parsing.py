@@ -120,3 +120,19 @@ def test_parse_runs_once_per_row(spark):
     """The reject filter stays above the parse, so the scan filter holds no parse."""
     plan = ops.clean_clicks(_records(spark, [GOOD]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("makeValid") == 1
+
+
+def test_clean_clicks_stored_by_day_give_the_same_daily_counts(spark, small_dir, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    records = spark.read.parquet(os.path.join(small_dir, "access_records.parquet"))
+    path = os.path.join(scratch_dir, "clean_by_day")
+    ops.write_clean_clicks_by_day(records, path)
+    stored = ops.read_clean_clicks_by_day(spark, path)
+    one_day = stored.filter(F.col("day") == "20260303")
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
+    from_table = {tuple(r) for r in ops.daily_course_clicks_from_clean(stored).collect()}
+    direct = {tuple(r) for r in ops.daily_course_clicks(records).collect()}
+    assert from_table == direct
