@@ -365,3 +365,13 @@ def read_clean_clicks_by_day(spark, path: str) -> DataFrame:
 def daily_course_clicks_from_clean(clean: DataFrame) -> DataFrame:
     """Daily course clicks from a stored clean-click table (already one row per record)."""
     return clean.groupBy("day", "course_type", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def clean_lines_as_text(records: DataFrame) -> DataFrame:
+    """``(partition, offset, key, value)`` text of each clean click's record, per stored copy.
+
+    The key is decoded as UTF-8 (NULL stays NULL) and the value is the line as
+    decoded; deduplicate with ``once_per_record`` where copies may occur.
+    """
+    clean = clean_parsed(records, carry=["key"], columns=["line"])
+    return clean.select(*RECORD_ID, decode_utf8(F.col("key")).alias("key"), F.col("line").alias("value"))

@@ -12,10 +12,8 @@ same tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamtally.operators import clickstream as ops
-from streamtally.functions.text import decode_utf8
 from streamtally.operators.records import once_per_record, spread_small_input
 from streamtally.plans.common_sql import interval_start, utf8_text
 from streamtally.sources.tables import read_table
@@ -87,10 +85,8 @@ def clickstream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and raw line of every clean click, as text, ready to publish to a topic."""
-    records = _records(spark, data_dir)
-    clean = ops.clean_parsed(records, carry=["key"], columns=["line"])
-    distinct = once_per_record(clean.select("topic", "partition", "offset", "key", "line"))
-    return distinct.select("partition", "offset", decode_utf8(F.col("key")).alias("key"), F.col("line").alias("value"))
+    distinct = once_per_record(ops.clean_lines_as_text(_records(spark, data_dir)))
+    return distinct.select("partition", "offset", "key", "value")
 
 
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

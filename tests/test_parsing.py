@@ -136,3 +136,24 @@ def test_clean_clicks_stored_by_day_give_the_same_daily_counts(spark, small_dir,
     from_table = {tuple(r) for r in ops.daily_course_clicks_from_clean(stored).collect()}
     direct = {tuple(r) for r in ops.daily_course_clicks(records).collect()}
     assert from_table == direct
+
+
+def test_upsert_replaces_and_counter_store_adds(spark):
+    from streamtally.operators import words
+
+    stored = spark.createDataFrame([("a", 2), ("b", 1)], "word string, wordcount long")
+    batch = spark.createDataFrame([("b", 2), ("c", 1)], "word string, total long")
+    assert {tuple(r) for r in words.upsert_counts(stored, batch).collect()} == {("a", 2), ("b", 2), ("c", 1)}
+    assert {tuple(r) for r in words.replace_stored_counts(stored, batch).collect()} == {("a", 2), ("b", 2)}
+    counters = stored.selectExpr("'course' AS counter", "word AS row_key", "wordcount AS clicks")
+    deltas = batch.selectExpr("'course' AS counter", "word AS row_key", "total AS clicks")
+    added = {(r["row_key"], r["clicks"]) for r in ops.add_to_counters(counters, deltas).collect()}
+    assert added == {("a", 2), ("b", 3), ("c", 1)}
+
+
+def test_sliding_windows_hold_a_row_three_times(spark):
+    from streamtally.operators import words
+
+    lines = spark.createDataFrame([(datetime(2026, 3, 2, 0, 0, 10), "w")], "arrived_at timestamp, value string")
+    starts = sorted(r["window_start"] for r in words.sliding_word_counts(lines, "arrived_at", 30, 10).collect())
+    assert starts == [datetime(2026, 3, 1, 23, 59, 50), datetime(2026, 3, 2, 0, 0, 0), datetime(2026, 3, 2, 0, 0, 10)]
