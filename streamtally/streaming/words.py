@@ -101,21 +101,34 @@ def running_totals_with_state(lines: DataFrame, line: str = "value") -> DataFram
     )
 
 
-def sync_totals_to_table(url: str, table: str, properties: dict[str, str], dialect: str = "standard") -> BatchHandler:
-    """Handler for update-mode running totals: replace stored counts and insert new words.
+def upsert_each_batch(write: BatchHandler) -> BatchHandler:
+    """Handler for update-mode running totals: hand the changed ``(word, wordcount)`` rows to ``write``.
 
-    Only the totals that changed in the batch reach the database; each batch
-    is one staged write and one ``MERGE`` in one transaction. Totals are the
-    full running values, so a replayed batch writes the same values again.
-    A database error fails the batch and Spark replays it.
+    Totals are full running values, so applying them as upserts (replace the
+    stored count, insert new words) leaves the table equal to the running
+    totals however the stream was cut, and a replayed batch writes the same
+    values again.
     """
+
     def handle(totals: DataFrame, batch_id: int) -> None:
-        rows = totals.select("word", F.col("total").alias("wordcount"))
-        jdbc.upsert(rows, url, table, ["word"], ["wordcount"], properties, dialect)
+        write(totals.select("word", F.col("total").alias("wordcount")), batch_id)
 
     return handle
 
 
+def sync_totals_to_table(url: str, table: str, properties: dict[str, str], dialect: str = "standard") -> BatchHandler:
+    """Upsert each batch's changed totals into a relational table over JDBC.
+
+    Each batch is one staged write and one ``MERGE`` in one transaction; a
+    database error fails the batch and Spark replays it.
+    """
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        jdbc.upsert(rows, url, table, ["word"], ["wordcount"], properties, dialect)
+
+    return upsert_each_batch(write)
+
+
 def append_counts_to_table(url: str, table: str, properties: dict[str, str]) -> BatchHandler:
     """Handler appending each batch's word counts with its query and batch id.
 

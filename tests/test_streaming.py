@@ -6,6 +6,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from streamtally.operators import clickstream as click_ops
 from streamtally.plans import clickstream, topic
@@ -192,3 +193,27 @@ def test_attempt_that_died_before_commit_is_invisible(spark, scratch_dir):
     assert store.totals().count() == 0
     assert store.add_batch(deltas, "q", 0)
     assert set(spark_rows(store.totals())[1]) == {("course", "a", 4)}
+
+
+def test_synced_word_table_equals_batch_upsert(spark, scratch_dir):
+    from streamtally.operators.words import upsert_counts
+    from streamtally.streaming.words import upsert_each_batch
+
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    for age, (name, text) in enumerate([("f0.txt", "a b a\n"), ("f1.txt", "b c\n"), ("f2.txt", "a\n")]):
+        _drop_text_file(incoming, name, text, age)
+    # The stored table: a word to update, one stored twice, and one the stream never sees.
+    table = {"rows": spark.createDataFrame([("a", 9), ("c", 7), ("c", 8), ("z", 1)], "word string, wordcount long")}
+
+    def apply(rows, batch_id):
+        totals = rows.select("word", F.col("wordcount").alias("total"))
+        table["rows"] = spark.createDataFrame(upsert_counts(table["rows"], totals).collect(), "word string, wordcount long")
+
+    lines = read_text_files_stream(spark, incoming, max_files_per_trigger=1)
+    query = start_per_batch(
+        running_totals(lines), upsert_each_batch(apply), f"{scratch_dir}/ck", available_now=True, output_mode="update"
+    )
+    query.awaitTermination(120)
+    assert query.exception() is None
+    assert sorted(map(tuple, table["rows"].collect())) == [("a", 3), ("b", 2), ("c", 1), ("c", 1), ("z", 1)]
