@@ -157,3 +157,11 @@ def test_sliding_windows_hold_a_row_three_times(spark):
     lines = spark.createDataFrame([(datetime(2026, 3, 2, 0, 0, 10), "w")], "arrived_at timestamp, value string")
     starts = sorted(r["window_start"] for r in words.sliding_word_counts(lines, "arrived_at", 30, 10).collect())
     assert starts == [datetime(2026, 3, 1, 23, 59, 50), datetime(2026, 3, 2, 0, 0, 0), datetime(2026, 3, 2, 0, 0, 10)]
+
+
+def test_counts_exclude_lines_bad_only_in_fields_they_do_not_read(spark):
+    bad_traffic = GOOD.replace("\t512\t", "\t-\t")
+    bad_response = GOOD.replace("\t1.005", "\tslow")
+    records = _records(spark, [GOOD, bad_traffic, bad_response])
+    assert [r["clicks"] for r in ops.daily_course_clicks(records).collect()] == [1]
+    assert ops.counter_deltas(records).groupBy().sum("clicks").first()[0] == 2
