@@ -217,3 +217,21 @@ def test_synced_word_table_equals_batch_upsert(spark, scratch_dir):
     query.awaitTermination(120)
     assert query.exception() is None
     assert sorted(map(tuple, table["rows"].collect())) == [("a", 3), ("b", 2), ("c", 1), ("c", 1), ("z", 1)]
+
+
+def test_streamed_running_totals_equal_batch_totals(spark, small_dir, scratch_dir):
+    from streamtally.plans import text
+
+    landed = os.path.join(scratch_dir, "lines")
+    stored = spark.read.parquet(os.path.join(small_dir, "text_lines.parquet"))
+    stored.select("value").repartition(3).write.text(landed)
+    final = {}
+
+    def keep(batch, batch_id):
+        final["rows"] = {tuple(r) for r in batch.collect()}
+
+    lines = read_text_files_stream(spark, landed, max_files_per_trigger=1)
+    query = start_per_batch(running_totals(lines), keep, f"{scratch_dir}/ck", available_now=True, output_mode="complete")
+    query.awaitTermination(300)
+    assert query.exception() is None
+    assert final["rows"] == {tuple(r) for r in text.running_word_count(spark, small_dir).collect()}
