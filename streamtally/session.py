@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session settings the jobs are written for. Times are stored in UTC; AQE
-# coalesces small shuffles and splits skewed join partitions at run time.
+# coalesces small shuffles and splits skewed join partitions at run time;
+# streaming state (running word totals, cross-batch dedup) lives in RocksDB and
+# checkpoints only its changes, so large vocabularies neither fill executor
+# memory nor rewrite the whole store every batch.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,9 +23,21 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, shuffled_fraction: float = 0.3, partition_bytes: int = 256 << 20) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for a job reading ``input_bytes``.
+
+    The record dedup shuffles the id and a few short parsed columns, about a
+    third of the raw bytes; sizing for ``partition_bytes`` per partition keeps
+    each reduce task well inside executor memory, and adaptive execution
+    merges partitions that turn out smaller.
+    """
+    return max(1, int(input_bytes * shuffled_fraction // partition_bytes) + 1)
+
+
 def build_session(app_name: str = "streamtally", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with ``RECOMMENDED_CONF`` plus ``conf`` applied."""
     builder = SparkSession.builder.appName(app_name)
