@@ -75,6 +75,7 @@ def request_method(tokens: Column) -> Column:
 
 
 def request_url(tokens: Column) -> Column:
+    """Second token of the request: the path requested."""
     return F.get(tokens, 1)
 
 
@@ -111,6 +112,7 @@ def status_code(text: Column) -> Column:
 
 
 def traffic_bytes(text: Column) -> Column:
+    """Bytes sent, an integer; ``-`` and anything else non-numeric give NULL."""
     return parse_int(text)
 
 

@@ -9,7 +9,7 @@ groups, so the only wide shuffle carries a few short columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions import access_log as log
@@ -54,7 +54,7 @@ def parse_records(records: DataFrame, columns: list[str] | None = None) -> DataF
     """
     fields = F.split(F.col("line"), log.FIELD_SEPARATOR)
 
-    def field(i: int):
+    def field(i: int) -> Column:
         return F.get(F.col("_fields"), i)
 
     staged = records.withColumn("line", decode_utf8(F.col("value"))).withColumn("_fields", fields)
@@ -128,7 +128,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
-def is_clean(status: str = "status", course: str = "course_id"):
+def is_clean(status: str = "status", course: str = "course_id") -> Column:
     """Not a server error (status 500 only) and a non-zero course id."""
     return (F.col(status) != F.lit(SERVER_ERROR_STATUS)) & (F.col(course) != F.lit(0))
 
@@ -302,7 +302,7 @@ def referrer_counter_keys(records: DataFrame) -> DataFrame:
     return keyed.select(F.col("referrer_key").alias("row_key")).distinct()
 
 
-def utc_date(ts):
+def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
@@ -357,7 +357,7 @@ CLEAN_CLICKS_BY_DAY_SCHEMA = (
 )
 
 
-def read_clean_clicks_by_day(spark, path: str) -> DataFrame:
+def read_clean_clicks_by_day(spark: SparkSession, path: str) -> DataFrame:
     """The stored clean clicks, with ``day`` kept as ``yyyyMMdd`` text for pruning."""
     return spark.read.schema(CLEAN_CLICKS_BY_DAY_SCHEMA).parquet(path)
 

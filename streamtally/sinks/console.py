@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,7 +29,7 @@ def print_preview(batch: DataFrame, batch_id: int, rows: int = DEFAULT_PREVIEW_R
     batch.show(rows, truncate=False)
 
 
-def print_each_batch(rows: int = DEFAULT_PREVIEW_ROWS):
+def print_each_batch(rows: int = DEFAULT_PREVIEW_ROWS) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler printing each batch's first ``rows`` rows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
