@@ -28,17 +28,26 @@ class ClickstreamCounterJob:
 
     ``root`` is a shared folder (for example below ``spark.checkpoint.dir``)
     holding the counter store, the rejects table and the saved positions.
-    With ``dedup_across_batches`` the stream also drops records already seen
-    in earlier batches, keeping every record id in the state store; a topic
-    read with checkpointed offsets never redelivers across batches and does
-    not need it.
+
+    ``dedup`` says where copies of a record can occur:
+
+    - ``"none"``: nowhere. A Kafka topic read with checkpointed offsets hands
+      each offset to exactly one batch once, so no shuffle is spent on it.
+    - ``"batch"`` (default): within a batch, as when landed files repeat
+      records; each batch is deduplicated by record id.
+    - ``"stream"``: anywhere; the stream keeps every record id in its state
+      store (RocksDB) and drops later copies. State grows with the topic.
     """
 
-    def __init__(self, spark: SparkSession, root: str, preview_rows: int = 10, dedup_across_batches: bool = False):
+    DEDUP_MODES = ("none", "batch", "stream")
+
+    def __init__(self, spark: SparkSession, root: str, preview_rows: int = 10, dedup: str = "batch"):
+        if dedup not in self.DEDUP_MODES:
+            raise ValueError(f"dedup must be one of {self.DEDUP_MODES}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.preview_rows = preview_rows
-        self.dedup_across_batches = dedup_across_batches
+        self.dedup = dedup
         self.store = CounterStore(spark, f"{self.root}/counters")
 
     @property
@@ -55,7 +64,8 @@ class ClickstreamCounterJob:
         if self.store.commits.is_committed(query_id, batch_id):
             return
         attempt = new_attempt()
-        distinct = once_per_record(batch.select(*RECORD_ID, "value", "timestamp"))
+        narrow = batch.select(*RECORD_ID, "value", "timestamp")
+        distinct = narrow if self.dedup == "none" else once_per_record(narrow)
         parsed = ops.parse_records(distinct, ["line", *ops.CLICK_COLUMNS]).persist()
         try:
             rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
@@ -79,7 +89,7 @@ class ClickstreamCounterJob:
         query_name: str | None = None,
     ) -> StreamingQuery:
         """Start the query over a stream of topic records."""
-        stream = records.dropDuplicates(RECORD_ID) if self.dedup_across_batches else records
+        stream = records.dropDuplicates(RECORD_ID) if self.dedup == "stream" else records
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         if query_name:
             writer = writer.queryName(query_name)

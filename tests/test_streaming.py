@@ -114,7 +114,7 @@ def _land_topic_in_files(small_dir: str, target: str, parts: int, only: list[int
 def test_clickstream_job_equals_batch_job(spark, small_dir, scratch_dir):
     landed = os.path.join(scratch_dir, "landed")
     _land_topic_in_files(small_dir, landed, 3)
-    job = ClickstreamCounterJob(spark, f"{scratch_dir}/store", preview_rows=0, dedup_across_batches=True)
+    job = ClickstreamCounterJob(spark, f"{scratch_dir}/store", preview_rows=0, dedup="stream")
     query = job.start(read_landed_records_stream(spark, landed), f"{scratch_dir}/ck", available_now=True)
     query.awaitTermination(300)
     assert query.exception() is None
@@ -235,3 +235,17 @@ def test_streamed_running_totals_equal_batch_totals(spark, small_dir, scratch_di
     query.awaitTermination(300)
     assert query.exception() is None
     assert final["rows"] == {tuple(r) for r in text.running_word_count(spark, small_dir).collect()}
+
+
+def test_dedup_modes_agree_on_their_inputs(spark, small_dir, scratch_dir):
+    records = spark.read.parquet(os.path.join(small_dir, "access_records.parquet"))
+    empty = spark.createDataFrame([], "row_key string, clicks long")
+    expected = {tuple(r) for r in click_ops.counter_deltas(records).select("counter", "row_key", "clicks").collect()}
+
+    per_batch = ClickstreamCounterJob(spark, f"{scratch_dir}/batch", preview_rows=0)
+    per_batch.process_batch(records.unionByName(records), 0)
+    assert set(spark_rows(per_batch.counters(empty, empty))[1]) == expected
+
+    trusting = ClickstreamCounterJob(spark, f"{scratch_dir}/none", preview_rows=0, dedup="none")
+    trusting.process_batch(records.dropDuplicates(["topic", "partition", "offset"]), 0)
+    assert set(spark_rows(trusting.counters(empty, empty))[1]) == expected
