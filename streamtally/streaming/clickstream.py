@@ -145,3 +145,9 @@ class RecordCountJob:
         """``(query_id, batch_id, records)`` of every committed non-empty batch."""
         schema = "records long, query_id string, batch_id long, attempt string"
         return self.commits.only_committed(read_if_present(self.spark, f"{self.root}/counts", schema))
+
+    def saved_positions(self) -> DataFrame:
+        """Next offset per partition after the committed batches, for ``startingOffsets``."""
+        schema = "topic string, partition int, next_offset long, query_id string, batch_id long, attempt string"
+        committed = self.commits.only_committed(read_if_present(self.spark, f"{self.root}/positions", schema))
+        return committed.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))

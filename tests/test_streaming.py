@@ -160,6 +160,8 @@ def test_record_counts_resume_from_checkpoint(spark, small_dir, scratch_dir):
             _land_topic_in_files(small_dir, landed, 3, only=[2])
     counts = job.counts().orderBy("batch_id").collect()
     assert [r["batch_id"] for r in counts] == [0, 1, 2]
+    saved = set(spark_rows(job.saved_positions())[1])
+    assert saved == set(spark_rows(topic.resume_positions(spark, small_dir))[1])
     total = spark.read.parquet(os.path.join(small_dir, "access_records.parquet")).count()
     assert sum(r["records"] for r in counts) == total
 
