@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_KEYS = ["query_id", "batch_id", "attempt"]
-_COMMIT_SCHEMA = "query_id string, batch_id long, attempt string, committed_at timestamp"
+# Commit marks are filed under query id and a bucket of this many batch ids, so
+# the check a running stream makes every batch lists one small folder, however
+# long the stream has run.
+COMMIT_BUCKET_BATCHES = 1000
+_MARK_SCHEMA = "batch_id long, attempt string, committed_at timestamp"
+_COMMIT_SCHEMA = _MARK_SCHEMA + ", query_id string, bucket long"
 
 
 def batch_query_id(batch: DataFrame, fallback: str) -> str:
@@ -52,10 +57,15 @@ def write_batch(df: DataFrame, path: str, query_id: str, batch_id: int, attempt:
     )
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty table of ``schema`` before its first write."""
+def read_if_present(spark: SparkSession, path: str, schema: str, enforce: bool = False) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table of ``schema`` before its first write.
+
+    With ``enforce`` the table is read with ``schema``, which also fixes the
+    types of partition columns instead of inferring them from folder names.
+    """
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if enforce else spark.read
+        return reader.parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
             return spark.createDataFrame([], schema)
@@ -73,21 +83,24 @@ class BatchCommitLog:
         self.spark = spark
         self.path = path
 
+    def _bucket_path(self, query_id: str, batch_id: int) -> str:
+        return f"{self.path}/query_id={query_id}/bucket={int(batch_id) // COMMIT_BUCKET_BATCHES}"
+
     def committed(self) -> DataFrame:
         """``(query_id, batch_id, attempt)``: the attempt that counts for each committed batch."""
-        log = read_if_present(self.spark, self.path, _COMMIT_SCHEMA)
-        return log.groupBy("query_id", "batch_id").agg(
-            F.min_by("attempt", "committed_at").alias("attempt")
-        )
+        log = read_if_present(self.spark, self.path, _COMMIT_SCHEMA, enforce=True)
+        return log.groupBy("query_id", "batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
 
     def is_committed(self, query_id: str, batch_id: int) -> bool:
-        log = read_if_present(self.spark, self.path, _COMMIT_SCHEMA)
-        marks = log.filter((F.col("query_id") == query_id) & (F.col("batch_id") == batch_id))
-        return marks.limit(1).count() > 0
+        """Whether the batch has a commit; reads only the batch's bucket folder."""
+        marks = read_if_present(self.spark, self._bucket_path(query_id, batch_id), _MARK_SCHEMA, enforce=True)
+        return marks.filter(F.col("batch_id") == F.lit(int(batch_id))).limit(1).count() > 0
 
     def mark(self, query_id: str, batch_id: int, attempt: str) -> None:
-        row = [(query_id, int(batch_id), attempt, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        row = [(int(batch_id), attempt, datetime.now(timezone.utc))]
+        self.spark.createDataFrame(row, _MARK_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._bucket_path(query_id, batch_id)
+        )
 
     def only_committed(self, outputs: DataFrame) -> DataFrame:
         """Rows of ``outputs`` written by the committed attempt of their batch."""
