@@ -161,18 +161,20 @@ WORD_TOTAL_UPDATES_SQL = f"""WITH per_batch AS (
     {_tokens_sql(interval_start('arrived_at', SOCKET_BATCH_SECONDS), 'value', 'text_lines')}
   ) GROUP BY ALL
 )
-SELECT a.batch_start, a.word, CAST(sum(b.n) AS BIGINT) AS total
-FROM per_batch a JOIN per_batch b ON a.word = b.word AND b.batch_start <= a.batch_start
-GROUP BY a.batch_start, a.word"""
+SELECT batch_start, word,
+       CAST(sum(n) OVER (PARTITION BY word ORDER BY batch_start ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM per_batch"""
 
 SLIDING_WINDOW_WORD_COUNT_SQL = f"""WITH toks AS (
   SELECT epoch_us(arrived_at) AS us, unnest({line_tokens('value')}) AS word FROM text_lines
 ),
 starts AS (
-  SELECT (us // {WINDOW_SLIDE_SECONDS * 1_000_000}) * {WINDOW_SLIDE_SECONDS} - k * {WINDOW_SLIDE_SECONDS} AS s, word
-  FROM toks, range(0, {WINDOW_LENGTH_SECONDS // WINDOW_SLIDE_SECONDS}) AS r(k)
+  SELECT (us // {WINDOW_SLIDE_SECONDS * 1_000_000}) * {WINDOW_SLIDE_SECONDS} AS first_start, word,
+         unnest(range(0, {WINDOW_LENGTH_SECONDS // WINDOW_SLIDE_SECONDS})) AS k
+  FROM toks
 )
-SELECT to_timestamp(s) AS window_start, to_timestamp(s + {WINDOW_LENGTH_SECONDS}) AS window_end, word,
+SELECT to_timestamp(first_start - k * {WINDOW_SLIDE_SECONDS}) AS window_start,
+       to_timestamp(first_start - k * {WINDOW_SLIDE_SECONDS} + {WINDOW_LENGTH_SECONDS}) AS window_end, word,
        count(*) AS count
 FROM starts GROUP BY ALL"""
 
