@@ -52,12 +52,23 @@ def update_existing_statement(target: str, staging: str, keys: list[str], values
     return f"UPDATE {target} SET {sets} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
 
 
+def insert_statement(target: str, staging: str, columns: list[str]) -> str:
+    """Insert every staged row into ``target``."""
+    return f"INSERT INTO {target} ({_quote_list(columns)}) SELECT {_quote_list(columns)} FROM {staging}"
+
+
+def delete_matching_statement(target: str, staging: str, keys: list[str]) -> str:
+    """Delete every ``target`` row whose keys are staged."""
+    match = " AND ".join(f"s.{k} = {target}.{k}" for k in keys)
+    return f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
+
+
 def replace_batch_statements(target: str, staging: str, columns: list[str], query_id: str, batch_id: int) -> list[str]:
     """Clear a batch's rows from ``target``, then insert its staged rows."""
     safe_query = query_id.replace("'", "''")
     return [
         f"DELETE FROM {target} WHERE query_id = '{safe_query}' AND batch_id = {int(batch_id)}",
-        f"INSERT INTO {target} ({_quote_list(columns)}) SELECT {_quote_list(columns)} FROM {staging}",
+        insert_statement(target, staging, columns),
     ]
 
 
@@ -136,3 +147,17 @@ def append_batch(rows: DataFrame, url: str, target: str, query_id: str, batch_id
         tagged, url, target, properties,
         lambda staging: replace_batch_statements(target, staging, tagged.columns, query_id, batch_id),
     )
+
+
+def bulk_change(rows: DataFrame, url: str, target: str, action: str, keys: list[str], values: list[str],
+                properties: dict[str, str]) -> None:
+    """Apply one ``insert``, ``update`` or ``delete`` to all staged rows, with one commit."""
+    statements = {
+        "insert": lambda staging: [insert_statement(target, staging, keys + values)],
+        "update": lambda staging: [update_existing_statement(target, staging, keys, values)],
+        "delete": lambda staging: [delete_matching_statement(target, staging, keys)],
+    }
+    if action not in statements:
+        raise ValueError("action must be insert, update or delete")
+    columns = keys if action == "delete" else keys + values
+    apply_staged(rows.select(*columns), url, target, properties, statements[action])

@@ -26,3 +26,17 @@ def test_batch_replacement_clears_the_batch_first():
     delete, insert = jdbc.replace_batch_statements("counts", "stage", ["word", "count"], "q'1", 7)
     assert delete == "DELETE FROM counts WHERE query_id = 'q''1' AND batch_id = 7"
     assert insert == "INSERT INTO counts (word, count) SELECT word, count FROM stage"
+
+
+def test_insert_and_delete_statements():
+    assert jdbc.insert_statement("t", "s", ["word", "wordcount"]) == (
+        "INSERT INTO t (word, wordcount) SELECT word, wordcount FROM s"
+    )
+    assert jdbc.delete_matching_statement("t", "s", ["word"]) == (
+        "DELETE FROM t WHERE EXISTS (SELECT 1 FROM s s WHERE s.word = t.word)"
+    )
+
+
+def test_staging_names_are_fresh():
+    first, second = jdbc.staging_name("wordcount"), jdbc.staging_name("wordcount")
+    assert first != second and first.startswith("wordcount_stage_")
