@@ -8,8 +8,15 @@ import os
 from collections import Counter
 from datetime import datetime, timezone
 
+import time
+
 import duckdb
 
+# Spark hands collected timestamps back in the Python process's local time;
+# the comparisons read them as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 from streamtally.session import RECOMMENDED_CONF
 
+# Spark hands collected timestamps back in the Python process's local time;
+# the tests read them as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, from ``TEST_DATA_DIR``."""
