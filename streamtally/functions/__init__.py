@@ -1,0 +1 @@
+"""Column expressions built from Spark functions: text decoding and splitting, access-log fields."""

@@ -1,0 +1 @@
+"""Readers for stored tables, topics, watched folders, sockets, agent events and JDBC tables."""

@@ -1,0 +1 @@
+"""Streaming jobs and ready-to-start applications built from the operators, sources and sinks."""
