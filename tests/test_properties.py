@@ -76,3 +76,32 @@ def test_referrer_host_matches_brute_force(spark, values):
 @given(values=urls)
 def test_course_id_matches_brute_force(spark, values):
     assert _apply(spark, values, log.course_id) == [course_id_of(v) for v in values]
+
+
+byte_strings = st.lists(
+    st.binary(max_size=12).map(lambda b: b.replace(b"\x00", b"")) | st.sampled_from(
+        [b"\xe2\x82", b"\xed\xa0\x80x", b"\xc0\xaf", b"\xf0\x9f\x98", b"ok\xe2\x82\xac", b"a\xffb", b"\xf4\x90\x80\x80"]
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(values=byte_strings)
+def test_utf8_repair_matches_python_on_both_engines(spark, values):
+    import duckdb
+
+    from streamtally.functions.text import decode_utf8
+    from streamtally.plans.common_sql import utf8_text
+
+    expected = [v.decode("utf-8", "replace") for v in values]
+    df = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(values)], "i int, b binary")
+    got = [r["t"] for r in df.select("i", decode_utf8(F.col("b")).alias("t")).orderBy("i").collect()]
+    assert got == expected
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE blobs (i INTEGER, b BLOB)")
+    con.executemany("INSERT INTO blobs VALUES (?, ?)", [(i, v) for i, v in enumerate(values)])
+    rows = con.execute(f"SELECT {utf8_text('b')} FROM blobs ORDER BY i").fetchall()
+    assert [r[0] for r in rows] == expected
