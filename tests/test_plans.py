@@ -39,3 +39,24 @@ def test_both_counter_tables_come_from_one_scan_of_the_topic(spark, small_dir):
 def test_word_table_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(text.word_totals_scan(spark, small_dir))
     assert "GreaterThanOrEqual(wordcount,100)" in plan
+
+
+# Hash shuffles each job needs: record dedup plus one grouping for the topic
+# counts; one grouping for word counts; one more for the running window.
+SHUFFLES = {
+    "daily_course_clicks": 2,
+    "daily_referrer_clicks": 2,
+    "clickstream_counters": 2,
+    "counter_deltas_per_batch": 2,
+    "referrer_hosts": 2,
+    "lookup_course_counters": 1,
+    "running_word_count": 1,
+    "socket_word_count": 1,
+    "word_total_updates": 2,
+    "resume_positions": 1,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SHUFFLES))
+def test_hash_shuffles_per_job(spark, small_dir, name):
+    assert _plan(JOBS[name](spark, small_dir)).count("Exchange hashpartitioning") == SHUFFLES[name]
