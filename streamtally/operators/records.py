@@ -35,13 +35,20 @@ def once_per_record(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
+# Inputs read in at most this many scan partitions (about 2 GB at the default
+# 128 MB split size) count as small enough to redistribute before parsing.
+SMALL_INPUT_PARTITIONS = 16
+
+
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer scan partitions than the session has cores.
+    """Spread a small input that arrives in fewer scan partitions than the session has cores.
 
     A small topic snapshot often lands as one file with one row group, which
     Spark reads as one task; the per-line parse then runs on one core. Such an
-    input is redistributed round-robin first. A large input already has more
-    scan partitions than cores and is returned unchanged, with no shuffle.
+    input (at most ``SMALL_INPUT_PARTITIONS`` scan partitions) is redistributed
+    round-robin first, which costs little at that size. Any larger input is
+    returned unchanged, with no shuffle, even on a cluster with more cores
+    than scan partitions.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -49,7 +56,7 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     except (AttributeError, NotImplementedError, PySparkNotImplementedError):
         # Sessions without RDD access (Spark Connect) keep the input as it is.
         return df
-    if scan_partitions >= target:
+    if scan_partitions >= target or scan_partitions > SMALL_INPUT_PARTITIONS:
         return df
     return df.repartition(target)
 

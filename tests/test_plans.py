@@ -60,3 +60,14 @@ SHUFFLES = {
 @pytest.mark.parametrize("name", sorted(SHUFFLES))
 def test_hash_shuffles_per_job(spark, small_dir, name):
     assert _plan(JOBS[name](spark, small_dir)).count("Exchange hashpartitioning") == SHUFFLES[name]
+
+
+def test_only_small_inputs_are_spread(spark, small_dir):
+    from streamtally.operators.records import SMALL_INPUT_PARTITIONS, spread_small_input
+
+    one_task = spark.range(1000).coalesce(1)
+    assert spread_small_input(one_task, 8).rdd.getNumPartitions() == 8
+    many = spark.range(1000).repartition(SMALL_INPUT_PARTITIONS + 1)
+    assert spread_small_input(many, 10_000).rdd.getNumPartitions() == SMALL_INPUT_PARTITIONS + 1
+    enough = spark.range(1000).repartition(8)
+    assert spread_small_input(enough, 8).rdd.getNumPartitions() == 8
