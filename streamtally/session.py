@@ -62,13 +62,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_bounded(df: DataFrame, max_rows: int, max_bytes: int = 64 << 20) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` of text.
 
-    The bound is proven by counting at most ``max_rows + 1`` rows, which stops
-    early on a large input. Past the bound the caller's join falls back to a
+    The bound is proven on at most ``max_rows + 1`` rows, so the check stops
+    early on a large input: it counts them and sums the length of every value
+    written as text. Past either bound the caller's join falls back to a
     shuffle join, where adaptive execution splits skewed keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    sample = df.limit(max_rows + 1)
+    text_bytes = sum(
+        (F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0)
+    )
+    rows, size = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum(text_bytes), F.lit(0))).first()
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df

@@ -103,8 +103,12 @@ class BatchCommitLog:
         )
 
     def only_committed(self, outputs: DataFrame) -> DataFrame:
-        """Rows of ``outputs`` written by the committed attempt of their batch."""
-        return outputs.join(F.broadcast(self.committed()), BATCH_KEYS, "left_semi")
+        """Rows of ``outputs`` written by the committed attempt of their batch.
+
+        The log grows by one row per batch, so the join is left to Spark's
+        size-checked broadcast rather than forced.
+        """
+        return outputs.join(self.committed(), BATCH_KEYS, "left_semi")
 
 
 def committed_output(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -21,3 +21,9 @@ def test_checkpoint_root_comes_from_the_session(spark):
 def test_bound_is_inclusive(spark, rows, bound, broadcast):
     marked = broadcast_if_bounded(spark.range(rows), bound)
     assert ("broadcast" in marked._jdf.queryExecution().logical().toString().lower()) is broadcast
+
+
+def test_broadcast_needs_the_byte_bound_too(spark):
+    long_keys = spark.createDataFrame([("k" * 1000,), ("x" * 1000,)], "key string")
+    assert "broadcast" not in broadcast_if_bounded(long_keys, 10, max_bytes=1500)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" in broadcast_if_bounded(long_keys, 10, max_bytes=2000)._jdf.queryExecution().logical().toString().lower()
