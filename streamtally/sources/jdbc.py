@@ -31,3 +31,29 @@ def read_jdbc_table(
             .option("numPartitions", str(num_partitions))
         )
     return reader.load()
+
+
+def read_jdbc_by_predicates(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    predicates: list[str],
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Scan ``table`` as one partition per ``WHERE`` clause in ``predicates``.
+
+    For tables whose numeric columns are skewed, even ranges give uneven
+    partitions; clauses that split on a hash of the key (in the database's own
+    syntax) keep them even. The clauses must cover every row exactly once.
+    """
+    return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
+
+
+def hash_bucket_predicates(column: str, buckets: int, hash_function: str = "ABS(MOD({column}, {buckets}))") -> list[str]:
+    """``buckets`` clauses that split rows by a hash of ``column``, one per bucket.
+
+    ``hash_function`` is written in the database's syntax with ``{column}`` and
+    ``{buckets}`` placeholders and must give 0 to ``buckets - 1``.
+    """
+    expression = hash_function.format(column=column, buckets=buckets)
+    return [f"{expression} = {b}" for b in range(buckets)]

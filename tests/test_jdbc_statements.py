@@ -40,3 +40,10 @@ def test_insert_and_delete_statements():
 def test_staging_names_are_fresh():
     first, second = jdbc.staging_name("wordcount"), jdbc.staging_name("wordcount")
     assert first != second and first.startswith("wordcount_stage_")
+
+
+def test_hash_bucket_predicates_cover_each_bucket_once():
+    from streamtally.sources.jdbc import hash_bucket_predicates
+
+    clauses = hash_bucket_predicates("word_hash", 4)
+    assert clauses == [f"ABS(MOD(word_hash, 4)) = {b}" for b in range(4)]
