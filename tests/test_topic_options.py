@@ -16,7 +16,12 @@ def test_reader_subscribes_to_the_given_topic_from_earliest():
 
 def test_writer_publishes_to_the_given_topic_with_all_acknowledgements():
     options = producer_options("broker:9092", "clean-lines")
-    assert options == {"kafka.bootstrap.servers": "broker:9092", "topic": "clean-lines", "kafka.acks": "all"}
+    assert options == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "clean-lines",
+        "kafka.acks": "all",
+        "kafka.enable.idempotence": "true",
+    }
 
 
 def test_record_columns_match_the_stored_topic(spark, small_dir):
