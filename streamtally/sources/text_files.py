@@ -85,3 +85,22 @@ def read_agent_events_stream(spark: SparkSession, directory: str, max_files_per_
 def agent_event_text(events: DataFrame) -> DataFrame:
     """Agent events as text lines: body decoded as UTF-8 and trimmed at both ends."""
     return events.select("event_id", "received_at", trim_control(decode_utf8(F.col("body"))).alias("value"))
+
+
+def agent_events_from_records(records: DataFrame) -> DataFrame:
+    """Agent events delivered through a topic, in the shape agents land them in files.
+
+    The record value is the body and the record time the receipt time; header
+    values are decoded as UTF-8. ``event_id`` is the offset, unique within a
+    partition, and ``partition`` is kept so that the pair identifies an event.
+    """
+    headers = F.transform(
+        "headers", lambda h: F.struct(h["key"].alias("key"), decode_utf8(h["value"]).alias("value"))
+    )
+    return records.select(
+        "partition",
+        F.col("offset").alias("event_id"),
+        F.col("timestamp").alias("received_at"),
+        headers.alias("headers"),
+        F.coalesce(F.col("value"), F.lit(b"").cast("binary")).alias("body"),
+    )

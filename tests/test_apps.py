@@ -50,3 +50,23 @@ def test_starting_offsets_from_group_commits(spark, small_dir):
     }
     assert offsets == {"course-access-log": expected}
     assert starting_offsets_from_commits(commits, "no-such-group") is None
+
+
+def test_agent_events_from_topic_records(spark):
+    from datetime import datetime
+
+    from streamtally.sources.text_files import agent_event_text, agent_events_from_records
+
+    # Records made up for the test: one with a header and a tab-wrapped body, one tombstone.
+    records = spark.createDataFrame(
+        [
+            ("agents", 0, 5, None, b"\tx y\r\n", datetime(2026, 3, 2), 0, [("host", b"agent-01")]),
+            ("agents", 1, 5, None, None, datetime(2026, 3, 2), 0, None),
+        ],
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, "
+        "timestamp_type int, headers array<struct<key:string,value:binary>>",
+    )
+    events = agent_events_from_records(records)
+    rows = agent_event_text(events).orderBy("event_id", "value").collect()
+    assert sorted(r["value"] for r in rows) == ["", "x y"]
+    assert events.filter("partition = 0").first()["headers"][0]["value"] == "agent-01"
