@@ -367,6 +367,12 @@ def daily_course_clicks_from_clean(clean: DataFrame) -> DataFrame:
     return clean.groupBy("day", "course_type", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
+def daily_referrer_clicks_from_clean(clean: DataFrame) -> DataFrame:
+    """Daily referrer clicks from a stored clean-click table; clicks without a host are skipped."""
+    hosted = clean.withColumn("host", log.referrer_host(F.col("referrer"))).filter(F.col("host") != F.lit(""))
+    return hosted.groupBy("day", "host", "course_type", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
 def clean_lines_as_text(records: DataFrame) -> DataFrame:
     """``(partition, offset, key, value)`` text of each clean click's record, per stored copy.
 

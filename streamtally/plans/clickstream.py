@@ -99,6 +99,26 @@ def click_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.click_lateness(_records(spark, data_dir))
 
 
+def write_daily_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Parse the topic once, store its clean clicks by day, and write both daily reports from them.
+
+    Returns the folder of each output. Every folder must be new; nothing
+    stored is replaced. Later reports over chosen days read only those days'
+    folders of the clean-click table.
+    """
+    out = out_dir.rstrip("/")
+    paths = {
+        "clean_clicks": f"{out}/clean_clicks",
+        "daily_course_clicks": f"{out}/daily_course_clicks",
+        "daily_referrer_clicks": f"{out}/daily_referrer_clicks",
+    }
+    ops.write_clean_clicks_by_day(_records(spark, data_dir), paths["clean_clicks"])
+    clean = ops.read_clean_clicks_by_day(spark, paths["clean_clicks"])
+    ops.daily_course_clicks_from_clean(clean).write.mode("errorifexists").parquet(paths["daily_course_clicks"])
+    ops.daily_referrer_clicks_from_clean(clean).write.mode("errorifexists").parquet(paths["daily_referrer_clicks"])
+    return paths
+
+
 # Decoded and split lines, one row per stored record (copies included).
 _FIELDS_SQL = f"""
 fields AS (

@@ -165,3 +165,15 @@ def test_counts_exclude_lines_bad_only_in_fields_they_do_not_read(spark):
     records = _records(spark, [GOOD, bad_traffic, bad_response])
     assert [r["clicks"] for r in ops.daily_course_clicks(records).collect()] == [1]
     assert ops.counter_deltas(records).groupBy().sum("clicks").first()[0] == 2
+
+
+def test_daily_reports_from_one_parse_equal_the_direct_jobs(spark, small_dir, scratch_dir):
+    import os
+
+    from streamtally.plans import clickstream
+
+    paths = clickstream.write_daily_reports(spark, small_dir, os.path.join(scratch_dir, "reports"))
+    for name in ("daily_course_clicks", "daily_referrer_clicks"):
+        stored = spark.read.parquet(paths[name])
+        direct = getattr(clickstream, name)(spark, small_dir)
+        assert {tuple(r) for r in stored.select(*direct.columns).collect()} == {tuple(r) for r in direct.collect()}
