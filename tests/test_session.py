@@ -17,13 +17,17 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
 
 
+def _hinted(df) -> bool:
+    """Whether ``df`` carries a broadcast hint."""
+    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+
 @pytest.mark.parametrize("rows,bound,broadcast", [(5, 5, True), (6, 5, False)])
 def test_bound_is_inclusive(spark, rows, bound, broadcast):
-    marked = broadcast_if_bounded(spark.range(rows), bound)
-    assert ("broadcast" in marked._jdf.queryExecution().logical().toString().lower()) is broadcast
+    assert _hinted(broadcast_if_bounded(spark.range(rows), bound)) is broadcast
 
 
 def test_broadcast_needs_the_byte_bound_too(spark):
     long_keys = spark.createDataFrame([("k" * 1000,), ("x" * 1000,)], "key string")
-    assert "broadcast" not in broadcast_if_bounded(long_keys, 10, max_bytes=1500)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" in broadcast_if_bounded(long_keys, 10, max_bytes=2000)._jdf.queryExecution().logical().toString().lower()
+    assert not _hinted(broadcast_if_bounded(long_keys, 10, max_bytes=1500))
+    assert _hinted(broadcast_if_bounded(long_keys, 10, max_bytes=2000))
