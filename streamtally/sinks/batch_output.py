@@ -42,7 +42,8 @@ def batch_query_id(batch: DataFrame, fallback: str) -> str:
 
 
 def new_attempt() -> str:
-    return uuid.uuid4().hex
+    """A fresh attempt id; the letter prefix keeps it from reading as a number in folder names."""
+    return "a" + uuid.uuid4().hex
 
 
 def write_batch(df: DataFrame, path: str, query_id: str, batch_id: int, attempt: str) -> None:
@@ -116,5 +117,5 @@ def committed_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     Folders starting with an underscore are skipped when Spark reads ``path``.
     """
-    rows = read_if_present(spark, path, schema + ", query_id string, batch_id long, attempt string")
+    rows = read_if_present(spark, path, schema + ", query_id string, batch_id long, attempt string", enforce=True)
     return BatchCommitLog(spark, f"{path}/_commits").only_committed(rows)

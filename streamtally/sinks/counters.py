@@ -54,7 +54,7 @@ class CounterStore:
 
     def committed_deltas(self) -> DataFrame:
         """Increments of committed batches, with their query and batch ids."""
-        return self.commits.only_committed(read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA))
+        return self.commits.only_committed(read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA, enforce=True))
 
     def latest_snapshot(self) -> tuple[int, str] | None:
         """``(version, attempt)`` of the newest complete snapshot, or None before the first."""
@@ -97,7 +97,7 @@ class CounterStore:
         base = f"version={version}/attempt={attempt}"
         self.commits.committed().write.mode("errorifexists").parquet(f"{self.root}/absorbed/{base}")
         absorbed = self.spark.read.parquet(f"{self.root}/absorbed/{base}").select(*BATCH_KEYS)
-        deltas = read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA).join(absorbed, BATCH_KEYS, "left_semi")
+        deltas = read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA, enforce=True).join(absorbed, BATCH_KEYS, "left_semi")
         if previous is None:
             start = initial if initial is not None else self.spark.createDataFrame([], _COUNTER_SCHEMA)
         else:

@@ -106,12 +106,12 @@ class ClickstreamCounterJob:
     def rejects(self) -> DataFrame:
         """Rejected lines of committed batches."""
         schema = "partition int, offset long, line string, reason string, query_id string, batch_id long, attempt string"
-        return self.store.commits.only_committed(read_if_present(self.spark, self.rejects_path, schema))
+        return self.store.commits.only_committed(read_if_present(self.spark, self.rejects_path, schema, enforce=True))
 
     def saved_positions(self) -> DataFrame:
         """Next offset per partition after the committed batches, for ``startingOffsets``."""
         schema = "topic string, partition int, next_offset long, query_id string, batch_id long, attempt string"
-        committed = self.store.commits.only_committed(read_if_present(self.spark, self.positions_path, schema))
+        committed = self.store.commits.only_committed(read_if_present(self.spark, self.positions_path, schema, enforce=True))
         return committed.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
@@ -144,10 +144,10 @@ class RecordCountJob:
     def counts(self) -> DataFrame:
         """``(query_id, batch_id, records)`` of every committed non-empty batch."""
         schema = "records long, query_id string, batch_id long, attempt string"
-        return self.commits.only_committed(read_if_present(self.spark, f"{self.root}/counts", schema))
+        return self.commits.only_committed(read_if_present(self.spark, f"{self.root}/counts", schema, enforce=True))
 
     def saved_positions(self) -> DataFrame:
         """Next offset per partition after the committed batches, for ``startingOffsets``."""
         schema = "topic string, partition int, next_offset long, query_id string, batch_id long, attempt string"
-        committed = self.commits.only_committed(read_if_present(self.spark, f"{self.root}/positions", schema))
+        committed = self.commits.only_committed(read_if_present(self.spark, f"{self.root}/positions", schema, enforce=True))
         return committed.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))

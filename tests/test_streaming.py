@@ -251,3 +251,15 @@ def test_dedup_modes_agree_on_their_inputs(spark, small_dir, scratch_dir):
     trusting = ClickstreamCounterJob(spark, f"{scratch_dir}/none", preview_rows=0, dedup="none")
     trusting.process_batch(records.dropDuplicates(["topic", "partition", "offset"]), 0)
     assert set(spark_rows(trusting.counters(empty, empty))[1]) == expected
+
+
+def test_numeric_looking_ids_stay_text(spark, scratch_dir):
+    from streamtally.sinks.batch_output import BatchCommitLog, committed_output, new_attempt, write_batch
+
+    path = f"{scratch_dir}/out"
+    rows = spark.createDataFrame([("w", 1)], "word string, count long")
+    write_batch(rows, path, "007", 3, "12e3")
+    BatchCommitLog(spark, f"{path}/_commits").mark("007", 3, "12e3")
+    stored = committed_output(spark, path, "word string, count long").collect()
+    assert [(r["word"], r["query_id"], r["attempt"]) for r in stored] == [("w", "007", "12e3")]
+    assert new_attempt()[0].isalpha()
