@@ -48,15 +48,8 @@ def _norm(value):
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    """Rows of a Spark result, with timestamps read back as UTC."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    try:
-        rows = df.collect()
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", previous)
-    return df.columns, [tuple(r) for r in rows]
+    """Rows of a Spark result; ``collect`` turns timestamps into the process's time (UTC here)."""
+    return df.columns, [tuple(r) for r in df.collect()]
 
 
 def assert_same_rows(df, data_dir: str, sql: str) -> int:

@@ -70,3 +70,21 @@ def test_parsed_and_rejected_records_cover_the_topic(spark, medium_dir):
     records = topic.topic_preview(spark, medium_dir).select("partition", "offset")
     assert parsed.join(rejected, ["partition", "offset"]).count() == 0
     assert parsed.count() + rejected.count() == records.count()
+
+
+SESSION_SENSITIVE = ["parse_access_log", "access_log_rejects", "counter_deltas_per_batch", "batch_record_counts",
+                     "click_lateness", "rejects_by_reason", "sliding_window_word_count"]
+
+
+@pytest.mark.parametrize("setting,value", [("spark.sql.session.timeZone", "America/New_York"),
+                                           ("spark.sql.ansi.enabled", "false")])
+def test_results_do_not_depend_on_session_settings(spark, small_dir, setting, value):
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        for module, name in JOBS:
+            if name in SESSION_SENSITIVE:
+                sql = getattr(module, name.upper() + "_SQL")
+                assert_same_rows(getattr(module, name)(spark, small_dir), small_dir, sql)
+    finally:
+        spark.conf.set(setting, previous)
