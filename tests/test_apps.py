@@ -70,3 +70,25 @@ def test_agent_events_from_topic_records(spark):
     rows = agent_event_text(events).orderBy("event_id", "value").collect()
     assert sorted(r["value"] for r in rows) == ["", "x y"]
     assert events.filter("partition = 0").first()["headers"][0]["value"] == "agent-01"
+
+
+def test_console_apps_run_to_the_end_of_landed_input(spark, small_dir, scratch_dir):
+    from streamtally.sources.text_files import read_text_files_stream
+    from streamtally.sources.topic import read_landed_records_stream
+
+    records_dir = os.path.join(scratch_dir, "records")
+    spark.read.parquet(os.path.join(small_dir, "access_records.parquet")).repartition(2).write.parquet(records_dir)
+    lines_dir = os.path.join(scratch_dir, "lines")
+    spark.read.parquet(os.path.join(small_dir, "text_lines.parquet")).select("value").repartition(2).write.text(lines_dir)
+    queries = [
+        apps.topic_preview(read_landed_records_stream(spark, records_dir), f"{scratch_dir}/ck1", rows=2,
+                           available_now=True),
+        apps.running_word_count(read_text_files_stream(spark, lines_dir), f"{scratch_dir}/ck2", rows=2,
+                                available_now=True),
+        apps.sql_word_count(read_text_files_stream(spark, lines_dir), f"{scratch_dir}/ck3", rows=2,
+                            available_now=True),
+    ]
+    for query in queries:
+        query.awaitTermination(300)
+        assert query.exception() is None
+        assert query.lastProgress is not None
