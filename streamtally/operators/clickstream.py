@@ -40,7 +40,10 @@ COURSE_COUNTER = "course"
 REFERRER_COUNTER = "referrer"
 
 
-def parse_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+ON_ERROR_MODES = ("reject", "fail")
+
+
+def parse_records(records: DataFrame, columns: list[str] | None = None, on_error: str = "reject") -> DataFrame:
     """Add the thirteen click columns, ``line`` and ``reject_reason`` to records.
 
     ``line`` is the value decoded as UTF-8 with U+FFFD for invalid bytes.
@@ -51,7 +54,13 @@ def parse_records(records: DataFrame, columns: list[str] | None = None) -> DataF
     ``columns`` limits the parsed columns returned (the record's own columns
     other than ``value`` and ``reject_reason`` always come back); every field
     is still checked.
+
+    ``on_error="fail"`` makes the job fail on the first line that does not
+    parse, naming its position and reason, instead of marking it for the
+    rejects table; the check runs inside the tasks.
     """
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
     fields = F.split(F.col("line"), log.FIELD_SEPARATOR)
 
     def field(i: int) -> Column:
@@ -93,6 +102,14 @@ def parse_records(records: DataFrame, columns: list[str] | None = None) -> DataF
         .when(F.col("traffic").isNull(), F.lit("traffic"))
         .when(F.col("response_time").isNull(), F.lit("response_time"))
     )
+    if on_error == "fail":
+        failure = F.raise_error(
+            F.concat(
+                F.lit("unparsable access-log line at partition "), F.col("partition").cast("string"),
+                F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "), reason,
+            )
+        )
+        reason = F.when(reason.isNotNull(), failure.cast("string"))
     parsed = staged.withColumn("reject_reason", reason)
     if columns is None:
         kept = [*records.columns, "line", *CLICK_COLUMNS]

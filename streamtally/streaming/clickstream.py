@@ -37,13 +37,19 @@ class ClickstreamCounterJob:
       records; each batch is deduplicated by record id.
     - ``"stream"``: anywhere; the stream keeps every record id in its state
       store (RocksDB) and drops later copies. State grows with the topic.
+
+    ``on_error="fail"`` fails the batch on an unparsable line (it is then
+    replayed, and fails again, until the line is dealt with) instead of
+    quarantining it in the rejects table.
     """
 
     DEDUP_MODES = ("none", "batch", "stream")
 
-    def __init__(self, spark: SparkSession, root: str, preview_rows: int = 10, dedup: str = "batch"):
+    def __init__(self, spark: SparkSession, root: str, preview_rows: int = 10, dedup: str = "batch",
+                 on_error: str = "reject"):
         if dedup not in self.DEDUP_MODES:
             raise ValueError(f"dedup must be one of {self.DEDUP_MODES}")
+        self.on_error = on_error
         self.spark = spark
         self.root = root.rstrip("/")
         self.preview_rows = preview_rows
@@ -66,7 +72,7 @@ class ClickstreamCounterJob:
         attempt = new_attempt()
         narrow = batch.select(*RECORD_ID, "value", "timestamp")
         distinct = narrow if self.dedup == "none" else once_per_record(narrow)
-        parsed = ops.parse_records(distinct, ["line", *ops.CLICK_COLUMNS]).persist()
+        parsed = ops.parse_records(distinct, ["line", *ops.CLICK_COLUMNS], on_error=self.on_error).persist()
         try:
             rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
                 "partition", "offset", "line", F.col("reject_reason").alias("reason")

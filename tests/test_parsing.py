@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
 
 from streamtally.operators import clickstream as ops
 
@@ -177,3 +178,14 @@ def test_daily_reports_from_one_parse_equal_the_direct_jobs(spark, small_dir, sc
         stored = spark.read.parquet(paths[name])
         direct = getattr(clickstream, name)(spark, small_dir)
         assert {tuple(r) for r in stored.select(*direct.columns).collect()} == {tuple(r) for r in direct.collect()}
+
+
+def test_fail_mode_stops_on_a_bad_line_and_passes_good_ones(spark):
+    import pytest
+
+    good = _records(spark, [GOOD, GOOD])
+    parsed = ops.parse_records(good, ["course_id"], on_error="fail")
+    assert parsed.filter(F.col("reject_reason").isNull()).count() == 2
+    bad = _records(spark, [GOOD, "junk"])
+    with pytest.raises(Exception, match="unparsable access-log line at partition 0 offset 1: fields"):
+        ops.parse_records(bad, ["course_id"], on_error="fail").filter(F.col("reject_reason").isNull()).count()
