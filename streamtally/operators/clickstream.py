@@ -173,11 +173,16 @@ def clean_clicks(records: DataFrame) -> DataFrame:
     )
 
 
-def with_click_keys(clicks: DataFrame) -> DataFrame:
-    """Add ``day``, ``host`` and both counter row keys to parsed clicks."""
-    day = log.compact_to_day(F.col("time_compact"))
-    host = log.referrer_host(F.col("referrer"))
-    return clicks.withColumns({"day": day, "host": host}).withColumns(
+def with_day_and_host(clicks: DataFrame) -> DataFrame:
+    """Add the logged ``day`` and the referring ``host`` to parsed clicks."""
+    return clicks.withColumns(
+        {"day": log.compact_to_day(F.col("time_compact")), "host": log.referrer_host(F.col("referrer"))}
+    )
+
+
+def with_row_keys(clicks: DataFrame) -> DataFrame:
+    """Add both counter row keys to clicks that carry ``day``, ``host``, type and id."""
+    return clicks.withColumns(
         {
             "course_key": log.course_row_key(F.col("day"), F.col("course_type"), F.col("course_id")),
             "referrer_key": log.referrer_row_key(
@@ -187,6 +192,11 @@ def with_click_keys(clicks: DataFrame) -> DataFrame:
     )
 
 
+def with_click_keys(clicks: DataFrame) -> DataFrame:
+    """Add ``day``, ``host`` and both counter row keys to parsed clicks."""
+    return with_row_keys(with_day_and_host(clicks))
+
+
 def daily_course_clicks(records: DataFrame) -> DataFrame:
     """Clean clicks per logged day, course type and course id.
 
@@ -240,12 +250,14 @@ def click_increments(records: DataFrame, batch_seconds: int | None = None) -> Da
     epoch-aligned interval of the record timestamp that stands in for the
     micro-batch the streaming job would have seen the record in.
     """
-    keyed = with_click_keys(clean_parsed(records, carry=["timestamp"] if batch_seconds is not None else None))
-    columns = [*RECORD_ID, "host", "course_key", "referrer_key"]
+    dated = with_day_and_host(clean_parsed(records, carry=["timestamp"] if batch_seconds is not None else None))
+    columns = [*RECORD_ID, "day", "host", "course_type", "course_id"]
     if batch_seconds is not None:
-        keyed = keyed.withColumn("batch_start", interval_start(F.col("timestamp"), batch_seconds))
+        dated = dated.withColumn("batch_start", interval_start(F.col("timestamp"), batch_seconds))
         columns.append("batch_start")
-    return counter_increments(once_per_record(keyed.select(*columns)))
+    # The dedup shuffle carries the short key parts; the row-key strings, which
+    # repeat day, type and id, are built after it.
+    return counter_increments(with_row_keys(once_per_record(dated.select(*columns))))
 
 
 def counter_deltas(records: DataFrame, batch_seconds: int | None = None) -> DataFrame:
