@@ -62,6 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and all executors share, for tables that a job writes and reads again.
+
+    The cluster names it in ``spark.checkpoint.dir``. A session without that
+    setting, as in a local run, uses its warehouse folder, which is always set
+    and shared as well.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int, max_bytes: int = 64 << 20) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` of text.
 
