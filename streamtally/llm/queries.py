@@ -12,9 +12,11 @@ from streamtally.llm.bpe import encode_documents
 from streamtally.llm.digests import fingerprint_documents
 from streamtally.llm.embedding_groups import near_vector_groups
 from streamtally.llm.language_id import predicted, train
+from streamtally.llm.line_templates import drop_recurring_lines
 from streamtally.llm.near_duplicates import near_duplicate_groups
 from streamtally.llm.shard_tree import even_tree, place_documents
 from streamtally.llm.source_mix import with_copies
+from streamtally.llm.surrogates import replace_personal_data
 from streamtally.llm.token_files import read_token_files, write_token_files
 from streamtally.session import shared_folder
 from streamtally.sources.tables import read_table
@@ -88,3 +90,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_copies(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines whose template recurs across documents."""
+    return drop_recurring_lines(read_table(spark, data_dir, "documents")).select("doc_id", "dropped_lines", "text")
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for personal data; a release passes its own secret key."""
+    docs = replace_personal_data(read_table(spark, data_dir, "documents"), key="example-key")
+    return docs.select("doc_id", "replaced", "text")
