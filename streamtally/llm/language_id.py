@@ -107,4 +107,4 @@ def predicted(docs: DataFrame, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(shared.value.predict, texts), columns=["lang_pred", "score"])
 
-    return predict("text")
+    return predict.asNondeterministic()("text")  # else a filter on the result would predict a second time
