@@ -11,9 +11,9 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 
 #: Words and pieces whose ids a Python worker remembers; when full it starts anew, so memory stays bounded.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 REMEMBERED_PIECES = 500_000
 #: Tokens gathered before a batch goes back to Spark.
 BATCH_TOKENS = 1_000_000
@@ -35,7 +35,7 @@ def _byte_names() -> dict[int, str]:
 
 
 class BytePairEncoding(dict):
-    """Ids of words, filled on demand, for a tokenizer file given as its JSON text.
+    """Ids of words as little-endian 32-bit integers, filled on demand, for a tokenizer file given as its JSON text.
 
     The file must hold a byte-level BPE model behind a split pattern, with
     nothing but NFC, white-space replacement and lower-casing before it. Words
@@ -60,7 +60,7 @@ class BytePairEncoding(dict):
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._find_special = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
         self._bytes = _byte_names()
-        self._pieces: dict[str, list[int]] = {}
+        self._pieces: dict[str, bytes] = {}
         names = {**self._ids, **self._special}
         self.size = max(names.values()) + 1
         self._tokens = [""] * self.size
@@ -95,33 +95,32 @@ class BytePairEncoding(dict):
                 heapq.heappush(queue, (found[0], before, found))
         return [symbol for symbol in symbols if symbol is not None]
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         if piece not in self._pieces:
             if len(self._pieces) >= REMEMBERED_PIECES:
                 self._pieces.clear()
-            self._pieces[piece] = self.merge("".join(map(self._bytes.__getitem__, piece.encode())))
+            ids = self.merge("".join(map(self._bytes.__getitem__, piece.encode())))
+            self._pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return self._pieces[piece]
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids: list[int] = []
-        for part in self._find_special.split(word):
+        self[word] = ids = b"".join(map(self._piece, self._pieces_in(word)))
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text, without any that a template would add."""
+        ids: list[bytes] = []
+        for part in self._find_special.split(text):
             if part in self._special:
-                ids.append(self._special[part])
+                ids.append(struct.pack("<I", self._special[part]))
                 continue
             part = unicodedata.normalize("NFC", part)
             if self._lower:
                 part = part.replace("\u03a3", "\u03c3").lower()  # a capital sigma is lower-cased alike everywhere
-            for piece in self._pieces_in(part):
-                ids.extend(self._piece(piece))
-        self[word] = found = tuple(ids)
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text, without any that a template would add."""
-        words = text.replace("\n", " ").split(" ")
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+            ids.extend(map(self.__getitem__, part.replace("\n", " ").split(" ")))
+        return np.frombuffer(b"".join(ids), "<u4")
 
     def decode(self, ids: Iterable[int]) -> str:
         """Vocabulary strings of the ids, special ones included, joined by spaces."""
@@ -161,8 +160,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             for doc_id, text in zip(rows.column("doc_id"), rows.column("text")):
                 found = own.encode(text.as_py() or "")
                 doc_ids.append(doc_id.as_py())
-                ids.append(np.array(found, np.int32))
-                decoded.append(own.decode(found))
+                ids.append(found.astype(np.int32))
+                decoded.append(own.decode(found.tolist()))
                 tokens += len(found)
                 if tokens >= BATCH_TOKENS:
                     yield batch(doc_ids, ids, decoded)

@@ -28,7 +28,7 @@ BLOCK_TOKENS = 2_000_000
 #: Rules of a block; with a vocabulary of up to 49,408 ids, all symbols then fit in 16 bits.
 MAX_RULES = 16_000
 RULES_PER_ROUND = 8_000
-MIN_PAIR_COUNT = 64
+MIN_PAIR_COUNT = 128
 _SLOTS = 1 << 20
 
 BLOCK_SCHEMA = pa.schema(
@@ -67,7 +67,8 @@ def encoder(spec: str) -> LibraryEncoding:
 def _frequent_pairs(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of pairs that occur often, and those pairs' places in the sorted list of the ``most`` frequent."""
     slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-    often = np.bincount(slots, minlength=_SLOTS) >= MIN_PAIR_COUNT  # rules out rare pairs without sorting them
+    filled = np.bincount(slots, minlength=_SLOTS)
+    often = filled >= max(MIN_PAIR_COUNT, np.partition(filled, -most)[-most])  # spares sorting the rare pairs
     places = np.flatnonzero(often[slots])
     names, counts = np.unique(pairs[places], return_counts=True)
     if len(names) > most:
@@ -171,7 +172,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
         for rows in batches:
             for doc_id, text in zip(rows.column("doc_id"), rows.column("text")):
                 doc_ids.append(doc_id.as_py())
-                ids.append(np.array([*own.encode(text.as_py() or ""), END_ID], np.uint32))
+                ids.append(np.append(own.encode(text.as_py() or ""), np.uint32(END_ID)))
                 held += len(ids[-1])
                 if held >= BLOCK_TOKENS:
                     yield block()
