@@ -64,22 +64,21 @@ def encoder(spec: str) -> LibraryEncoding:
     return LibraryEncoding(spec)
 
 
-def _frequent_pairs(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of pairs that occur often, and those pairs' places in the sorted list of the ``most`` frequent."""
-    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the ``most`` frequent pairs within documents begin, which of them stand there, and these pairs."""
+    # Counts by a hash of the pair spare sorting the rare ones.
+    slots = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(12)
     filled = np.bincount(slots, minlength=_SLOTS)
-    often = filled >= max(MIN_PAIR_COUNT, np.partition(filled, -most)[-most])  # spares sorting the rare pairs
-    places = np.flatnonzero(often[slots])
-    names, counts = np.unique(pairs[places], return_counts=True)
-    if len(names) > most:
-        limit = max(MIN_PAIR_COUNT, int(np.partition(counts, -most)[-most]))
-        names = names[counts >= limit][:most]
-    else:
-        names = names[counts >= MIN_PAIR_COUNT]
+    often = filled >= max(MIN_PAIR_COUNT, np.partition(filled, -most)[-most])
+    places = np.flatnonzero(often[slots] & ~last[:-1])
+    pairs = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
+    names, counts = np.unique(pairs, return_counts=True)
+    names = names[counts >= MIN_PAIR_COUNT][:most]
     if not len(names):
-        return np.empty(0, np.int64), names
-    found = np.minimum(np.searchsorted(names, pairs[places]), len(names) - 1)
-    return places[names[found] == pairs[places]], names
+        return places[:0], places[:0], names
+    found = np.minimum(np.searchsorted(names, pairs), len(names) - 1)
+    equal = names[found] == pairs
+    return places[equal], found[equal], names
 
 
 @dataclass
@@ -99,18 +98,15 @@ class Grammar:
         last[np.cumsum(doc_tokens) - 1] = True
         rules, lengths = np.empty((0, 2), np.uint32), np.ones(first_rule, np.uint32)
         while len(rules) < MAX_RULES and len(symbols) > 1:
-            inside = np.flatnonzero(~last[:-1])
-            pairs = (symbols[inside].astype(np.uint64) << np.uint64(32)) | symbols[inside + 1]
-            found, names = _frequent_pairs(pairs, min(RULES_PER_ROUND, MAX_RULES - len(rules)))
-            if not len(found):
+            places, found, names = _frequent_pairs(symbols, last, min(RULES_PER_ROUND, MAX_RULES - len(rules)))
+            if not len(places):
                 break
-            places = inside[found]
             # Of pairs that overlap, every second one stands.
             fresh = np.concatenate([[True], np.diff(places) != 1])
             run_start = places[np.maximum.accumulate(np.where(fresh, np.arange(len(places)), 0))]
             stands = (places - run_start) % 2 == 0
             places, found = places[stands], found[stands]
-            symbols[places] = first_rule + len(rules) + np.searchsorted(names, pairs[found])
+            symbols[places] = first_rule + len(rules) + found
             last[places] = last[places + 1]
             keep = np.ones(len(symbols), bool)
             keep[places + 1] = False
@@ -130,7 +126,18 @@ class Grammar:
             return np.empty(0, np.uint32)
         low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         skipped = int(ends[low - 1]) if low else 0
-        ids = self.symbols[low:high]
+        symbols = self.symbols[low:high]
+        counts = lengths[symbols]
+        # What each symbol stands for: ids for themselves, then the rules written out one after another.
+        table = np.concatenate([np.arange(self.first_rule, dtype=np.uint32), self._written_out()])
+        places = np.cumsum(lengths) - lengths
+        shift = places[symbols] - (np.cumsum(counts) - counts)
+        ids = table[np.repeat(shift, counts) + np.arange(counts.sum())]
+        return ids[start - skipped : stop - skipped]
+
+    def _written_out(self) -> np.ndarray:
+        """The ids of all rules in order."""
+        ids = np.arange(self.first_rule, self.first_rule + len(self.rules), dtype=np.uint32)
         while (rule := ids >= self.first_rule).any():
             places = np.cumsum(1 + rule) - 1 - rule
             pairs = self.rules[ids[rule] - self.first_rule]
@@ -139,7 +146,7 @@ class Grammar:
             wider[places[rule]] = pairs[:, 0]
             wider[places[rule] + 1] = pairs[:, 1]
             ids = wider
-        return ids[start - skipped : stop - skipped]
+        return ids
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:

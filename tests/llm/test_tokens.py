@@ -73,7 +73,8 @@ def test_empty_table(spark, scratch_dir):
     assert encode_documents(docs, queries.word_tokenizer()).collect() == []
 
 
-def test_grammar_reads_any_range():
+def test_grammar_reads_any_range(monkeypatch):
+    monkeypatch.setattr(token_files, "MIN_PAIR_COUNT", 16)
     rng = random.Random(3)
     phrases = [[rng.randrange(50) for _ in range(rng.randint(2, 9))] for _ in range(20)]
     docs = [[i for _ in range(rng.randint(1, 60)) for i in rng.choice(phrases)] for _ in range(80)] + [[7] * 999, [1]]
