@@ -1,10 +1,11 @@
 """Line dedup with a log-template tree.
 
-Lines are parsed to a fixed depth: by their number of words, then by their
-first words, with every word that holds a digit taken as a variable field. The
-lines at one leaf are compared with the most frequent of them; those that agree
-in most parts share its template, and the parts that differ are variable too.
-A template that recurs across documents is boilerplate or a copied passage.
+Lines are parsed to a fixed depth: by their number of words, separated by
+single spaces, then by their first words. A word that holds a digit counts as a
+variable field. The lines at one leaf are compared with the most frequent of
+them; those that agree in most parts share its template, and the parts that
+differ are variable too. A template that recurs across documents is boilerplate
+or a copied passage.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.source_mix import WORD
 from streamtally.llm.work import stored
 
 #: Shorter lines recur by chance and stay.
@@ -27,6 +27,8 @@ MIN_SURROUNDINGS = 3
 def _templates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (its place), ``around`` (a hash of the lines beside it) and ``template`` of every long line."""
     lines = F.split("text", "\n")
+    value = F.col("found.value")
+    masked = F.when(value.rlike(r"\d"), F.regexp_replace(value, r"(?<![^ ])[^ \d]*+\d[^ ]*+", "<*>")).otherwise(value)
     parsed = (
         docs.select("doc_id", lines.alias("lines"))
         .select(
@@ -44,7 +46,7 @@ def _templates(docs: DataFrame) -> DataFrame:
             "doc_id",
             "line",
             "found.around",
-            F.regexp_extract_all(F.regexp_replace("found.value", r"[^\x20\x09-\x0D]*\d[^\x20\x09-\x0D]*", "<*>"), F.lit(WORD), F.lit(0)).alias("words"),
+            F.split(masked, " ").alias("words"),
         )
         .withColumn("n", F.size("words"))
         .where(F.col("n") >= MIN_WORDS)
