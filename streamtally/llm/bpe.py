@@ -13,7 +13,7 @@ import heapq
 import json
 import struct
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,22 @@ def _byte_names() -> dict[int, str]:
     return {byte: chr(byte) for byte in prints} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
+class _Pieces(dict):
+    """Ids of pieces as little-endian 32-bit integers, from ``merge`` on demand."""
+
+    def __init__(self, merge: Callable[[str], list[int]]) -> None:
+        super().__init__()
+        self._merge = merge
+        self._bytes = _byte_names()
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        ids = self._merge(piece if piece.isascii() and piece.isalnum() else "".join(map(self._bytes.__getitem__, piece.encode())))
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
 class BytePairEncoding(dict):
     """Ids of words as little-endian 32-bit integers, filled on demand, for a tokenizer file given as its JSON text.
 
@@ -59,8 +75,7 @@ class BytePairEncoding(dict):
             self._merges[self._ids[left], self._ids[right]] = (rank, self._ids[left + right])
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._find_special = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
-        self._bytes = _byte_names()
-        self._pieces: dict[str, bytes] = {}
+        self._pieces = _Pieces(self.merge)
         names = {**self._ids, **self._special}
         self.size = max(names.values()) + 1
         self._tokens = [""] * self.size
@@ -95,24 +110,16 @@ class BytePairEncoding(dict):
                 heapq.heappush(queue, (found[0], before, found))
         return [symbol for symbol in symbols if symbol is not None]
 
-    def _piece(self, piece: str) -> bytes:
-        if piece not in self._pieces:
-            if len(self._pieces) >= REMEMBERED_PIECES:
-                self._pieces.clear()
-            ids = self.merge("".join(map(self._bytes.__getitem__, piece.encode())))
-            self._pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return self._pieces[piece]
-
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids = b"".join(map(self._piece, self._pieces_in(word)))
+        self[word] = ids = b"".join(map(self._pieces.__getitem__, self._pieces_in(word)))
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, without any that a template would add."""
         ids: list[bytes] = []
-        for part in self._find_special.split(text):
+        for part in self._find_special.split(text) if any(token in text for token in self._special) else [text]:
             if part in self._special:
                 ids.append(struct.pack("<I", self._special[part]))
                 continue

@@ -69,7 +69,9 @@ def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> tuple[n
     # Counts by a hash of the pair spare sorting the rare ones.
     slots = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(12)
     filled = np.bincount(slots, minlength=_SLOTS)
-    often = filled >= max(MIN_PAIR_COUNT, np.partition(filled, -most)[-most])
+    often = filled >= MIN_PAIR_COUNT
+    if np.count_nonzero(often) > most:
+        often = filled >= np.partition(filled, -most)[-most]
     places = np.flatnonzero(often[slots] & ~last[:-1])
     pairs = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
     names, counts = np.unique(pairs, return_counts=True)
