@@ -11,15 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import split_dropping_trailing
-from streamtally.session import broadcast_if_bounded
 
 KEY_FIELD = 1
 FIELD_SEPARATOR = ","
 
-# Blocklists are short hand-kept lists; one this size still fits every
-# executor's memory with room to spare, so it is broadcast.
-BLOCKLIST_BROADCAST_ROWS = 1_000_000
-
 
 def with_key(lines: DataFrame, line: str = "value") -> DataFrame:
     """Add ``key``: the second comma-separated field, NULL when there is none.
@@ -45,13 +40,10 @@ def unkeyed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_blocked(keyed: DataFrame, blocklist: DataFrame, max_broadcast_rows: int = BLOCKLIST_BROADCAST_ROWS) -> DataFrame:
+def drop_blocked(keyed: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Keyed lines whose key is not on the blocklist; every other line stays whole.
 
-    Matching is exact. The list is reduced to distinct keys and, when its size
-    is proven to be within ``max_broadcast_rows``, broadcast, so the stream
-    side is never shuffled and a hot key cannot skew a task; a longer list
-    falls back to a shuffle join with adaptive skew splitting.
+    Matching is exact. Spark checks the list's size itself: a short one is
+    broadcast, a long one joined by key with large partitions split.
     """
-    keys = broadcast_if_bounded(blocklist.select("key").distinct(), max_broadcast_rows)
-    return keyed.join(keys, "key", "left_anti")
+    return keyed.join(blocklist.select("key").distinct(), "key", "left_anti")

@@ -372,11 +372,11 @@ def write_clean_clicks_by_day(records: DataFrame, path: str) -> None:
     """Parse and clean the records once and store the clean clicks partitioned by logged day.
 
     Daily reports then read only the days they need (partition pruning) and
-    skip the parse. Each distinct record is stored once; the write fails if
+    skip the parse. A day with many clicks is split over several tasks and files. Each distinct record is stored once; the write fails if
     ``path`` already holds data, so nothing stored is replaced.
     """
     clicks = clean_clicks(records).withColumn("day", log.compact_to_day(F.col("time_compact")))
-    clicks.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(path)
+    clicks.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
 
 
 CLEAN_CLICKS_BY_DAY_SCHEMA = (

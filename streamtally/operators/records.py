@@ -9,7 +9,6 @@ this package counts a record once.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,32 +34,6 @@ def once_per_record(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-# Inputs read in at most this many scan partitions (about 2 GB at the default
-# 128 MB split size) count as small enough to redistribute before parsing.
-SMALL_INPUT_PARTITIONS = 16
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input that arrives in fewer scan partitions than the session has cores.
-
-    A small topic snapshot often lands as one file with one row group, which
-    Spark reads as one task; the per-line parse then runs on one core. Such an
-    input (at most ``SMALL_INPUT_PARTITIONS`` scan partitions) is redistributed
-    round-robin first, which costs little at that size. Any larger input is
-    returned unchanged, with no shuffle, even on a cluster with more cores
-    than scan partitions.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        scan_partitions = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if scan_partitions >= target or scan_partitions > SMALL_INPUT_PARTITIONS:
-        return df
-    return df.repartition(target)
-
-
 def interval_start(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` that holds ``ts``.
 
@@ -94,17 +67,20 @@ def record_metadata(records: DataFrame) -> DataFrame:
     Sizes are byte lengths, -1 for a NULL key or value, as a consumer reports
     them. ``header_count`` is 0 for NULL headers.
     """
-    distinct = once_per_record(
-        records.select(*RECORD_ID, "key", "value", "timestamp", "timestamp_type", "headers")
-    )
-    return distinct.select(
-        "topic",
-        "partition",
-        "offset",
+    sized = records.select(
+        *RECORD_ID,
         F.coalesce(F.octet_length("key"), F.lit(-1)).alias("key_size"),
         F.coalesce(F.octet_length("value"), F.lit(-1)).alias("value_size"),
         "timestamp",
         "timestamp_type",
+        "headers",
+    )
+    return once_per_record(sized).select(
+        *RECORD_ID,
+        "key_size",
+        "value_size",
+        "timestamp",
+        "timestamp_type",
         F.when(F.col("headers").isNull(), F.lit(0)).otherwise(F.size("headers")).alias("header_count"),
         "headers",
     )

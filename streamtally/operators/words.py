@@ -46,16 +46,28 @@ def windowed_word_counts(lines: DataFrame, time: str, seconds: int, line: str =
 
 
 def sliding_word_counts(lines: DataFrame, time: str, length_seconds: int, slide_seconds: int, line: str = "value") -> DataFrame:
-    """Token counts per sliding window of ``time`` and word; no line is late."""
-    exploded = lines.select(
-        F.window(F.col(time), f"{length_seconds} seconds", f"{slide_seconds} seconds").alias("window"),
-        F.explode(line_tokens(F.col(line))).alias("word"),
-    )
-    return exploded.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count")).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "word",
-        "count",
+    """Token counts per sliding window of ``time`` and word; no line is late.
+
+    Words are counted once per slice of ``slide_seconds``; each count is then
+    added to the windows that hold its slice. ``length_seconds`` must be a
+    multiple of ``slide_seconds``.
+    """
+    if length_seconds % slide_seconds:
+        raise ValueError("the window length must be a multiple of the slide")
+    slices = windowed_word_counts(lines, time, slide_seconds, line)
+    starts = [
+        F.col("batch_start") - F.make_dt_interval(secs=F.lit(back)) for back in range(0, length_seconds, slide_seconds)
+    ]
+    return (
+        slices.select(F.explode(F.array(*starts)).alias("window_start"), "word", "count")
+        .groupBy("window_start", "word")
+        .agg(F.sum("count").alias("count"))
+        .select(
+            "window_start",
+            (F.col("window_start") + F.make_dt_interval(secs=F.lit(length_seconds))).alias("window_end"),
+            "word",
+            "count",
+        )
     )
 
 
@@ -103,11 +115,9 @@ def replace_stored_counts(stored: DataFrame, totals: DataFrame) -> DataFrame:
 def upsert_counts(stored: DataFrame, totals: DataFrame) -> DataFrame:
     """Stored rows updated to their totals plus one new row per unstored word.
 
-    Stored words are reduced to distinct words before the anti join, so a word
-    stored many times cannot skew it.
+    One full outer join does both, so the totals are computed once. A word
+    stored twice has both rows updated.
     """
-    updated = replace_stored_counts(stored, totals)
-    inserted = totals.join(stored.select("word").distinct(), "word", "left_anti").select(
-        "word", F.col("total").alias("wordcount")
+    return stored.join(totals.select("word", "total"), "word", "full").select(
+        "word", F.coalesce("total", "wordcount").alias("wordcount")
     )
-    return updated.unionByName(inserted)

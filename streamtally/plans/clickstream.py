@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import clickstream as ops
-from streamtally.operators.records import once_per_record, spread_small_input
+from streamtally.operators.records import once_per_record
 from streamtally.plans.common_sql import interval_start, utf8_text
 from streamtally.sources.tables import read_table
 
@@ -23,7 +23,7 @@ COUNTER_DELTA_BATCH_SECONDS = 60
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, data_dir, ACCESS_RECORDS))
+    return read_table(spark, data_dir, ACCESS_RECORDS)
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8, trim_control
 from streamtally.operators import words as ops
-from streamtally.operators.records import spread_small_input
 from streamtally.plans.common_sql import interval_start, line_tokens, utf8_text
 from streamtally.sources.tables import read_table
 
@@ -33,11 +32,11 @@ WORD_COUNT_STATEMENT = "SELECT batch_start, word, count(*) AS total FROM {view}
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, data_dir, TEXT_LINES))
+    return read_table(spark, data_dir, TEXT_LINES)
 
 
 def _agent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, data_dir, "agent_events"))
+    return read_table(spark, data_dir, "agent_events")
 
 
 def text_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

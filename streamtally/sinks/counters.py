@@ -23,7 +23,7 @@ from streamtally.sinks.batch_output import BATCH_KEYS, BatchCommitLog, new_attem
 
 _DELTA_SCHEMA = "counter string, row_key string, clicks long, query_id string, batch_id long, attempt string"
 _COUNTER_SCHEMA = "counter string, row_key string, clicks long"
-_DONE_SCHEMA = "version long, attempt string"
+_DONE_SCHEMA = "version long, attempt string, has_initial boolean"
 
 
 class CounterStore:
@@ -56,11 +56,11 @@ class CounterStore:
         """Increments of committed batches, with their query and batch ids."""
         return self.commits.only_committed(read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA, enforce=True))
 
-    def latest_snapshot(self) -> tuple[int, str] | None:
-        """``(version, attempt)`` of the newest complete snapshot, or None before the first."""
+    def latest_snapshot(self) -> tuple[int, str, bool] | None:
+        """``(version, attempt, has_initial)`` of the newest complete snapshot, or None before the first."""
         done = read_if_present(self.spark, f"{self.root}/snapshot_done", _DONE_SCHEMA)
         newest = done.orderBy(F.col("version").desc()).limit(1).collect()
-        return (newest[0]["version"], newest[0]["attempt"]) if newest else None
+        return tuple(newest[0][c] for c in ("version", "attempt", "has_initial")) if newest else None
 
     def _snapshot(self, version: int, attempt: str) -> tuple[DataFrame, DataFrame]:
         base = f"version={version}/attempt={attempt}"
@@ -71,15 +71,17 @@ class CounterStore:
     def totals(self, initial: DataFrame | None = None) -> DataFrame:
         """``(counter, row_key, clicks)``: starting values plus all committed increments.
 
-        ``initial`` holds the values stored before the first batch; once a
-        snapshot exists it already contains them and ``initial`` is ignored.
+        ``initial`` holds the values stored before the first batch. A snapshot
+        that was made with them already contains them; otherwise they are added.
         """
         latest = self.latest_snapshot()
         deltas = self.committed_deltas()
         if latest is None:
             start = initial if initial is not None else self.spark.createDataFrame([], _COUNTER_SCHEMA)
         else:
-            start, absorbed = self._snapshot(*latest)
+            start, absorbed = self._snapshot(*latest[:2])
+            if initial is not None and not latest[2]:
+                start = add_to_counters(initial, start)
             deltas = deltas.join(absorbed, BATCH_KEYS, "left_anti")
         return add_to_counters(start, deltas)
 
@@ -101,10 +103,13 @@ class CounterStore:
         if previous is None:
             start = initial if initial is not None else self.spark.createDataFrame([], _COUNTER_SCHEMA)
         else:
-            start, earlier = self._snapshot(*previous)
+            start, earlier = self._snapshot(*previous[:2])
+            if initial is not None and not previous[2]:
+                start = add_to_counters(initial, start)
             deltas = deltas.join(earlier, BATCH_KEYS, "left_anti")
         add_to_counters(start, deltas).write.mode("errorifexists").parquet(f"{self.root}/snapshots/{base}")
-        self.spark.createDataFrame([(version, attempt)], _DONE_SCHEMA).write.mode("append").parquet(
+        has_initial = initial is not None or bool(previous and previous[2])
+        self.spark.createDataFrame([(version, attempt, has_initial)], _DONE_SCHEMA).write.mode("append").parquet(
             f"{self.root}/snapshot_done"
         )
         return version

@@ -109,16 +109,15 @@ def staging_name(target: str) -> str:
 def apply_staged(rows: DataFrame, url: str, target: str, properties: dict[str, str], statements_for) -> None:
     """Stage ``rows`` in a new table, run ``statements_for(staging)`` in one transaction, drop the stage.
 
-    The staging table is created by this call (the write fails if the name
-    exists) and dropped once the transaction has finished, whether or not it
-    committed.
+    The staging table is created by this call under a fresh name and dropped
+    in the end, whether or not the write and the transaction succeeded.
     """
     staging = staging_name(target)
-    rows.write.jdbc(url, staging, mode="error", properties=properties)
     try:
+        rows.write.jdbc(url, staging, mode="error", properties=properties)
         run_in_transaction(rows.sparkSession, url, properties, statements_for(staging))
     finally:
-        run_in_transaction(rows.sparkSession, url, properties, [f"DROP TABLE {staging}"])
+        run_in_transaction(rows.sparkSession, url, properties, [f"DROP TABLE IF EXISTS {staging}"])
 
 
 def upsert(rows: DataFrame, url: str, target: str, keys: list[str], values: list[str],

@@ -50,10 +50,10 @@ def read_jdbc_by_predicates(
 
 
 def hash_bucket_predicates(column: str, buckets: int, hash_function: str = "ABS(MOD({column}, {buckets}))") -> list[str]:
-    """``buckets`` clauses that split rows by a hash of ``column``, one per bucket.
+    """``buckets`` clauses that split rows by a hash of ``column``, one per bucket; NULL goes to the first.
 
     ``hash_function`` is written in the database's syntax with ``{column}`` and
     ``{buckets}`` placeholders and must give 0 to ``buckets - 1``.
     """
     expression = hash_function.format(column=column, buckets=buckets)
-    return [f"{expression} = {b}" for b in range(buckets)]
+    return [f"{expression} = {b}" + (f" OR {column} IS NULL" if b == 0 else "") for b in range(buckets)]

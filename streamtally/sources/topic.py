@@ -117,28 +117,38 @@ def read_landed_records_stream(
     return reader.parquet(directory).select(*RECORD_COLUMNS)
 
 
-def starting_offsets_from_positions(positions: DataFrame) -> str | None:
+EARLIEST = -2
+
+
+def starting_offsets_from_positions(positions: DataFrame, first_offsets: DataFrame) -> str | None:
     """``startingOffsets`` JSON from saved next positions ``(topic, partition, next_offset)``.
 
-    Partitions without a saved position are left out, so the reader applies
-    its reset policy to them. The positions table holds one row per
-    partition, so bringing it to the driver is bounded by the partition count.
+    The reader wants every partition of the topic named, so the caller passes
+    them all with the smallest offset that each still holds (``topic``,
+    ``partition``, ``first_offset``). A partition without a saved position, or
+    with one whose records have expired, starts at the earliest offset. Both
+    tables hold one row per partition, which bounds what the driver receives.
     """
+    known = first_offsets.join(positions, ["topic", "partition"], "left").select(
+        "topic",
+        "partition",
+        F.when(F.col("next_offset") >= F.col("first_offset"), F.col("next_offset")).otherwise(EARLIEST).alias("start"),
+    )
     offsets: dict[str, dict[str, int]] = {}
-    for row in positions.select("topic", "partition", "next_offset").toLocalIterator():
-        offsets.setdefault(row["topic"], {})[str(row["partition"])] = int(row["next_offset"])
+    for row in known.toLocalIterator():
+        offsets.setdefault(row["topic"], {})[str(row["partition"])] = int(row["start"])
     return json.dumps(offsets, sort_keys=True) if offsets else None
 
 
-def starting_offsets_from_commits(commits: DataFrame, group_id: str) -> str | None:
+def starting_offsets_from_commits(commits: DataFrame, group_id: str, first_offsets: DataFrame) -> str | None:
     """``startingOffsets`` JSON from a consumer group's committed offsets.
 
-    Partitions the group never committed are left to the reader's reset
-    policy (``earliest`` by default). No checkpoint is needed to resume this
-    way; the job saves the next positions after each batch (see
+    See ``starting_offsets_from_positions`` for ``first_offsets`` and for
+    partitions that the group never committed. No checkpoint is needed to
+    resume this way; the job saves the next positions after each batch (see
     ``streaming.clickstream.RecordCountJob``).
     """
     positions = commits.filter(F.col("group_id") == F.lit(group_id)).select(
         "topic", "partition", F.col("committed_offset").alias("next_offset")
     )
-    return starting_offsets_from_positions(positions)
+    return starting_offsets_from_positions(positions, first_offsets)

@@ -41,15 +41,16 @@ def test_agent_word_count_prints_each_batch(spark, small_dir, scratch_dir, capsy
     assert "Batch: 0" in printed and "Batch: 1" in printed
 
 
-def test_starting_offsets_from_group_commits(spark, small_dir):
-    commits = spark.read.parquet(os.path.join(small_dir, "offset_commits.parquet"))
-    offsets = json.loads(starting_offsets_from_commits(commits, "course-stats"))
-    expected = {
-        str(r["partition"]): r["committed_offset"]
-        for r in commits.filter(F.col("group_id") == "course-stats").collect()
-    }
-    assert offsets == {"course-access-log": expected}
-    assert starting_offsets_from_commits(commits, "no-such-group") is None
+def test_starting_offsets_name_every_partition(spark):
+    # Positions made up for the test: partition 1 was never committed, and what follows 2's commit has expired.
+    commits = spark.createDataFrame(
+        [("stats", "log", 0, 70), ("stats", "log", 2, 5), ("other", "log", 1, 9)],
+        "group_id string, topic string, partition int, committed_offset long",
+    )
+    first = spark.createDataFrame([("log", 0, 10), ("log", 1, 10), ("log", 2, 10)], "topic string, partition int, first_offset long")
+    assert json.loads(starting_offsets_from_commits(commits, "stats", first)) == {"log": {"0": 70, "1": -2, "2": -2}}
+    assert json.loads(starting_offsets_from_commits(commits, "none", first)) == {"log": {"0": -2, "1": -2, "2": -2}}
+    assert starting_offsets_from_commits(commits, "stats", first.limit(0)) is None
 
 
 def test_agent_events_from_topic_records(spark):

@@ -46,4 +46,5 @@ def test_hash_bucket_predicates_cover_each_bucket_once():
     from streamtally.sources.jdbc import hash_bucket_predicates
 
     clauses = hash_bucket_predicates("word_hash", 4)
-    assert clauses == [f"ABS(MOD(word_hash, 4)) = {b}" for b in range(4)]
+    assert clauses[0] == "ABS(MOD(word_hash, 4)) = 0 OR word_hash IS NULL"
+    assert clauses[1:] == [f"ABS(MOD(word_hash, 4)) = {b}" for b in (1, 2, 3)]

@@ -139,6 +139,25 @@ def test_clean_clicks_stored_by_day_give_the_same_daily_counts(spark, small_dir,
     assert from_table == direct
 
 
+def test_large_day_is_split_over_files(spark, scratch_dir):
+    import os
+
+    good = GOOD if isinstance(GOOD, str) else GOOD.decode()
+    records = _records(spark, [good] * 4000)
+    # Small targets stand for a day that exceeds the advisory size many times.
+    settings = {"advisoryPartitionSizeInBytes": "8k", "coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", value)
+    try:
+        ops.write_clean_clicks_by_day(records, f"{scratch_dir}/days")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    (day,) = [d for d in os.listdir(f"{scratch_dir}/days") if d.startswith("day=")]
+    assert len([f for f in os.listdir(f"{scratch_dir}/days/{day}") if f.endswith(".parquet")]) > 1
+    assert ops.read_clean_clicks_by_day(spark, f"{scratch_dir}/days").count() == 4000
+
+
 def test_upsert_replaces_and_counter_store_adds(spark):
     from streamtally.operators import words
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from streamtally.plans import clickstream, text
+from streamtally.plans import clickstream, text, topic
 from streamtally.plans.catalog import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -62,12 +62,12 @@ def test_hash_shuffles_per_job(spark, small_dir, name):
     assert _plan(JOBS[name](spark, small_dir)).count("Exchange hashpartitioning") == SHUFFLES[name]
 
 
-def test_only_small_inputs_are_spread(spark, small_dir):
-    from streamtally.operators.records import SMALL_INPUT_PARTITIONS, spread_small_input
+def _exchanges(df) -> list[str]:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Aggregate [" in line]
 
-    one_task = spark.range(1000).coalesce(1)
-    assert spread_small_input(one_task, 8).rdd.getNumPartitions() == 8
-    many = spark.range(1000).repartition(SMALL_INPUT_PARTITIONS + 1)
-    assert spread_small_input(many, 10_000).rdd.getNumPartitions() == SMALL_INPUT_PARTITIONS + 1
-    enough = spark.range(1000).repartition(8)
-    assert spread_small_input(enough, 8).rdd.getNumPartitions() == 8
+
+def test_payloads_stay_out_of_the_dedup(spark, small_dir):
+    for job in (topic.record_metadata, topic.console_preview):
+        dedup = _exchanges(job(spark, small_dir))[-1]
+        assert "offset#" in dedup and " value#" not in dedup and " key#" not in dedup

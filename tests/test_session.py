@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import pytest
-
-from streamtally.session import broadcast_if_bounded, checkpoint_root, shuffle_partitions_for
+from streamtally.session import checkpoint_root, shared_folder, shuffle_partitions_for
 
 
 def test_shuffle_partitions_grow_with_input():
@@ -17,17 +15,6 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
 
 
-def _hinted(df) -> bool:
-    """Whether ``df`` carries a broadcast hint."""
-    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
-
-
-@pytest.mark.parametrize("rows,bound,broadcast", [(5, 5, True), (6, 5, False)])
-def test_bound_is_inclusive(spark, rows, bound, broadcast):
-    assert _hinted(broadcast_if_bounded(spark.range(rows), bound)) is broadcast
-
-
-def test_broadcast_needs_the_byte_bound_too(spark):
-    long_keys = spark.createDataFrame([("k" * 1000,), ("x" * 1000,)], "key string")
-    assert not _hinted(broadcast_if_bounded(long_keys, 10, max_bytes=1500))
-    assert _hinted(broadcast_if_bounded(long_keys, 10, max_bytes=2000))
+def test_shared_folder_is_the_checkpoint_folder(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert shared_folder(spark) == root.rstrip("/")

@@ -131,7 +131,8 @@ def test_clickstream_job_equals_batch_job(spark, small_dir, scratch_dir):
 
     positions = set(spark_rows(job.saved_positions())[1])
     assert positions == set(spark_rows(topic.resume_positions(spark, small_dir))[1])
-    offsets = starting_offsets_from_positions(job.saved_positions())
+    first = job.saved_positions().selectExpr("topic", "partition", "0L AS first_offset")
+    offsets = starting_offsets_from_positions(job.saved_positions(), first)
     assert offsets.startswith('{"course-access-log": {')
 
 
@@ -185,6 +186,20 @@ def test_compaction_keeps_totals_and_later_batches(spark, scratch_dir):
     assert set(spark_rows(store.totals())[1]) == expected_after
 
 
+def test_compaction_without_starting_values_keeps_them(spark, scratch_dir):
+    from streamtally.sinks.counters import CounterStore
+
+    counters = "counter string, row_key string, clicks long"
+    store = CounterStore(spark, f"{scratch_dir}/store")
+    initial = spark.createDataFrame([("course", "a", 100)], counters)
+    store.add_batch(spark.createDataFrame([("course", "a", 4)], counters), "q", 0)
+    for _ in range(2):
+        store.compact()
+        assert set(spark_rows(store.totals(initial))[1]) == {("course", "a", 104)}
+    store.compact(initial)
+    assert set(spark_rows(store.totals(initial))[1]) == {("course", "a", 104)}
+
+
 def test_attempt_that_died_before_commit_is_invisible(spark, scratch_dir):
     from streamtally.sinks.batch_output import write_batch
     from streamtally.sinks.counters import CounterStore
