@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.plans import activity, clickstream, text, topic
+from streamtally.plans import activity, clickstream, reports, text, topic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -24,6 +24,11 @@ JOBS: dict[str, Job] = {
     "republish_clean_lines": clickstream.republish_clean_lines,
     "rejects_by_reason": clickstream.rejects_by_reason,
     "click_lateness": clickstream.click_lateness,
+    "traffic_sources": reports.traffic_sources,
+    "service_quality": reports.service_quality,
+    "course_ranking": reports.course_ranking,
+    "counter_recount": reports.counter_recount,
+    "counter_compaction": reports.counter_compaction,
     "topic_preview": topic.topic_preview,
     "record_metadata": topic.record_metadata,
     "batch_record_counts": topic.batch_record_counts,
@@ -48,4 +53,5 @@ JOBS: dict[str, Job] = {
     "word_totals_bulk_update": text.word_totals_bulk_update,
     "word_totals_sync": text.word_totals_sync,
     "word_counts_append": text.word_counts_append,
+    "per_batch_transform": text.per_batch_transform,
 }

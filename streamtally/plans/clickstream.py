@@ -120,7 +120,7 @@ def write_daily_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dic
 
 
 # Decoded and split lines, one row per stored record (copies included).
-_FIELDS_SQL = f"""
+FIELDS_SQL = f"""
 fields AS (
   SELECT topic, "partition", "offset", "timestamp", key, value, line,
          string_split(line, chr(9)) AS f
@@ -183,22 +183,22 @@ _CLICK_COLUMNS_SQL = (
     "referrer, traffic, client, response_time"
 )
 
-PARSE_ACCESS_LOG_SQL = f"""WITH {_FIELDS_SQL}
+PARSE_ACCESS_LOG_SQL = f"""WITH {FIELDS_SQL}
 SELECT "partition", "offset", {_CLICK_COLUMNS_SQL} FROM ok"""
 
-ACCESS_LOG_REJECTS_SQL = f"""WITH {_FIELDS_SQL}
+ACCESS_LOG_REJECTS_SQL = f"""WITH {FIELDS_SQL}
 SELECT DISTINCT "partition", "offset", line, reason FROM parsed WHERE reason IS NOT NULL"""
 
-CLEAN_CLICKS_SQL = f"""WITH {_FIELDS_SQL}
+CLEAN_CLICKS_SQL = f"""WITH {FIELDS_SQL}
 SELECT "partition", "offset", {_CLICK_COLUMNS_SQL} FROM clean"""
 
-DAILY_COURSE_CLICKS_SQL = f"""WITH {_FIELDS_SQL}
+DAILY_COURSE_CLICKS_SQL = f"""WITH {FIELDS_SQL}
 SELECT day, course_type, course_id, count(*) AS clicks FROM clean GROUP BY ALL"""
 
-DAILY_REFERRER_CLICKS_SQL = f"""WITH {_FIELDS_SQL}
+DAILY_REFERRER_CLICKS_SQL = f"""WITH {FIELDS_SQL}
 SELECT day, host, course_type, course_id, count(*) AS clicks FROM clean WHERE host <> '' GROUP BY ALL"""
 
-REFERRER_HOSTS_SQL = f"""WITH {_FIELDS_SQL}
+REFERRER_HOSTS_SQL = f"""WITH {FIELDS_SQL}
 SELECT referrer, split_part(replace(referrer, '//', '/'), '/', 2) AS host, count(*) AS clicks
 FROM ok GROUP BY referrer"""
 
@@ -211,15 +211,15 @@ referrer_keys AS (
   FROM clean WHERE host <> ''
 )"""
 
-LOOKUP_COURSE_COUNTERS_SQL = f"""WITH {_FIELDS_SQL}{_KEYS_SQL}
+LOOKUP_COURSE_COUNTERS_SQL = f"""WITH {FIELDS_SQL}{_KEYS_SQL}
 SELECT k.row_key, coalesce(c.clicks, 0) AS clicks
 FROM course_keys k LEFT JOIN course_counters c ON c.row_key = k.row_key"""
 
-LOOKUP_REFERRER_COUNTERS_SQL = f"""WITH {_FIELDS_SQL}{_KEYS_SQL}
+LOOKUP_REFERRER_COUNTERS_SQL = f"""WITH {FIELDS_SQL}{_KEYS_SQL}
 SELECT k.row_key, coalesce(c.clicks, 0) AS clicks
 FROM referrer_keys k LEFT JOIN referrer_counters c ON c.row_key = k.row_key"""
 
-_INCREMENTS_SQL = """,
+INCREMENTS_SQL = """,
 increments AS (
   SELECT "timestamp", 'course' AS counter,
          day || '_' || course_type || '_' || CAST(course_id AS VARCHAR) AS row_key FROM clean
@@ -229,28 +229,28 @@ increments AS (
   FROM clean WHERE host <> ''
 )"""
 
-COUNTER_DELTAS_PER_BATCH_SQL = f"""WITH {_FIELDS_SQL}{_INCREMENTS_SQL}
+COUNTER_DELTAS_PER_BATCH_SQL = f"""WITH {FIELDS_SQL}{INCREMENTS_SQL}
 SELECT {interval_start('"timestamp"', COUNTER_DELTA_BATCH_SECONDS)} AS batch_start, counter, row_key,
        count(*) AS clicks
 FROM increments GROUP BY ALL"""
 
-CLICKSTREAM_COUNTERS_SQL = f"""WITH {_FIELDS_SQL}{_INCREMENTS_SQL}
+CLICKSTREAM_COUNTERS_SQL = f"""WITH {FIELDS_SQL}{INCREMENTS_SQL}
 SELECT counter, row_key, sum(clicks)::BIGINT AS clicks FROM (
   SELECT 'course' AS counter, row_key, clicks FROM course_counters
   UNION ALL SELECT 'referrer', row_key, clicks FROM referrer_counters
   UNION ALL SELECT counter, row_key, 1 FROM increments
 ) GROUP BY ALL"""
 
-REPUBLISH_CLEAN_LINES_SQL = f"""WITH {_FIELDS_SQL}
+REPUBLISH_CLEAN_LINES_SQL = f"""WITH {FIELDS_SQL}
 SELECT "partition", "offset", {utf8_text('key')} AS key, line AS value FROM clean"""
 
 _UTC_DATE_SQL = """DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER)"""
 
-REJECTS_BY_REASON_SQL = f"""WITH {_FIELDS_SQL},
+REJECTS_BY_REASON_SQL = f"""WITH {FIELDS_SQL},
 rejected AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", reason FROM parsed WHERE reason IS NOT NULL)
 SELECT {_UTC_DATE_SQL} AS record_date, reason, count(*) AS records FROM rejected GROUP BY ALL"""
 
-CLICK_LATENESS_SQL = f"""WITH {_FIELDS_SQL},
+CLICK_LATENESS_SQL = f"""WITH {FIELDS_SQL},
 dated AS (
   SELECT {_UTC_DATE_SQL} AS record_date, CAST(substr(time, 1, 10) AS DATE) AS logged_date FROM clean
 )

@@ -11,13 +11,20 @@ Each job takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8, trim_control
 from streamtally.operators import words as ops
 from streamtally.plans.common_sql import interval_start, line_tokens, utf8_text
-from streamtally.sources.tables import read_table
+from streamtally.session import shared_folder
+from streamtally.sinks.batch_output import committed_output
+from streamtally.sources.tables import read_table, table_path
+from streamtally.streaming.batches import start_per_batch, transform_each_batch
+from streamtally.streaming.words import write_each_batch
 
 TEXT_LINES = "text_lines"
 SOCKET_BATCH_SECONDS = 5
@@ -49,9 +56,41 @@ def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.windowed_word_counts(_lines(spark, data_dir), "arrived_at", SOCKET_BATCH_SECONDS)
 
 
+def _streamed(spark: SparkSession, data_dir: str, name: str, transform: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """What a stream over the stored lines appends when ``transform`` handles each micro-batch.
+
+    Output and checkpoint go to a folder of this run below the shared folder.
+    """
+    run = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    # Written as a pattern, since a stream takes a table of one file only that way.
+    source = table_path(data_dir, f"{{{TEXT_LINES}}}")
+    lines = spark.readStream.schema(_lines(spark, data_dir).schema).parquet(source)
+    handle = transform_each_batch(transform, write_each_batch(f"{run}/out", name))
+    start_per_batch(lines, handle, f"{run}/checkpoint", available_now=True).awaitTermination()
+    return committed_output(spark, f"{run}/out", schema)
+
+
 def word_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows appended to the relational per-batch table: each batch's word counts once."""
-    return socket_word_count(spark, data_dir)
+    """The word counts of each five-second batch, appended by a stream to a table that a replay cannot double."""
+    schema = "batch_start timestamp, word string, count long"
+    counts = _streamed(
+        spark, data_dir, "word-counts", lambda lines: ops.windowed_word_counts(lines, "arrived_at", SOCKET_BATCH_SECONDS), schema
+    )
+    return counts.select("batch_start", "word", "count")
+
+
+def per_batch_transform(
+    spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None,
+    schema: str = "word string, count long",
+) -> DataFrame:
+    """The result of a function on every micro-batch of the text stream, with the batch's id.
+
+    ``transform`` gets a batch's lines and returns rows of ``schema``; the
+    default counts words.
+    """
+    return _streamed(spark, data_dir, "per-batch", transform or (lambda lines: ops.count_words(lines, [])), schema).drop(
+        "query_id", "attempt"
+    )
 
 
 def file_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +99,19 @@ def file_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words per two-second batch, counted by a SQL statement over a view of the batch."""
+    """Words per two-second batch, counted by a SQL statement over one view of all batches.
+
+    ``streaming.words.sql_each_batch`` runs a statement over a view of each batch.
+    """
     lines = _lines(spark, data_dir).withColumn(
         "batch_start", F.window("arrived_at", f"{SQL_BATCH_SECONDS} seconds").start
     )
     batch_words = ops.words(lines, keep=["batch_start"])
     view = "streamtally_batch_words"
     batch_words.createOrReplaceTempView(view)
-    return spark.sql(WORD_COUNT_STATEMENT.format(view=view))
+    counts = spark.sql(WORD_COUNT_STATEMENT.format(view=view))
+    spark.catalog.dropTempView(view)
+    return counts
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

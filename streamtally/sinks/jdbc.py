@@ -15,60 +15,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _quote_list(columns: list[str]) -> str:
-    return ", ".join(columns)
+def quoted(name: str, dialect: str = "standard") -> str:
+    """A column name as Spark writes it when it creates a table: exact, never folded to another case."""
+    mark = "`" if dialect == "mysql" else '"'
+    return mark + name.replace(mark, mark * 2) + mark
+
+
+def _columns(names: list[str], dialect: str, table: str = "") -> str:
+    return ", ".join(table + quoted(name, dialect) for name in names)
+
+
+def _match(target: str, keys: list[str], dialect: str) -> str:
+    return " AND ".join(f"s.{quoted(k, dialect)} = {target}.{quoted(k, dialect)}" for k in keys)
 
 
 def merge_statement(target: str, staging: str, keys: list[str], values: list[str], dialect: str = "standard") -> str:
     """Update rows of ``target`` whose keys are staged, insert the rest (values replaced).
 
     ``dialect`` is ``standard`` for SQL ``MERGE`` or ``mysql`` for
-    ``INSERT ... ON DUPLICATE KEY UPDATE`` (which needs a unique key on ``keys``).
+    ``INSERT ... ON DUPLICATE KEY UPDATE`` (which needs a unique key on
+    ``keys``). Here and below, columns are named exactly as the table has them.
     """
-    columns = keys + values
+    names = _columns(keys + values, dialect)
     if dialect == "mysql":
-        updates = ", ".join(f"{v} = VALUES({v})" for v in values)
-        return (
-            f"INSERT INTO {target} ({_quote_list(columns)}) SELECT {_quote_list(columns)} FROM {staging} "
-            f"ON DUPLICATE KEY UPDATE {updates}"
-        )
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    sets = ", ".join(f"{v} = s.{v}" for v in values)
-    inserted = ", ".join(f"s.{c}" for c in columns)
+        updates = ", ".join(f"{quoted(v, dialect)} = VALUES({quoted(v, dialect)})" for v in values)
+        return f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
+    sets = ", ".join(f"{quoted(v)} = s.{quoted(v)}" for v in values)
     return (
-        f"MERGE INTO {target} t USING {staging} s ON {on} "
+        f"MERGE INTO {target} t USING {staging} s ON {_match('t', keys, dialect)} "
         f"WHEN MATCHED THEN UPDATE SET {sets} "
-        f"WHEN NOT MATCHED THEN INSERT ({_quote_list(columns)}) VALUES ({inserted})"
+        f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({_columns(keys + values, dialect, 's.')})"
     )
 
 
-def update_existing_statement(target: str, staging: str, keys: list[str], values: list[str]) -> str:
+def update_existing_statement(target: str, staging: str, keys: list[str], values: list[str], dialect: str = "standard") -> str:
     """Set ``values`` of every ``target`` row whose keys are staged; insert nothing.
 
     A key stored twice has both rows updated.
     """
-    match = " AND ".join(f"s.{k} = {target}.{k}" for k in keys)
-    sets = ", ".join(f"{v} = (SELECT s.{v} FROM {staging} s WHERE {match})" for v in values)
+    match = _match(target, keys, dialect)
+    sets = ", ".join(
+        f"{quoted(v, dialect)} = (SELECT s.{quoted(v, dialect)} FROM {staging} s WHERE {match})" for v in values
+    )
     return f"UPDATE {target} SET {sets} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
 
 
-def insert_statement(target: str, staging: str, columns: list[str]) -> str:
+def insert_statement(target: str, staging: str, columns: list[str], dialect: str = "standard") -> str:
     """Insert every staged row into ``target``."""
-    return f"INSERT INTO {target} ({_quote_list(columns)}) SELECT {_quote_list(columns)} FROM {staging}"
+    names = _columns(columns, dialect)
+    return f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging}"
 
 
-def delete_matching_statement(target: str, staging: str, keys: list[str]) -> str:
+def delete_matching_statement(target: str, staging: str, keys: list[str], dialect: str = "standard") -> str:
     """Delete every ``target`` row whose keys are staged."""
-    match = " AND ".join(f"s.{k} = {target}.{k}" for k in keys)
-    return f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
+    return f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {_match(target, keys, dialect)})"
 
 
-def replace_batch_statements(target: str, staging: str, columns: list[str], query_id: str, batch_id: int) -> list[str]:
+def replace_batch_statements(
+    target: str, staging: str, columns: list[str], query_id: str, batch_id: int, dialect: str = "standard"
+) -> list[str]:
     """Clear a batch's rows from ``target``, then insert its staged rows."""
     safe_query = query_id.replace("'", "''")
+    query, batch = quoted("query_id", dialect), quoted("batch_id", dialect)
     return [
-        f"DELETE FROM {target} WHERE query_id = '{safe_query}' AND batch_id = {int(batch_id)}",
-        insert_statement(target, staging, columns),
+        f"DELETE FROM {target} WHERE {query} = '{safe_query}' AND {batch} = {int(batch_id)}",
+        insert_statement(target, staging, columns, dialect),
     ]
 
 
@@ -130,31 +141,31 @@ def upsert(rows: DataFrame, url: str, target: str, keys: list[str], values: list
 
 
 def update_existing(rows: DataFrame, url: str, target: str, keys: list[str], values: list[str],
-                    properties: dict[str, str]) -> None:
+                    properties: dict[str, str], dialect: str = "standard") -> None:
     """Set stored rows to the staged values in one transaction, inserting nothing."""
     apply_staged(
         rows.select(*keys, *values), url, target, properties,
-        lambda staging: [update_existing_statement(target, staging, keys, values)],
+        lambda staging: [update_existing_statement(target, staging, keys, values, dialect)],
     )
 
 
 def append_batch(rows: DataFrame, url: str, target: str, query_id: str, batch_id: int,
-                 properties: dict[str, str]) -> None:
+                 properties: dict[str, str], dialect: str = "standard") -> None:
     """Append one micro-batch's rows so that a replayed batch replaces, never doubles, them."""
     tagged = rows.withColumns({"query_id": F.lit(query_id), "batch_id": F.lit(batch_id).cast("long")})
     apply_staged(
         tagged, url, target, properties,
-        lambda staging: replace_batch_statements(target, staging, tagged.columns, query_id, batch_id),
+        lambda staging: replace_batch_statements(target, staging, tagged.columns, query_id, batch_id, dialect),
     )
 
 
 def bulk_change(rows: DataFrame, url: str, target: str, action: str, keys: list[str], values: list[str],
-                properties: dict[str, str]) -> None:
+                properties: dict[str, str], dialect: str = "standard") -> None:
     """Apply one ``insert``, ``update`` or ``delete`` to all staged rows, with one commit."""
     statements = {
-        "insert": lambda staging: [insert_statement(target, staging, keys + values)],
-        "update": lambda staging: [update_existing_statement(target, staging, keys, values)],
-        "delete": lambda staging: [delete_matching_statement(target, staging, keys)],
+        "insert": lambda staging: [insert_statement(target, staging, keys + values, dialect)],
+        "update": lambda staging: [update_existing_statement(target, staging, keys, values, dialect)],
+        "delete": lambda staging: [delete_matching_statement(target, staging, keys, dialect)],
     }
     if action not in statements:
         raise ValueError("action must be insert, update or delete")

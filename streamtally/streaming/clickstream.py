@@ -1,6 +1,6 @@
 """The streaming clickstream job: topic records in, two counter tables out.
 
-Every micro-batch is deduplicated by record id, parsed once and kept in memory
+Every micro-batch is rid of redelivered records, parsed once and kept in memory
 while four outputs are written: rejected lines with their reason, the next
 offsets per partition, a console preview of clean clicks, and the batch's
 counter increments. The increments commit last; a batch already committed is
@@ -19,6 +19,7 @@ from streamtally.operators.records import RECORD_ID, next_offsets, once_per_reco
 from streamtally.sinks.batch_output import BatchCommitLog, batch_query_id, new_attempt, read_if_present, write_batch
 from streamtally.sinks.console import print_preview
 from streamtally.sinks.counters import CounterStore
+from streamtally.streaming.positions import not_yet_counted, positions_before, saved_positions
 
 BATCH_INTERVAL = "60 seconds"
 
@@ -29,13 +30,15 @@ class ClickstreamCounterJob:
     ``root`` is a shared folder (for example below ``spark.checkpoint.dir``)
     holding the counter store, the rejects table and the saved positions.
 
-    ``dedup`` says where copies of a record can occur:
+    ``dedup`` says how records are delivered:
 
-    - ``"none"``: nowhere. A Kafka topic read with checkpointed offsets hands
-      each offset to exactly one batch once, so no shuffle is spent on it.
-    - ``"batch"`` (default): within a batch, as when landed files repeat
-      records; each batch is deduplicated by record id.
-    - ``"stream"``: anywhere; the stream keeps every record id in its state
+    - ``"none"``: each offset once. A Kafka topic read with checkpointed
+      offsets does that, so no shuffle is spent on copies.
+    - ``"ordered"`` (default): copies may follow in the same batch or any later
+      one, but the first delivery of each partition's records is in offset
+      order over the batches. Records below the saved position are copies. A
+      record that first arrives after a later one's batch would be lost.
+    - ``"stream"``: in any order; the stream keeps every record id in its state
       store (RocksDB) and drops later copies. State grows with the topic.
 
     ``on_error="fail"`` fails the batch on an unparsable line (it is then
@@ -43,9 +46,9 @@ class ClickstreamCounterJob:
     quarantining it in the rejects table.
     """
 
-    DEDUP_MODES = ("none", "batch", "stream")
+    DEDUP_MODES = ("none", "ordered", "stream")
 
-    def __init__(self, spark: SparkSession, root: str, preview_rows: int = 10, dedup: str = "batch",
+    def __init__(self, spark: SparkSession, root: str, preview_rows: int = 10, dedup: str = "ordered",
                  on_error: str = "reject"):
         if dedup not in self.DEDUP_MODES:
             raise ValueError(f"dedup must be one of {self.DEDUP_MODES}")
@@ -70,7 +73,10 @@ class ClickstreamCounterJob:
         if self.store.commits.is_committed(query_id, batch_id):
             return
         attempt = new_attempt()
+        before = positions_before(self.spark, self.positions_path, self.store.commits, query_id, batch_id)
         narrow = batch.select(*RECORD_ID, "value", "timestamp")
+        if self.dedup == "ordered":
+            narrow = not_yet_counted(narrow, before)
         distinct = narrow if self.dedup == "none" else once_per_record(narrow)
         parsed = ops.parse_records(distinct, ["line", *ops.CLICK_COLUMNS], on_error=self.on_error).persist()
         try:
@@ -78,7 +84,7 @@ class ClickstreamCounterJob:
                 "partition", "offset", "line", F.col("reject_reason").alias("reason")
             )
             write_batch(rejects, self.rejects_path, query_id, batch_id, attempt)
-            write_batch(next_offsets(parsed), self.positions_path, query_id, batch_id, attempt)
+            write_batch(_furthest(next_offsets(parsed).unionByName(before)), self.positions_path, query_id, batch_id, attempt)
             clean = parsed.filter(F.col("reject_reason").isNull() & ops.is_clean())
             if self.preview_rows:
                 print_preview(clean.select(*ops.CLICK_COLUMNS), batch_id, self.preview_rows)
@@ -116,29 +122,43 @@ class ClickstreamCounterJob:
 
     def saved_positions(self) -> DataFrame:
         """Next offset per partition after the committed batches, for ``startingOffsets``."""
-        schema = "topic string, partition int, next_offset long, query_id string, batch_id long, attempt string"
-        committed = self.store.commits.only_committed(read_if_present(self.spark, self.positions_path, schema, enforce=True))
-        return committed.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+        return saved_positions(self.spark, self.positions_path, self.store.commits)
+
+
+def _furthest(positions: DataFrame) -> DataFrame:
+    return positions.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
 class RecordCountJob:
-    """Counts the records of every non-empty micro-batch, resumable from its checkpoint."""
+    """Counts the distinct records of every non-empty micro-batch, resumable from its checkpoint.
+
+    A record counts in the batch that first delivers it. Partitions have to
+    arrive in offset order, see ``ClickstreamCounterJob`` (``"ordered"``).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits = BatchCommitLog(spark, f"{self.root}/commits")
 
+    @property
+    def positions_path(self) -> str:
+        return f"{self.root}/positions"
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Count one micro-batch in a single pass; safe to call again with the same batch id."""
         query_id = batch_query_id(batch, "record-count")
         if self.commits.is_committed(query_id, batch_id):
             return
         attempt = new_attempt()
-        records = batch.count()
-        if records:
-            row = self.spark.createDataFrame([(records,)], "records long")
-            write_batch(row, f"{self.root}/counts", query_id, batch_id, attempt)
-            write_batch(next_offsets(batch), f"{self.root}/positions", query_id, batch_id, attempt)
+        before = positions_before(self.spark, self.positions_path, self.commits, query_id, batch_id)
+        counted = not_yet_counted(batch.select(*RECORD_ID), before).groupBy("topic", "partition").agg(
+            (F.max("offset") + 1).alias("next_offset"), F.count_distinct("offset").alias("records")
+        )
+        after = counted.unionByName(before.withColumn("records", F.lit(0).cast("long"))).groupBy("topic", "partition").agg(
+            F.max("next_offset").alias("next_offset"), F.sum("records").alias("records")
+        )
+        write_batch(after, self.positions_path, query_id, batch_id, attempt)
         self.commits.mark(query_id, batch_id, attempt)
 
     def start(self, records: DataFrame, checkpoint: str, processing_time: str | None = "10 seconds",
@@ -148,12 +168,11 @@ class RecordCountJob:
         return writer.start()
 
     def counts(self) -> DataFrame:
-        """``(query_id, batch_id, records)`` of every committed non-empty batch."""
+        """``(query_id, batch_id, records)`` of every committed batch that brought new records."""
         schema = "records long, query_id string, batch_id long, attempt string"
-        return self.commits.only_committed(read_if_present(self.spark, f"{self.root}/counts", schema, enforce=True))
+        rows = self.commits.only_committed(read_if_present(self.spark, self.positions_path, schema, enforce=True))
+        return rows.groupBy("query_id", "batch_id").agg(F.sum("records").alias("records")).filter(F.col("records") > 0)
 
     def saved_positions(self) -> DataFrame:
         """Next offset per partition after the committed batches, for ``startingOffsets``."""
-        schema = "topic string, partition int, next_offset long, query_id string, batch_id long, attempt string"
-        committed = self.commits.only_committed(read_if_present(self.spark, f"{self.root}/positions", schema, enforce=True))
-        return committed.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+        return saved_positions(self.spark, self.positions_path, self.commits)

@@ -77,7 +77,7 @@ def sliding_window_counts(lines: DataFrame, time: str, length_seconds: int = 30,
 def _fold_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     total = state.get[0] if state.exists else 0
     for chunk in batches:
-        total += len(chunk)
+        total += chunk["count"].sum()
     state.update((int(total),))
     yield pd.DataFrame({"word": [key[0]], "total": [total]})
 
@@ -85,14 +85,17 @@ def _fold_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 def running_totals_with_state(lines: DataFrame, line: str = "value") -> DataFrame:
     """Running totals kept as explicit per-word state, emitting only words seen in the batch.
 
-    The fold adds the batch's tokens to the stored total. Tokens of a word
-    arrive as Arrow chunks, so a very frequent word is never held whole, but
-    all of a word's tokens in a batch pass through one task; for skewed
-    vocabularies prefer ``running_totals``, whose partial aggregate collapses a
-    hot word before the shuffle.
+    The fold adds the batch's counts to the stored total. Words are counted
+    within each line before they meet, and arrive as Arrow chunks, so a very
+    frequent word is never held whole. All its lines in a batch still pass
+    through one task; ``running_totals`` collapses them before the shuffle.
     """
-    tokens = lines.select(F.explode(line_tokens(F.col(line))).alias("word"))
-    return tokens.groupBy("word").applyInPandasWithState(
+    tokens = line_tokens(F.col(line))
+    word = F.explode(F.array_distinct(tokens)).alias("word")
+    counts = lines.select(tokens.alias("_tokens"), word).select(
+        "word", (F.size("_tokens") - F.size(F.array_remove("_tokens", F.col("word")))).alias("count")
+    )
+    return counts.groupBy("word").applyInPandasWithState(
         _fold_totals,
         outputStructType="word string, total long",
         stateStructType="total long",
@@ -129,13 +132,13 @@ def sync_totals_to_table(url: str, table: str, properties: dict[str, str], diale
     return upsert_each_batch(write)
 
 
-def append_counts_to_table(url: str, table: str, properties: dict[str, str]) -> BatchHandler:
+def append_counts_to_table(url: str, table: str, properties: dict[str, str], dialect: str = "standard") -> BatchHandler:
     """Handler appending each batch's word counts with its query and batch id.
 
     The batch's earlier rows are deleted and its rows inserted in one
     transaction, so a replayed batch never adds rows twice.
     """
     def handle(counts: DataFrame, batch_id: int) -> None:
-        jdbc.append_batch(counts, url, table, batch_query_id(counts, "word-counts"), batch_id, properties)
+        jdbc.append_batch(counts, url, table, batch_query_id(counts, "word-counts"), batch_id, properties, dialect)
 
     return handle

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from streamtally.plans import activity, clickstream, text, topic
+from streamtally.plans import activity, clickstream, reports, text, topic
 from tests.compare import assert_same_rows
 
 JOBS = [
@@ -21,6 +21,11 @@ JOBS = [
     (clickstream, "republish_clean_lines"),
     (clickstream, "rejects_by_reason"),
     (clickstream, "click_lateness"),
+    (reports, "traffic_sources"),
+    (reports, "service_quality"),
+    (reports, "course_ranking"),
+    (reports, "counter_recount"),
+    (reports, "counter_compaction"),
     (topic, "topic_preview"),
     (topic, "record_metadata"),
     (topic, "batch_record_counts"),
@@ -73,7 +78,8 @@ def test_parsed_and_rejected_records_cover_the_topic(spark, medium_dir):
 
 
 SESSION_SENSITIVE = ["parse_access_log", "access_log_rejects", "counter_deltas_per_batch", "batch_record_counts",
-                     "click_lateness", "rejects_by_reason", "sliding_window_word_count"]
+                     "click_lateness", "rejects_by_reason", "sliding_window_word_count", "traffic_sources",
+                     "course_ranking", "counter_recount", "counter_compaction"]
 
 
 @pytest.mark.parametrize("setting,value", [("spark.sql.session.timeZone", "America/New_York"),

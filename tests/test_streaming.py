@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 
@@ -163,9 +164,37 @@ def test_record_counts_resume_from_checkpoint(spark, small_dir, scratch_dir):
     assert [r["batch_id"] for r in counts] == [0, 1, 2]
     saved = set(spark_rows(job.saved_positions())[1])
     assert saved == set(spark_rows(topic.resume_positions(spark, small_dir))[1])
-    total = spark.read.parquet(os.path.join(small_dir, "access_records.parquet")).count()
+    records = spark.read.parquet(os.path.join(small_dir, "access_records.parquet"))
+    total = records.select("topic", "partition", "offset").distinct().count()
+    assert total < records.count()
     assert sum(r["records"] for r in counts) == total
 
+    job.process_batch(records, 3)
+    assert job.counts().groupBy().sum("records").first()[0] == total
+
+
+def test_counters_resume_and_ignore_later_redeliveries(spark, small_dir, scratch_dir):
+    landed = os.path.join(scratch_dir, "landed")
+    expected = {tuple(r) for r in click_ops.counter_deltas(spark.read.parquet(f"{small_dir}/access_records.parquet")).collect()}
+    for run in range(3):
+        # One more file arrives while the job is stopped; the last one holds every record again.
+        if run < 2:
+            _land_topic_in_files(small_dir, landed, 2, only=[run])
+        else:
+            again = f"{landed}/records-again.parquet"
+            pq.write_table(pq.read_table(f"{small_dir}/access_records.parquet"), again)
+        job = ClickstreamCounterJob(spark, f"{scratch_dir}/store", preview_rows=0)
+        query = job.start(read_landed_records_stream(spark, landed), f"{scratch_dir}/ck", available_now=True)
+        query.awaitTermination(300)
+        assert query.exception() is None
+    assert job.store.commits.committed().count() == 3
+    assert set(spark_rows(job.store.totals())[1]) == expected
+
+    # A new checkpoint reads the topic from its start; nothing counts twice.
+    query = job.start(read_landed_records_stream(spark, landed), f"{scratch_dir}/new-ck", available_now=True)
+    query.awaitTermination(300)
+    assert set(spark_rows(job.store.totals())[1]) == expected
+
 
 def test_compaction_keeps_totals_and_later_batches(spark, scratch_dir):
     from streamtally.sinks.counters import CounterStore
@@ -200,6 +229,53 @@ def test_compaction_without_starting_values_keeps_them(spark, scratch_dir):
     assert set(spark_rows(store.totals(initial))[1]) == {("course", "a", 104)}
 
 
+def test_reads_after_a_compaction_leave_absorbed_files_alone(spark, scratch_dir):
+    from streamtally.sinks.counters import CounterStore
+
+    counters = "counter string, row_key string, clicks long"
+    store = CounterStore(spark, f"{scratch_dir}/store")
+    for query_id, batch_id in [("q", 0), ("q", 1), ("r", 0)]:
+        store.add_batch(spark.createDataFrame([("course", "a", 1)], counters), query_id, batch_id)
+    store.compact()
+    store.add_batch(spark.createDataFrame([("course", "a", 10)], counters), "q", 2)
+    assert not store.add_batch(spark.createDataFrame([("course", "a", 1)], counters), "q", 1)
+
+    assert store.latest_snapshot().last_batches == {"q": 1, "r": 0}
+    # Absorbed files are damaged on purpose for this test: reading one would fail.
+    absorbed = [path for path in glob.glob(f"{store.deltas_path}/**/*.parquet", recursive=True) if "batch_id=2" not in path]
+    assert len(absorbed) == 3
+    for path in absorbed:
+        with open(path, "wb") as file:
+            file.write(b"damaged")
+    assert spark_rows(store.totals())[1] == [("course", "a", 13)]
+    assert store.compact() == 1
+    assert spark_rows(store.totals())[1] == [("course", "a", 13)]
+
+    store.replace(spark.createDataFrame([("course", "a", 7)], counters))
+    assert spark_rows(store.totals())[1] == [("course", "a", 7)]
+
+
+def test_any_function_runs_on_each_batch_of_stored_lines(spark, small_dir):
+    from streamtally.plans import text
+
+    counted = text.per_batch_transform(spark, small_dir).groupBy("word").agg(F.sum("count").alias("total"))
+    assert set(spark_rows(counted)[1]) == set(spark_rows(text.running_word_count(spark, small_dir))[1])
+    lengths = text.per_batch_transform(spark, small_dir, lambda lines: lines.agg(F.count("*").alias("n")), "n long")
+    assert lengths.agg(F.sum("n")).first()[0] == spark.read.parquet(f"{small_dir}/text_lines.parquet").count()
+
+
+def test_replayed_word_counts_are_appended_once(spark, scratch_dir):
+    from streamtally.sinks.batch_output import write_batch
+
+    out = f"{scratch_dir}/out"
+    counts = spark.createDataFrame([("a", 2), ("b", 1)], "word string, count long")
+    write_batch(counts, out, "word-counts", 0, "failed")
+    for _ in range(2):
+        write_each_batch(out, "word-counts")(counts, 0)
+    stored = committed_output(spark, out, "word string, count long").collect()
+    assert sorted((r["word"], r["count"]) for r in stored) == [("a", 2), ("b", 1)]
+
+
 def test_attempt_that_died_before_commit_is_invisible(spark, scratch_dir):
     from streamtally.sinks.batch_output import write_batch
     from streamtally.sinks.counters import CounterStore
