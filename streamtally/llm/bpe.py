@@ -68,6 +68,8 @@ class BytePairEncoding(dict):
             raise ValueError("the tokenizer file has a normalizer or decoder that this encoder does not know")
         self._lower = any(step["type"] == "Lowercase" for step in steps)
         self._pieces_in = regex.compile(split["pattern"]["Regex"]).findall
+        # Where the pattern takes letters in runs, a word of letters alone is one piece.
+        self._whole_words = r"[\p{L}]+" in split["pattern"]["Regex"]
         self._suffix = settings["model"]["end_of_word_suffix"] or ""
         self._ids: dict[str, int] = settings["model"]["vocab"]
         self._merges = {}
@@ -113,7 +115,11 @@ class BytePairEncoding(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids = b"".join(map(self._pieces.__getitem__, self._pieces_in(word)))
+        if self._whole_words and word.isalpha():
+            ids = self._pieces[word]
+        else:
+            ids = b"".join(map(self._pieces.__getitem__, self._pieces_in(word)))
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
