@@ -17,12 +17,15 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 #: Words and pieces whose ids a Python worker remembers; when full it starts anew, so memory stays bounded.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_PIECES = 500_000
+#: Characters of text that are encoded together, unless one text has more.
+BATCH_CHARACTERS = 8_000_000
 #: Tokens gathered before a batch goes back to Spark.
 BATCH_TOKENS = 1_000_000
 
@@ -115,25 +118,48 @@ class BytePairEncoding(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if self._whole_words and word.isalpha():
+        if word.startswith("\n"):
+            ids = struct.pack("<I", self._special[word[1:]])
+        elif self._whole_words and word.isalpha():
             ids = self._pieces[word]
         else:
             ids = b"".join(map(self._pieces.__getitem__, self._pieces_in(word)))
         self[word] = ids
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text, without any that a template would add."""
-        ids: list[bytes] = []
-        for part in self._find_special.split(text) if any(token in text for token in self._special) else [text]:
-            if part in self._special:
-                ids.append(struct.pack("<I", self._special[part]))
-                continue
-            part = unicodedata.normalize("NFC", part)
-            if self._lower:
-                part = part.replace("\u03a3", "\u03c3").lower()  # a capital sigma is lower-cased alike everywhere
-            ids.extend(map(self.__getitem__, part.replace("\n", " ").split(" ")))
-        return np.frombuffer(b"".join(ids), "<u4")
+    def _words(self, text: str) -> str:
+        """The normalised text with single spaces between words; a special token is a word behind a line end."""
+        if any(token in text for token in self._special):
+            parts = self._find_special.split(text)
+            return " ".join("\n" + part if part in self._special else self._words(part) for part in parts)
+        text = unicodedata.normalize("NFC", text)
+        if self._lower:
+            text = text.replace("\u03a3", "\u03c3").lower()  # a capital sigma is lower-cased alike everywhere
+        return text.replace("\n", " ")
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Ids of whole texts, without any that a template would add; every different word is looked up once."""
+        words = pc.split_pattern(pa.array(map(self._words, texts), pa.large_string()), " ")
+        found = words.values.dictionary_encode()
+        known = pa.array(list(map(self.__getitem__, found.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
+        _, ends, ids = known.take(found.indices).buffers()
+        bounds = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()] // 4
+        flat = np.frombuffer(ids or b"", "<u4")
+        return [flat[low:high] for low, high in zip(bounds, bounds[1:])]
+
+    def encode_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        """``doc_id`` and ids of every row, some texts at a time; a null ``text`` has no ids."""
+        doc_ids, texts, held = [], [], 0
+        for rows in batches:
+            for doc_id, text in zip(rows.column("doc_id"), rows.column("text")):
+                doc_ids.append(doc_id.as_py())
+                texts.append(text.as_py() or "")
+                held += len(texts[-1])
+                if held >= BATCH_CHARACTERS:
+                    yield from zip(doc_ids, self.encode(texts))
+                    doc_ids, texts, held = [], [], 0
+        if texts:
+            yield from zip(doc_ids, self.encode(texts))
 
     def decode(self, ids: Iterable[int]) -> str:
         """Vocabulary strings of the ids, special ones included, joined by spaces."""
@@ -169,16 +195,14 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             )
 
         doc_ids, ids, decoded, tokens = [], [], [], 0
-        for rows in batches:
-            for doc_id, text in zip(rows.column("doc_id"), rows.column("text")):
-                found = own.encode(text.as_py() or "")
-                doc_ids.append(doc_id.as_py())
-                ids.append(found.astype(np.int32))
-                decoded.append(own.decode(found.tolist()))
-                tokens += len(found)
-                if tokens >= BATCH_TOKENS:
-                    yield batch(doc_ids, ids, decoded)
-                    doc_ids, ids, decoded, tokens = [], [], [], 0
+        for doc_id, found in own.encode_rows(batches):
+            doc_ids.append(doc_id)
+            ids.append(found.astype(np.int32))
+            decoded.append(own.decode(found.tolist()))
+            tokens += len(found)
+            if tokens >= BATCH_TOKENS:
+                yield batch(doc_ids, ids, decoded)
+                doc_ids, ids, decoded, tokens = [], [], [], 0
         if doc_ids:
             yield batch(doc_ids, ids, decoded)
 

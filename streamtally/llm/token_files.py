@@ -178,14 +178,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, BLOCK_SCHEMA.types)], schema=BLOCK_SCHEMA)
 
         held = 0
-        for rows in batches:
-            for doc_id, text in zip(rows.column("doc_id"), rows.column("text")):
-                doc_ids.append(doc_id.as_py())
-                ids.append(np.append(own.encode(text.as_py() or ""), np.uint32(END_ID)))
-                held += len(ids[-1])
-                if held >= BLOCK_TOKENS:
-                    yield block()
-                    offset, held, doc_ids, ids = offset + held, 0, [], []
+        for doc_id, found in own.encode_rows(batches):
+            doc_ids.append(doc_id)
+            ids.append(np.append(found, np.uint32(END_ID)))
+            held += len(ids[-1])
+            if held >= BLOCK_TOKENS:
+                yield block()
+                offset, held, doc_ids, ids = offset + held, 0, [], []
         if doc_ids:
             yield block()
 
