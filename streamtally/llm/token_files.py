@@ -27,7 +27,6 @@ END_ID = 1
 BLOCK_TOKENS = 2_000_000
 #: Rules of a block; with a vocabulary of up to 49,408 ids, all symbols then fit in 16 bits.
 MAX_RULES = 16_000
-RULES_PER_ROUND = 8_000
 MIN_PAIR_COUNT = 128
 _SLOTS = 1 << 20
 
@@ -64,15 +63,15 @@ def encoder(spec: str) -> LibraryEncoding:
     return LibraryEncoding(spec)
 
 
-def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the ``most`` frequent pairs within documents begin, which of them stand there, and these pairs."""
+def _frequent_pairs(symbols: np.ndarray, places: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of pairs that begin at ``places``: where the ``most`` frequent begin, which of them stand there, and these pairs."""
     # Counts by a hash of the pair spare sorting the rare ones.
-    slots = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(12)
+    slots = (symbols[places] * np.uint32(0x9E3779B1) + symbols[places + 1] * np.uint32(0x85EBCA6B)) >> np.uint32(12)
     filled = np.bincount(slots, minlength=_SLOTS)
     often = filled >= MIN_PAIR_COUNT
     if np.count_nonzero(often) > most:
         often = filled >= np.partition(filled, -most)[-most]
-    places = np.flatnonzero(often[slots] & ~last[:-1])
+    places = places[often[slots]]
     pairs = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
     names, counts = np.unique(pairs, return_counts=True)
     names = names[counts >= MIN_PAIR_COUNT][:most]
@@ -99,8 +98,9 @@ class Grammar:
         last = np.zeros(len(ids), bool)
         last[np.cumsum(doc_tokens) - 1] = True
         rules, lengths = np.empty((0, 2), np.uint32), np.ones(first_rule, np.uint32)
-        while len(rules) < MAX_RULES and len(symbols) > 1:
-            places, found, names = _frequent_pairs(symbols, last, min(RULES_PER_ROUND, MAX_RULES - len(rules)))
+        places = np.flatnonzero(~last[:-1])
+        while len(places) and len(rules) < MAX_RULES:
+            places, found, names = _frequent_pairs(symbols, places, MAX_RULES - len(rules))
             if not len(places):
                 break
             # Of pairs that overlap, every second one stands.
@@ -116,6 +116,9 @@ class Grammar:
             added = np.stack([names >> np.uint64(32), names & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
             rules = np.concatenate([rules, added])
             lengths = np.concatenate([lengths, lengths[added[:, 0]] + lengths[added[:, 1]]])
+            # All other frequent pairs are replaced, so only pairs with a new symbol can be frequent next.
+            new = symbols >= first_rule + len(rules) - len(names)
+            places = np.flatnonzero((new[:-1] | new[1:]) & ~last[:-1])
         return cls(first_rule, rules, lengths[first_rule:], symbols)
 
     def read(self, start: int = 0, count: int | None = None) -> np.ndarray:
