@@ -131,7 +131,7 @@ def test_valid_log_time(spark, text, ok):
 
 
 def test_compact_time_keeps_seconds(spark):
-    assert _one(spark, "2017-10-22 14:45:12", log.log_time_to_compact) == "20171022144512"
+    assert _one(spark, "2026-03-09 07:58:31", log.log_time_to_compact) == "20260309075831"
 
 
 def test_epoch_millis_is_utc(spark):

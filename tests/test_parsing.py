@@ -111,10 +111,10 @@ def test_counters_add_to_stored_values(spark):
 
 
 def test_lookup_reports_zero_for_unwritten_keys(spark):
-    keys = spark.createDataFrame([("20180102_hadoop_456",), ("20180102_spark_456",)], "row_key string")
-    counters = spark.createDataFrame([("20180102_spark_456", 30)], "row_key string, clicks long")
+    keys = spark.createDataFrame([("20260304_lab_31",), ("20260304_class_31",)], "row_key string")
+    counters = spark.createDataFrame([("20260304_class_31", 30)], "row_key string, clicks long")
     got = {r["row_key"]: r["clicks"] for r in ops.lookup_counters(keys, counters).collect()}
-    assert got == {"20180102_hadoop_456": 0, "20180102_spark_456": 30}
+    assert got == {"20260304_lab_31": 0, "20260304_class_31": 30}
 
 
 def test_parse_runs_once_per_row(spark):
