@@ -83,14 +83,13 @@ def per_batch_transform(
     spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None,
     schema: str = "word string, count long",
 ) -> DataFrame:
-    """The result of a function on every micro-batch of the text stream, with the batch's id.
+    """The result of a function on every micro-batch of the text stream, followed by the batch's id.
 
     ``transform`` gets a batch's lines and returns rows of ``schema``; the
     default counts words.
     """
-    return _streamed(spark, data_dir, "per-batch", transform or (lambda lines: ops.count_words(lines, [])), schema).drop(
-        "query_id", "attempt"
-    )
+    rows = _streamed(spark, data_dir, "per-batch", transform or (lambda lines: ops.count_words(lines, [])), schema)
+    return rows.select(*rows.drop("query_id", "attempt", "batch_id").columns, "batch_id")
 
 
 def file_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
