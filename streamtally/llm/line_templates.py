@@ -20,32 +20,22 @@ MIN_WORDS = 5
 LEADING_WORDS = 3
 #: A line is compared in so many parts, and shares a template if at least 3 of 4 agree.
 PARTS = 8
-#: Different surroundings in which a template must stand to count as recurring.
-MIN_SURROUNDINGS = 3
 
 
 def _templates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (its place), ``around`` (a hash of the lines beside it) and ``template`` of every long line."""
-    lines = F.split("text", "\n")
-    value = F.col("found.value")
+    """``doc_id``, ``line`` (its place), ``whole`` (a hash of the text) and ``template`` of every long line."""
+    value = F.col("value")
     masked = F.when(value.rlike(r"\d"), F.regexp_replace(value, r"(?<![^ ])[^ \d]*+\d[^ ]*+", "<*>")).otherwise(value)
     parsed = (
-        docs.select("doc_id", lines.alias("lines"))
-        .select(
+        docs.select(
             "doc_id",
-            F.posexplode(
-                F.transform(
-                    "lines",
-                    lambda x, i: F.struct(
-                        x.alias("value"), F.xxhash64(F.get("lines", i - 1), F.get("lines", i + 1)).alias("around")
-                    ),
-                )
-            ).alias("line", "found"),
+            F.xxhash64("text").alias("whole"),
+            F.posexplode(F.split("text", "\n")).alias("line", "value"),
         )
         .select(
             "doc_id",
             "line",
-            "found.around",
+            "whole",
             F.split(masked, " ").alias("words"),
         )
         .withColumn("n", F.size("words"))
@@ -55,7 +45,7 @@ def _templates(docs: DataFrame) -> DataFrame:
     parts = F.array(*[F.hash(F.slice("words", low + 1, high - low)) for low, high in zip(bounds, bounds[1:])])
     leaves = stored(
         parsed.select(
-            "doc_id", "line", "around", F.least("n", F.lit(PARTS)).alias("filled"),
+            "doc_id", "line", "whole", F.least("n", F.lit(PARTS)).alias("filled"),
             F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("leaf"), parts.alias("parts"),
         ),
         "lines",
@@ -70,7 +60,7 @@ def _templates(docs: DataFrame) -> DataFrame:
     same = F.size(F.filter(F.zip_with("parts", "frequent", lambda a, b: a == b), lambda x: x)) - PARTS + F.col("filled")
     template = F.when(same * 4 >= F.col("filled") * 3, F.col("frequent")).otherwise(F.col("parts"))
     return stored(
-        leaves.join(frequent, "leaf").select("doc_id", "line", "around", F.xxhash64("leaf", template).alias("template")),
+        leaves.join(frequent, "leaf").select("doc_id", "line", "whole", F.xxhash64("leaf", template).alias("template")),
         "templates",
     )
 
@@ -78,8 +68,8 @@ def _templates(docs: DataFrame) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that recur across documents, and ``dropped_lines``, how many those were.
 
-    A line recurs if its template stands among different neighbouring lines at
-    least three times, so copies of a whole document don't count by themselves.
+    A line recurs if its template stands in at least two different texts, so
+    copies of a whole document don't count by themselves.
     The document with the smallest ``doc_id`` keeps it. Lines under five words
     always stay. Null and empty texts, and rows without a ``doc_id``, stay as
     they are; rows that share a ``doc_id`` lose the lines at the same places.
@@ -87,11 +77,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _templates(docs.where("doc_id is not null").select("doc_id", "text"))
     recurring = (
-        lines.groupBy("template", "around")
-        .agg(F.min("doc_id").alias("first"))
-        .groupBy("template")
-        .agg(F.count("*").alias("surroundings"), F.min("first").alias("first"))
-        .where(F.col("surroundings") >= MIN_SURROUNDINGS)
+        lines.groupBy("template")
+        .agg(F.min("whole").alias("low"), F.max("whole").alias("high"), F.min("doc_id").alias("first"))
+        .where("low <> high")
     )
     dropped = (
         lines.join(recurring, "template")

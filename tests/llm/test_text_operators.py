@@ -41,6 +41,18 @@ def test_recurring_templates_are_dropped_once_kept(spark):
     assert drop_recurring_lines(docs.limit(0)).collect() == []
 
 
+def _left(spark, texts):
+    """The texts left of documents numbered from 0."""
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], DOCUMENT)
+    return [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_a_passage_shared_by_two_documents_goes_whole(spark):
+    passage = "\n".join(f"{w} is the first word of this line" for w in ("north", "east", "south", "west"))
+    assert _left(spark, [f"one text about trees\n{passage}", f"{passage}\nanother text about rivers"]) == [
+        f"one text about trees\n{passage}", "another text about rivers"]
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     # All names, numbers and secrets here are made up for the test.
     rows = [
