@@ -1,15 +1,17 @@
-"""Line dedup with a log-template tree.
+"""Line dedup with log templates.
 
 Lines are parsed to a fixed depth: by their number of words, separated by
 single spaces, then by their first words. A word that holds a digit counts as a
-variable field. The lines at one leaf are compared with the most frequent of
-them; those that agree in most parts share its template, and the parts that
-differ are variable too. A template that recurs across documents is boilerplate
-or a copied passage.
+variable field. Lines that agree so far are compared in equal parts; those that
+agree in most of them share a template, and the parts that differ are variable
+too. A template that stands in different documents is boilerplate or a copied
+passage.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,69 +22,103 @@ MIN_WORDS = 5
 LEADING_WORDS = 3
 #: A line is compared in so many parts, and shares a template if at least 3 of 4 agree.
 PARTS = 8
+#: Lines that differ in at most two parts agree in at least one of these stretches.
+STRETCHES = [range(0, 4), range(4, 6), range(6, 8)]
+
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with a letter or digit: ``doc_id``, ``line`` (its place), ``whole`` (a hash of the document's text) and ``key``.
 
-def _templates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (its place), ``whole`` (a hash of the text) and ``template`` of every long line."""
+    Lines with equal keys have the same words but for variable fields. ``free``
+    is how many ``parts`` may differ in a template.
+    """
     value = F.col("value")
     masked = F.when(value.rlike(r"\d"), F.regexp_replace(value, r"(?<![^ ])[^ \d]*+\d[^ ]*+", "<*>")).otherwise(value)
     parsed = (
-        docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("whole"),
-            F.posexplode(F.split("text", "\n")).alias("line", "value"),
-        )
-        .select(
-            "doc_id",
-            "line",
-            "whole",
-            F.split(masked, " ").alias("words"),
-        )
+        docs.select("doc_id", F.xxhash64("text").alias("whole"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
+        .where(value.rlike(r"[\p{L}\p{N}]"))
+        .withColumn("masked", masked)
+        .withColumn("words", F.split("masked", " "))
         .withColumn("n", F.size("words"))
         .where(F.col("n") >= MIN_WORDS)
     )
-    bounds = [F.floor(F.col("n") * i / PARTS).cast("int") for i in range(PARTS + 1)]
-    parts = F.array(*[F.hash(F.slice("words", low + 1, high - low)) for low, high in zip(bounds, bounds[1:])])
-    leaves = stored(
-        parsed.select(
-            "doc_id", "line", "whole", F.least("n", F.lit(PARTS)).alias("filled"),
-            F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("leaf"), parts.alias("parts"),
-        ),
-        "lines",
+    n, filled = F.col("n"), F.least("n", F.lit(PARTS))
+    bounds = [F.floor(n * i / PARTS).cast("int") for i in range(PARTS + 1)]
+    leaf = F.xxhash64("n", F.slice("words", 1, LEADING_WORDS))
+    parts = F.array(*[F.hash(leaf, F.slice("words", low + 1, high - low)) for low, high in zip(bounds, bounds[1:])])
+    return _keyed(
+        stored(
+            parsed.select(
+                "doc_id",
+                "line",
+                "whole",
+                F.floor(filled / 4).cast("int").alias("free"),
+                parts.alias("parts"),
+            ),
+            "lines",
+        )
     )
-    frequent = (
-        leaves.groupBy("leaf", "parts")
-        .agg(F.count("*").alias("n"))
-        .groupBy("leaf")
-        .agg(F.max_by("parts", F.struct("n", "parts")).alias("frequent"))
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``key``, which follows from the other columns and so needn't be stored."""
+    return lines.withColumn("key", F.xxhash64("parts"))
+
+
+def _variants(groups: DataFrame) -> DataFrame:
+    """``key`` and ``first`` of the ``groups`` that share a template with another one in a different text.
+
+    A group stands under each template that leaves out as many parts as may
+    differ, so variants meet whatever else begins with the same words. Only
+    groups that agree with another one in a stretch are taken that far.
+    """
+    part = [F.get("parts", F.lit(i)) for i in range(PARTS)]
+    stretches = F.array(*[F.xxhash64(F.lit(i), *[part[p] for p in places]) for i, places in enumerate(STRETCHES)])
+    open_groups = groups.where("free > 0")
+    placed = open_groups.select("key", F.explode(stretches).alias("stretch"))
+    met = placed.groupBy("stretch").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
+    near = open_groups.join(placed.join(met, "stretch", "left_semi").select("key").distinct(), "key", "left_semi")
+    left_out = [*combinations(range(PARTS), 1), *combinations(range(PARTS), 2)]
+    templates = F.array(*[F.xxhash64(F.lit(i), *[part[p] for p in range(PARTS) if p not in out]) for i, out in enumerate(left_out)])
+    count = F.when(F.col("free") == 1, PARTS).otherwise(len(left_out))
+    spread = near.select("key", "first", "low", "high", F.explode(F.slice(templates, F.lit(1), count)).alias("template"))
+    shared = (
+        spread.groupBy("template")
+        .agg(F.min("first").alias("first"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .where("low <> high")
+        .select("template", "first")
     )
-    # Parts without words are equal in all lines of a leaf and don't count.
-    same = F.size(F.filter(F.zip_with("parts", "frequent", lambda a, b: a == b), lambda x: x)) - PARTS + F.col("filled")
-    template = F.when(same * 4 >= F.col("filled") * 3, F.col("frequent")).otherwise(F.col("parts"))
-    return stored(
-        leaves.join(frequent, "leaf").select("doc_id", "line", "whole", F.xxhash64("leaf", template).alias("template")),
-        "templates",
+    return spread.select("key", "template").join(shared, "template").select("key", "first")
+
+
+def _recurring(lines: DataFrame) -> DataFrame:
+    """``key`` of every recurring line, and ``first``, the smallest ``doc_id`` with a line of its template."""
+    groups = _keyed(
+        stored(
+            lines.groupBy("parts", "free")
+            .agg(F.min("doc_id").alias("first"), F.min("whole").alias("low"), F.max("whole").alias("high")),
+            "line-groups",
+        )
     )
+    found = groups.where("low <> high").select("key", "first").union(_variants(groups))
+    return found.groupBy("key").agg(F.min("first").alias("first"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that recur across documents, and ``dropped_lines``, how many those were.
 
     A line recurs if its template stands in at least two different texts, so
-    copies of a whole document don't count by themselves.
-    The document with the smallest ``doc_id`` keeps it. Lines under five words
-    always stay. Null and empty texts, and rows without a ``doc_id``, stay as
-    they are; rows that share a ``doc_id`` lose the lines at the same places.
-    A column ``dropped_lines`` of ``docs`` is replaced.
+    copies of a whole document don't count by themselves. It goes if a document
+    with a smaller ``doc_id`` holds a line of that template. Lines under five
+    words, and lines without letters and digits, always stay. Null
+    and empty texts, and rows without a ``doc_id``, stay as they are; rows that
+    share a ``doc_id`` lose the lines at the same places. A column
+    ``dropped_lines`` of ``docs`` is replaced.
     """
-    lines = _templates(docs.where("doc_id is not null").select("doc_id", "text"))
-    recurring = (
-        lines.groupBy("template")
-        .agg(F.min("whole").alias("low"), F.max("whole").alias("high"), F.min("doc_id").alias("first"))
-        .where("low <> high")
-    )
+    lines = _lines(docs.where("doc_id is not null").select("doc_id", "text"))
     dropped = (
-        lines.join(recurring, "template")
+        lines.select("doc_id", "line", "key")
+        .join(_recurring(lines), "key")
         .where("doc_id <> first")
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set("line").alias("_dropped"))

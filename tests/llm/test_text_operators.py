@@ -53,6 +53,14 @@ def test_a_passage_shared_by_two_documents_goes_whole(spark):
         f"one text about trees\n{passage}", "another text about rivers"]
 
 
+def test_all_notices_with_the_same_beginning_are_found(spark):
+    notices = ["this page was printed by {} for our readers", "this page was moved to {} after long talks", "this page was lost when {} closed its doors"]
+    names = ["Anna", "Boris", "Clara", "Dora", "Emil"]
+    texts = [f"{name} wrote this\n{notice.format(name)}" for i, notice in enumerate(notices) for name in names[i:]]
+    firsts = {0, 5, 9}
+    assert _left(spark, texts) == [text if i in firsts else text.split("\n")[0] for i, text in enumerate(texts)]
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     # All names, numbers and secrets here are made up for the test.
     rows = [
