@@ -30,7 +30,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a letter or digit: ``doc_id``, ``line`` (its place), ``whole`` (a hash of the document's text) and ``key``.
 
     Lines with equal keys have the same words but for variable fields. ``free``
-    is how many ``parts`` may differ in a template.
+    is how many ``parts`` may differ in a template, so that half of its words
+    stay constant. Where variable fields alone are more than half, as in rows
+    of a table, the key stands for the exact text.
     """
     value = F.col("value")
     masked = F.when(value.rlike(r"\d"), F.regexp_replace(value, r"(?<![^ ])[^ \d]*+\d[^ ]*+", "<*>")).otherwise(value)
@@ -41,19 +43,23 @@ def _lines(docs: DataFrame) -> DataFrame:
         .withColumn("words", F.split("masked", " "))
         .withColumn("n", F.size("words"))
         .where(F.col("n") >= MIN_WORDS)
+        .withColumn("constant", F.regexp_count("masked", F.lit(r"(?<![^ ])[^ \p{L}]*+\p{L}[^ ]*+")))
     )
-    n, filled = F.col("n"), F.least("n", F.lit(PARTS))
+    n, constant, filled = F.col("n"), F.col("constant"), F.least("n", F.lit(PARTS))
     bounds = [F.floor(n * i / PARTS).cast("int") for i in range(PARTS + 1)]
     leaf = F.xxhash64("n", F.slice("words", 1, LEADING_WORDS))
     parts = F.array(*[F.hash(leaf, F.slice("words", low + 1, high - low)) for low, high in zip(bounds, bounds[1:])])
+    general = constant * 2 >= n
+    free = F.least(F.floor(filled / 4), F.floor((constant - n / 2) * filled / n))
     return _keyed(
         stored(
             parsed.select(
                 "doc_id",
                 "line",
                 "whole",
-                F.floor(filled / 4).cast("int").alias("free"),
-                parts.alias("parts"),
+                F.when(general, free).otherwise(0).cast("int").alias("free"),
+                F.when(general, parts).alias("parts"),
+                F.when(general, None).otherwise(F.xxhash64("value")).alias("exact"),
             ),
             "lines",
         )
@@ -62,7 +68,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _keyed(lines: DataFrame) -> DataFrame:
     """``lines`` with ``key``, which follows from the other columns and so needn't be stored."""
-    return lines.withColumn("key", F.xxhash64("parts"))
+    return lines.withColumn("key", F.coalesce("exact", F.xxhash64("parts")))
 
 
 def _variants(groups: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def _recurring(lines: DataFrame) -> DataFrame:
     """``key`` of every recurring line, and ``first``, the smallest ``doc_id`` with a line of its template."""
     groups = _keyed(
         stored(
-            lines.groupBy("parts", "free")
+            lines.groupBy("exact", "parts", "free")
             .agg(F.min("doc_id").alias("first"), F.min("whole").alias("low"), F.max("whole").alias("high")),
             "line-groups",
         )

@@ -53,6 +53,12 @@ def test_a_passage_shared_by_two_documents_goes_whole(spark):
         f"one text about trees\n{passage}", "another text about rivers"]
 
 
+def test_rows_of_numbers_are_compared_exactly(spark):
+    # The measurements are made up for the test.
+    rows = ["1 2 3 4 5 6", "7 8 9 10 11 12", "| 1 | 2 | 3 |", "| 4 | 5 | 6 |", "run 1 2 3 4 5 was good", "run 6 7 8 9 0 was good"]
+    assert _left(spark, [*rows, "own line\n1 2 3 4 5 6"]) == [*rows, "own line"]
+
+
 def test_all_notices_with_the_same_beginning_are_found(spark):
     notices = ["this page was printed by {} for our readers", "this page was moved to {} after long talks", "this page was lost when {} closed its doors"]
     names = ["Anna", "Boris", "Clara", "Dora", "Emil"]
