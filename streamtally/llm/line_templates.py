@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.work import stored
 
-#: Shorter lines recur by chance and stay.
+#: Shorter lines recur by chance: they are compared by their exact text and must recur more often.
 MIN_WORDS = 5
+#: Share of all different texts, and their least number, in which a short line recurs.
+SHORT_SHARE, SHORT_TEXTS = 0.005, 6
 LEADING_WORDS = 3
 #: A line is compared in so many parts, and shares a template if at least 3 of 4 agree.
 PARTS = 8
@@ -32,7 +34,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     Lines with equal keys have the same words but for variable fields. ``free``
     is how many ``parts`` may differ in a template, so that half of its words
     stay constant. Where variable fields alone are more than half, as in rows
-    of a table, the key stands for the exact text.
+    of a table, and in short lines, the key stands for the exact text.
     """
     value = F.col("value")
     masked = F.when(value.rlike(r"\d"), F.regexp_replace(value, r"(?<![^ ])[^ \d]*+\d[^ ]*+", "<*>")).otherwise(value)
@@ -42,8 +44,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         .withColumn("masked", masked)
         .withColumn("words", F.split("masked", " "))
         .withColumn("n", F.size("words"))
-        .where(F.col("n") >= MIN_WORDS)
-        .withColumn("constant", F.regexp_count("masked", F.lit(r"(?<![^ ])[^ \p{L}]*+\p{L}[^ ]*+")))
+        .withColumn("constant", F.when(F.col("n") >= MIN_WORDS, F.regexp_count("masked", F.lit(r"(?<![^ ])[^ \p{L}]*+\p{L}[^ ]*+"))))
     )
     n, constant, filled = F.col("n"), F.col("constant"), F.least("n", F.lit(PARTS))
     bounds = [F.floor(n * i / PARTS).cast("int") for i in range(PARTS + 1)]
@@ -57,6 +58,7 @@ def _lines(docs: DataFrame) -> DataFrame:
                 "doc_id",
                 "line",
                 "whole",
+                (n < MIN_WORDS).alias("short"),
                 F.when(general, free).otherwise(0).cast("int").alias("free"),
                 F.when(general, parts).alias("parts"),
                 F.when(general, None).otherwise(F.xxhash64("value")).alias("exact"),
@@ -101,12 +103,23 @@ def _recurring(lines: DataFrame) -> DataFrame:
     """``key`` of every recurring line, and ``first``, the smallest ``doc_id`` with a line of its template."""
     groups = _keyed(
         stored(
-            lines.groupBy("exact", "parts", "free")
+            lines.where("not short")
+            .groupBy("exact", "parts", "free")
             .agg(F.min("doc_id").alias("first"), F.min("whole").alias("low"), F.max("whole").alias("high")),
             "line-groups",
         )
     )
-    found = groups.where("low <> high").select("key", "first").union(_variants(groups))
+    least = max(SHORT_TEXTS, SHORT_SHARE * lines.select("whole").distinct().count())
+    short = (
+        lines.where("short")
+        .groupBy("key", "whole")
+        .agg(F.min("doc_id").alias("first"))
+        .groupBy("key")
+        .agg(F.min("first").alias("first"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= least)
+        .select("key", "first")
+    )
+    found = groups.where("low <> high").select("key", "first").union(_variants(groups)).union(short)
     return found.groupBy("key").agg(F.min("first").alias("first"))
 
 
@@ -116,7 +129,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     A line recurs if its template stands in at least two different texts, so
     copies of a whole document don't count by themselves. It goes if a document
     with a smaller ``doc_id`` holds a line of that template. Lines under five
-    words, and lines without letters and digits, always stay. Null
+    words go only if exactly the same line stands in many texts. Lines without
+    letters and digits always stay: they are spacing, rules and brackets. Null
     and empty texts, and rows without a ``doc_id``, stay as they are; rows that
     share a ``doc_id`` lose the lines at the same places. A column
     ``dropped_lines`` of ``docs`` is replaced.

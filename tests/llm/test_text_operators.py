@@ -67,6 +67,11 @@ def test_all_notices_with_the_same_beginning_are_found(spark):
     assert _left(spark, texts) == [text if i in firsts else text.split("\n")[0] for i, text in enumerate(texts)]
 
 
+def test_short_lines_go_if_they_recur_in_many_documents(spark):
+    texts = [f"text{i}\n\n}}\n{'All rights reserved.' if i % 100 == 0 else 'See below.' if i % 300 == 1 else f'end{i}'}" for i in range(1000)]
+    assert _left(spark, texts) == [text.replace("\nAll rights reserved.", "") if i else text for i, text in enumerate(texts)]
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     # All names, numbers and secrets here are made up for the test.
     rows = [
