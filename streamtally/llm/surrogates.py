@@ -14,13 +14,20 @@ from streamtally.llm.work import stored
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,8}\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
-PHONE = r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
-CARD = r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)"
+INTERNATIONAL = r"(?<!\w)\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,5}(?!\w)"
+#: An area code in brackets, groups of 3, 3 and 4 digits, or a leading zero with groups of two or an area code.
+NATIONAL = (
+    r"(?<!\w)(?:\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|(?<!\.)(?:\d{3}[ .-]\d{3}[ .-]\d{4}"
+    r"|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}))(?!\w)"
+)
+CARD = r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"
 SECRET = r"(?<!\w)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?!\w)"
 WOMEN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)\.?"
 MEN = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)\.?"
-NAME = rf"(?<!\p{{L}})(?:{WOMEN}|{MEN}) \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-PERSONAL = "|".join([EMAIL, ADDRESS, PHONE, CARD, SECRET, NAME])
+#: Without the ending of "Hill's".
+NAME_WORD = r"\p{Lu}(?:\p{L}|['-](?=\p{L}{2}))+"
+NAME = rf"(?<!\p{{L}})(?:{WOMEN}|{MEN}) {NAME_WORD}(?: {NAME_WORD})?"
+PERSONAL = "|".join([EMAIL, ADDRESS, CARD, INTERNATIONAL, NATIONAL, SECRET, NAME])
 
 DIGITS, HEX, LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 #: Syllables of made-up names; given names also get an ending that tells the gender.
@@ -85,7 +92,33 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     )
 
 
-def _pieces(match: Column) -> Column:
+def _people(text: Column) -> Column:
+    """The names behind titles in ``text``: given names of ``women`` and ``men``, and ``surnames``."""
+    names = F.regexp_extract_all(text, F.lit(NAME), F.lit(0))
+
+    def given(titles: str) -> Column:
+        full = F.filter(names, lambda name: name.rlike(f"^{titles} ") & (F.size(F.split(name, " ")) == 3))
+        return F.array_distinct(F.transform(full, lambda name: F.split_part(name, F.lit(" "), F.lit(2))))
+
+    surnames = F.array_distinct(F.transform(names, lambda name: F.split_part(name, F.lit(" "), F.lit(-1))))
+    return F.struct(given(WOMEN).alias("women"), given(MEN).alias("men"), surnames.alias("surnames"))
+
+
+def _personal(people: Column) -> Column:
+    """The pattern of personal data in a text with these ``people``, whose names then count without a title too."""
+
+    def any_of(*names: Column) -> Column:
+        written = F.concat(*names, *[F.transform(x, F.upper) for x in names])
+        return F.concat(F.lit("(?:(?!)|"), F.array_join(written, "|"), F.lit(")"))
+
+    given, surname = any_of(people.women, people.men), any_of(people.surnames)
+    untitled = F.concat(
+        F.lit(PERSONAL + r"|(?<![\p{L}\p{N}])(?:"), given, F.lit("(?: "), surname, F.lit(")?|"), surname, F.lit(r")(?![\p{L}\p{N}])")
+    )
+    return F.when(F.size(people.surnames) > 0, untitled).otherwise(PERSONAL)
+
+
+def _pieces(match: Column, people: Column) -> Column:
     """The entities of a match as ``kind``, ``value`` (its normal form) and ``written``; a full name holds two."""
 
     def piece(kind: str | Column, value: Column, written: Column) -> Column:
@@ -98,15 +131,21 @@ def _pieces(match: Column) -> Column:
     surname = piece("surname", F.lower(F.coalesce(second, first)), F.coalesce(second, first))
     kind = (
         F.when(match.contains("@"), "email")
-        .when(match.startswith("+"), "phone")
-        .when(match.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "address")
+        .when(match.rlike(f"^(?:{ADDRESS})$"), "address")
+        .when(match.rlike(r"^[+(]") | (match.rlike(r"^[\d ./()-]+$") & (F.length(digits) < 13)), "phone")
         .when(match.rlike(r"^[\d -]+$") & (F.length(digits) < 20), "card")
         .otherwise("secret")
     )
     value = F.when(kind.isin("phone", "card"), digits).otherwise(F.lower(match))
+    among = lambda names, word: F.exists(names, lambda name: F.lower(name) == F.lower(word))
+    one, two = F.get(words, F.lit(0)), F.get(words, F.lit(1))
+    known = F.when(among(people.women, one), "woman").when(among(people.men, one), "man").otherwise("surname")
+    untitled = match.rlike(rf"^{NAME_WORD}(?: {NAME_WORD})?$") & (among(people.surnames, one) | (known != "surname"))
     return (
         F.when(match.rlike(f"^(?:{WOMEN}|{MEN}) ") & second.isNotNull(), F.array(piece(gender, F.lower(first), first), surname))
         .when(match.rlike(f"^(?:{WOMEN}|{MEN}) "), F.array(surname))
+        .when(untitled & two.isNotNull(), F.array(piece(known, F.lower(one), one), piece("surname", F.lower(two), two)))
+        .when(untitled, F.array(piece(known, F.lower(one), one)))
         .otherwise(F.array(piece(kind, value, match)))
     )
 
@@ -149,8 +188,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``replaced``, how many mentions those are.
 
     Found are e-mail and IP addresses, phone and card numbers, long hexadecimal
-    secrets, and names behind a title such as Mrs or Herr. Names keep title,
-    gender and script, so "Mr. Tom Hill" and "Mr. Hill" stay one person;
+    secrets, and names behind a title such as Mrs or Herr. Where a text has
+    such a name, its words are replaced without the title too, even if one
+    also is a common word with a capital. Names keep title, gender and script,
+    so "Mr. Tom Hill", "Tom" and "Mr. Hill" stay one person;
     numbers keep their punctuation, and valid card numbers stay valid. All
     other text stays as it is, null included. Rows with the same ``doc_id``
     should hold the same text; rows without one are matched by text alone. A
@@ -158,10 +199,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     document = F.xxhash64("doc_id", "text")
     mentions = stored(
-        docs.select(document.alias("document"), F.posexplode(F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))).alias("place", "match"))
+        docs.select(document.alias("document"), "text", _people(F.col("text")).alias("people"))
+        .select("document", "people", F.posexplode(F.regexp_extract_all("text", _personal(F.col("people")), F.lit(0))).alias("place", "match"))
+        .select("document", "place", "match", _pieces(F.col("match"), F.col("people")).alias("pieces"))
         .distinct()
-        .select("document", "place", "match", F.posexplode(_pieces(F.col("match"))).alias("part", "piece"))
-        .select("document", "place", "part", F.split_part("match", F.lit(" "), F.lit(1)).alias("title"), "piece.*"),
+        .select("document", "place", "match", F.posexplode("pieces").alias("part", "piece"))
+        .select("document", "place", "part", F.when(F.col("match").rlike(f"^(?:{WOMEN}|{MEN}) "), F.split_part("match", F.lit(" "), F.lit(1))).alias("title"), "piece.*"),
         "mentions",
     )
     table = surrogate_table(mentions.select("kind", "value").distinct(), key)
@@ -175,7 +218,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .groupBy(F.col("document").alias("_document"))
         .agg(F.array_sort(F.collect_list(F.struct("place", F.array_join("parts.new", " ").alias("new")))).alias("_new"))
     )
-    between = F.split("text", PERSONAL, -1)
+    between = F.split("text", _personal(_people(F.col("text"))), -1)
     mended = F.array_join(F.zip_with(between, F.col("_new.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return (
         docs.withColumn("_key", document)

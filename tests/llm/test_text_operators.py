@@ -97,6 +97,22 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert replace_personal_data(docs.limit(0), "secret").collect() == []
 
 
+def test_names_without_title_and_other_number_formats(spark):
+    # All names and numbers here are made up for the test.
+    rows = [
+        (1, "Mr. Tom Hill called. Tom Hill left, TOM too. Hill's hat stayed on a hill; Tomorrow", "x"),
+        (2, "call (555) 123-4567 or +33 1 23 45 67 89 or 01 23 45 67 89, card 3782 822463 10005", "x"),
+        (3, "Tom Hill on 2024-01-02, 10 20 30", "x"),
+    ]
+    texts = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, DOCUMENT), "secret").collect()}
+    names = re.fullmatch(r"Mr\. (\w+) (\w+) called\. (\w+) (\w+) left, (\w+) too\. (\w+)'s hat stayed on a hill; Tomorrow", texts[1])
+    assert names and names[1] == names[3] == names[5].capitalize() != "Tom" and names[2] == names[4] == names[6] != "Hill"
+    form = r"call (\(\d{3}\) \d{3}-\d{4}) or (\+\d\d \d(?: \d\d){4}) or (\d\d(?: \d\d){4}), card (\d{4} \d{6} \d{5})"
+    numbers = [re.fullmatch(form, text).groups() for text in (rows[1][1], texts[2])]
+    assert all(before != after for before, after in zip(*numbers))
+    assert texts[3] == rows[2][1]
+
+
 def test_surrogates_stay_distinct_when_draws_collide(spark, monkeypatch):
     monkeypatch.setattr("streamtally.llm.surrogates.LATIN", ["ba", "be"])
     rows = [(i, f"Mr. Smith{'abcdefghijklmnopqrstuvwxyz'[i]}", "x") for i in range(26)]
