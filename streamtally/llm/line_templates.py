@@ -44,12 +44,12 @@ def _lines(docs: DataFrame) -> DataFrame:
         .withColumn("masked", masked)
         .withColumn("words", F.split("masked", " "))
         .withColumn("n", F.size("words"))
+        .withColumn("leaf", F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)))
         .withColumn("constant", F.when(F.col("n") >= MIN_WORDS, F.regexp_count("masked", F.lit(r"(?<![^ ])[^ \p{L}]*+\p{L}[^ ]*+"))))
     )
     n, constant, filled = F.col("n"), F.col("constant"), F.least("n", F.lit(PARTS))
     bounds = [F.floor(n * i / PARTS).cast("int") for i in range(PARTS + 1)]
-    leaf = F.xxhash64("n", F.slice("words", 1, LEADING_WORDS))
-    parts = F.array(*[F.hash(leaf, F.slice("words", low + 1, high - low)) for low, high in zip(bounds, bounds[1:])])
+    parts = F.array(*[F.hash("leaf", F.slice("words", low + 1, high - low)) for low, high in zip(bounds, bounds[1:])])
     general = constant * 2 >= n
     free = F.least(F.floor(filled / 4), F.floor((constant - n / 2) * filled / n))
     return _keyed(
