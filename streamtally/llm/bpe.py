@@ -30,7 +30,7 @@ BATCH_CHARACTERS = 8_000_000
 BATCH_TOKENS = 1_000_000
 
 
-def _byte_names() -> dict[int, str]:
+def byte_names() -> dict[int, str]:
     """The character that stands for each byte: itself where it prints, else the next one from U+0100 on."""
     prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in prints]
@@ -43,7 +43,7 @@ class _Pieces(dict):
     def __init__(self, merge: Callable[[str], list[int]]) -> None:
         super().__init__()
         self._merge = merge
-        self._bytes = _byte_names()
+        self._bytes = byte_names()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm.bpe import encode_documents
+from streamtally.llm.curve_packing import pack_documents
 from streamtally.llm.digests import fingerprint_documents
 from streamtally.llm.embedding_groups import near_vector_groups
 from streamtally.llm.language_id import predicted, train
@@ -18,6 +19,8 @@ from streamtally.llm.shard_tree import even_tree, place_documents
 from streamtally.llm.source_mix import with_copies
 from streamtally.llm.surrogates import replace_personal_data
 from streamtally.llm.token_files import read_token_files, write_token_files
+from streamtally.llm.vector_codes import codebook_digest, compress_vectors
+from streamtally.llm.work import stored
 from streamtally.session import shared_folder
 from streamtally.sources.tables import read_table
 
@@ -27,6 +30,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """The byte-level tokenizer file, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document; one document of each group is kept."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -101,3 +109,23 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
     """Every document's text with surrogates for personal data; a release passes its own secret key."""
     docs = replace_personal_data(read_table(spark, data_dir, "documents"), key="example-key")
     return docs.select("doc_id", "replaced", "text")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 ids, and report each piece's place and checksum."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), byte_tokenizer())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every usable embedding, with its own error, that of its label, and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    # Stored, so that a label with a large share of all vectors can be split in the join.
+    labels = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    return (
+        coded.join(labels.withColumnRenamed("label", "_label"), F.col("label").eqNullSafe(F.col("_label")))
+        .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error")
+        .withColumn("codebooks_sha256", F.lit(codebook_digest(codebooks)))
+    )
