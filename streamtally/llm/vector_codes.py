@@ -146,7 +146,7 @@ def _sums(width: int):
             names, firsts = np.unique(codes.ravel()[order], return_index=True)
             totals[names] += np.add.reduceat(values[order], firsts)
         used = np.flatnonzero(totals[:, -1])
-        yield pd.DataFrame({"entry": used, "sums": list(totals[used])})
+        yield pd.DataFrame({"entry": used, "sums": pd.Series(list(totals[used]), dtype=object)})
 
     return run
 
@@ -181,12 +181,14 @@ def compress_vectors(vectors: DataFrame) -> Codes:
     usable = vectors.select("vec_id", "embedding", "label").mapInPandas(
         _integers, f"vec_id long, label {vectors.schema['label'].dataType.simpleString()}, vector binary"
     )
-    first = [bytes(row["vector"]) for row in usable.orderBy(F.col("vec_id").asc_nulls_last(), "vector").limit(ENTRIES).collect()]
-    if not first:
+    in_order = usable.orderBy(F.col("vec_id").asc_nulls_last(), "vector")
+    first = in_order.first()
+    if first is None:
         empty = usable.select("vec_id", "label", F.col("vector").alias("code"), F.lit(0).cast("long").alias("error"))
         return Codes(empty, np.empty((PARTS, 0, 0), np.int64))
-    table = usable.where(F.octet_length("vector") == len(first[0]))
-    history = _parts(v for v in first if len(v) == len(first[0])).transpose(1, 0, 2)[None]
+    alike = F.octet_length("vector") == len(first["vector"])
+    table = usable.where(alike)
+    history = _parts(row["vector"] for row in in_order.where(alike).limit(ENTRIES).collect()).transpose(1, 0, 2)[None]
     schema = f"{usable.schema.simpleString()[7:-1]}, code binary, bound binary, stamp binary, error long"
     held = None
     for _ in range(ROUNDS):
