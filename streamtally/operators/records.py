@@ -34,6 +34,26 @@ def once_per_record(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
+def redelivered(records: DataFrame) -> DataFrame:
+    """Ids of the records that are stored more than once, with their number of ``copies``.
+
+    Reads and shuffles ids only. Few records come twice, so the result is small
+    next to the topic; Spark checks its size before it broadcasts it.
+    """
+    return records.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+
+
+def once_with_payload(records: DataFrame) -> DataFrame:
+    """One copy of each record, keys and values included, without shuffling those that are stored once.
+
+    The payloads of redelivered records alone meet in a shuffle; all others go
+    straight from the scan to the result.
+    """
+    repeated = redelivered(records).select(*RECORD_ID)
+    single = records.join(repeated, RECORD_ID, "left_anti")
+    return single.unionByName(records.join(repeated, RECORD_ID, "left_semi").distinct())
+
+
 def interval_start(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` that holds ``ts``.
 
@@ -57,8 +77,7 @@ def decoded_records(records: DataFrame) -> DataFrame:
 
 def topic_preview(records: DataFrame) -> DataFrame:
     """Each distinct record's position with its key and value as text."""
-    distinct = once_per_record(records.select(*RECORD_ID, "key", "value"))
-    return decoded_records(distinct)
+    return decoded_records(once_with_payload(records.select(*RECORD_ID, "key", "value")))
 
 
 def record_metadata(records: DataFrame) -> DataFrame:
@@ -143,10 +162,11 @@ def batch_record_counts(records: DataFrame, batch_seconds: int = 10) -> DataFram
 
 
 def first_rows_per_batch(rows: DataFrame, batch: str, order: list[str], n: int) -> DataFrame:
-    """The first ``n`` rows of each batch by ``order``: what a console preview prints.
+    """The first ``n`` different rows of each batch by ``order``: what a console preview prints.
 
-    A row-number filter lets Spark keep only the top ``n`` rows per batch in
-    each task before the shuffle, so a large batch never gathers in one task.
+    Copies share a rank, so they need no deduplication before. The filter on
+    the rank lets every task keep only its own first ranks of each batch before
+    the shuffle, so a large batch never gathers in one task.
     """
-    ranked = rows.withColumn("row", F.row_number().over(Window.partitionBy(batch).orderBy(*order)))
-    return ranked.filter(F.col("row") <= F.lit(n))
+    ranked = rows.withColumn("row", F.dense_rank().over(Window.partitionBy(batch).orderBy(*order)))
+    return ranked.filter(F.col("row") <= F.lit(n)).distinct()

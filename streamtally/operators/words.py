@@ -45,6 +45,20 @@ def windowed_word_counts(lines: DataFrame, time: str, seconds: int, line: str =
     return exploded.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def windowed_counts_of_copies(lines: DataFrame, time: str, seconds: int, line: str = "value") -> DataFrame:
+    """``windowed_word_counts`` of lines that may be there several times, each in ``copies`` equal rows.
+
+    All copies of a line are counted, and counts are divided by their number.
+    Copies therefore need not meet, and no line is shuffled, only counts.
+    """
+    placed = lines.select(
+        F.window(F.col(time), f"{seconds} seconds").start.alias("batch_start"), "copies",
+        F.explode(line_tokens(F.col(line))).alias("word"),
+    )
+    counts = placed.groupBy("batch_start", "word", "copies").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("batch_start", "word").agg(F.sum(F.expr("n div copies")).alias("count"))
+
+
 def sliding_word_counts(lines: DataFrame, time: str, length_seconds: int, slide_seconds: int, line: str = "value") -> DataFrame:
     """Token counts per sliding window of ``time`` and word; no line is late.
 
@@ -77,15 +91,40 @@ def running_totals(lines: DataFrame, line: str = "value") -> DataFrame:
     return exploded.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
 
 
-def cumulative_totals(batch_counts: DataFrame) -> DataFrame:
+def cumulative_totals(batch_counts: DataFrame, block_seconds: int = 86_400) -> DataFrame:
     """Running total of each word as of every batch in which it occurs.
 
-    ``batch_counts`` holds ``(batch_start, word, count)``. The window is
-    partitioned by word and holds one row per batch the word occurs in, so its
-    size is bounded by the number of batches, not by the data volume.
+    ``batch_counts`` holds ``(batch_start, word, count)``. The sums are built in
+    blocks of time: what a word reached before a block is a running sum over
+    its blocks, and only the batches inside a block are added up one by one. So
+    no task holds all batches of a frequent word, however long the stream ran.
+    """
+    placed = batch_counts.withColumn("block", F.floor(F.unix_micros("batch_start") / (block_seconds * 1_000_000)))
+    earlier = Window.partitionBy("word").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        placed.groupBy("word", "block")
+        .agg(F.sum("count").alias("added"))
+        .select(
+            F.col("word").alias("_word"), F.col("block").alias("_block"),
+            F.coalesce(F.sum("added").over(earlier), F.lit(0)).alias("before"),
+        )
+    )
+    # Compared null-safe, so that Spark adds no filter to one side only and both share one count of the words.
+    same = F.col("word").eqNullSafe(F.col("_word")) & F.col("block").eqNullSafe(F.col("_block"))
+    inside = Window.partitionBy("word", "block").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.join(before, same).select(
+        "batch_start", "word", (F.col("before") + F.sum("count").over(inside)).alias("total")
+    )
+
+
+def continued_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """The latest total of every word in ``stored`` (``word``, ``wordcount``) or ``totals`` (``word``, ``total``).
+
+    Running totals only grow, so the largest value of a word is its latest,
+    and a value that was written twice does no harm.
     """
-    upto = Window.partitionBy("word").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return batch_counts.select("batch_start", "word", F.sum("count").over(upto).alias("total"))
+    every = stored.select("word", F.col("wordcount").alias("total")).unionByName(totals.select("word", "total"))
+    return every.groupBy("word").agg(F.max("total").cast("long").alias("total"))
 
 
 def mark_stored(totals: DataFrame, stored_words: DataFrame) -> DataFrame:

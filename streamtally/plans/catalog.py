@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "word_totals_scan": text.word_totals_scan,
     "word_totals_bulk_update": text.word_totals_bulk_update,
     "word_totals_sync": text.word_totals_sync,
+    "word_totals_continued": text.word_totals_continued,
     "word_counts_append": text.word_counts_append,
     "per_batch_transform": text.per_batch_transform,
 }

@@ -14,17 +14,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8, trim_control
 from streamtally.operators import words as ops
 from streamtally.plans.common_sql import interval_start, line_tokens, utf8_text
-from streamtally.session import shared_folder
-from streamtally.sinks.batch_output import committed_output
+from streamtally.session import shared_folder, streaming_session
+from streamtally.sinks.batch_output import committed_output, read_if_present
 from streamtally.sources.tables import read_table, table_path
 from streamtally.streaming.batches import start_per_batch, transform_each_batch
-from streamtally.streaming.words import write_each_batch
+from streamtally.streaming.words import running_totals_with_state, write_each_batch
 
 TEXT_LINES = "text_lines"
 SOCKET_BATCH_SECONDS = 5
@@ -34,6 +34,9 @@ WINDOW_LENGTH_SECONDS = 30
 WINDOW_SLIDE_SECONDS = 10
 DEFAULT_MIN_COUNT = 100
 
+# How much of a stored table a micro-batch takes: enough to keep a large cluster busy, and little enough to repeat.
+MICRO_BATCH = {"maxBytesPerTrigger": str(256 << 30)}
+
 # The statement run against each batch's view of words.
 WORD_COUNT_STATEMENT = "SELECT batch_start, word, count(*) AS total FROM {view} GROUP BY batch_start, word"
 
@@ -56,27 +59,60 @@ def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.windowed_word_counts(_lines(spark, data_dir), "arrived_at", SOCKET_BATCH_SECONDS)
 
 
-def _streamed(spark: SparkSession, data_dir: str, name: str, transform: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+def _line_stream(spark: SparkSession, data_dir: str, admit: dict[str, str] | None = None) -> DataFrame:
+    """The stored lines as a stream; ``admit`` says how much of them a micro-batch may take."""
+    # Written as a pattern, since a stream takes a table of one file only that way.
+    source = table_path(data_dir, f"{{{TEXT_LINES}}}")
+    return spark.readStream.schema(_lines(spark, data_dir).schema).options(**(admit or MICRO_BATCH)).parquet(source)
+
+
+def _streamed(
+    spark: SparkSession, data_dir: str, name: str, transform: Callable[[DataFrame], DataFrame], schema: str,
+    admit: dict[str, str] | None = None,
+) -> DataFrame:
     """What a stream over the stored lines appends when ``transform`` handles each micro-batch.
 
     Output and checkpoint go to a folder of this run below the shared folder.
     """
     run = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    # Written as a pattern, since a stream takes a table of one file only that way.
-    source = table_path(data_dir, f"{{{TEXT_LINES}}}")
-    lines = spark.readStream.schema(_lines(spark, data_dir).schema).parquet(source)
     handle = transform_each_batch(transform, write_each_batch(f"{run}/out", name))
-    start_per_batch(lines, handle, f"{run}/checkpoint", available_now=True).awaitTermination()
+    start_per_batch(_line_stream(spark, data_dir, admit), handle, f"{run}/checkpoint", available_now=True).awaitTermination()
     return committed_output(spark, f"{run}/out", schema)
 
 
-def word_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word counts of each five-second batch, appended by a stream to a table that a replay cannot double."""
+def word_counts_append(spark: SparkSession, data_dir: str, admit: dict[str, str] | None = None) -> DataFrame:
+    """The word counts of each five-second batch, appended by a stream to a table that a replay cannot double.
+
+    Lines of one interval may come in several micro-batches, each of which
+    appends its part; the parts are added up here. ``admit`` bounds a
+    micro-batch, for example ``{"maxFilesPerTrigger": "100"}``.
+    """
     schema = "batch_start timestamp, word string, count long"
     counts = _streamed(
-        spark, data_dir, "word-counts", lambda lines: ops.windowed_word_counts(lines, "arrived_at", SOCKET_BATCH_SECONDS), schema
+        spark, data_dir, "word-counts", lambda lines: ops.windowed_word_counts(lines, "arrived_at", SOCKET_BATCH_SECONDS),
+        schema, admit,
+    )
+    return counts.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
+
+
+def word_totals_continued(spark: SparkSession, data_dir: str, admit: dict[str, str] | None = None) -> DataFrame:
+    """Running totals of all words, continued by a stream from the totals in the relational table.
+
+    The stream keeps a total for each word as state and writes those that
+    change; words that never occur keep their stored total.
+    """
+    session = streaming_session(spark)
+    run = f"{shared_folder(spark)}/word-totals-{uuid.uuid4().hex}"
+    stored = read_table(session, data_dir, "word_totals")
+    totals = running_totals_with_state(_line_stream(session, data_dir, admit), stored=stored)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("append").parquet(f"{run}/out")
+
+    start_per_batch(totals, write, f"{run}/checkpoint", available_now=True, output_mode="update").awaitTermination()
+    return ops.continued_totals(
+        read_table(spark, data_dir, "word_totals"), read_if_present(spark, f"{run}/out", "word string, total long")
     )
-    return counts.select("batch_start", "word", "count")
 
 
 def per_batch_transform(
@@ -149,11 +185,16 @@ def split_existing_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.mark_stored(totals, read_table(spark, data_dir, "word_totals"))
 
 
-def word_totals_scan(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
-    """Rows of the relational word table with at least ``min_count``; the filter reaches the scan."""
-    return read_table(spark, data_dir, "word_totals").filter(F.col("wordcount") >= F.lit(min_count)).select(
-        "word", "wordcount"
-    )
+def word_totals_scan(
+    spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT, found: Observation | None = None
+) -> DataFrame:
+    """Rows of the relational word table with at least ``min_count``; the filter reaches the scan.
+
+    The number of rows comes with the scan itself, without a second one: read
+    ``found.get["rows"]`` once the result has been used.
+    """
+    rows = read_table(spark, data_dir, "word_totals").filter(F.col("wordcount") >= F.lit(min_count)).select("word", "wordcount")
+    return rows.observe(found or Observation("word_totals_scan"), F.count(F.lit(1)).alias("rows"))
 
 
 def word_totals_bulk_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +276,11 @@ SELECT word, total, word IN (SELECT word FROM word_totals) AS stored FROM totals
 
 WORD_TOTALS_SCAN_SQL = f"SELECT word, wordcount FROM word_totals WHERE wordcount >= {DEFAULT_MIN_COUNT}"
 
+WORD_TOTALS_CONTINUED_SQL = f"""WITH {_TOTALS_SQL},
+stored AS (SELECT word, max(wordcount) AS total FROM word_totals GROUP BY word)
+SELECT word, CAST(coalesce(s.total, 0) + coalesce(t.total, 0) AS BIGINT) AS total
+FROM stored s FULL JOIN totals t USING (word)"""
+
 WORD_TOTALS_BULK_UPDATE_SQL = f"""WITH {_TOTALS_SQL}
 SELECT w.word, coalesce(t.total, w.wordcount) AS wordcount
 FROM word_totals w LEFT JOIN totals t ON t.word = w.word"""

@@ -57,10 +57,14 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group_id: str = DEFA
 
 def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of record values per five-second interval of record time."""
-    records = _records(spark, data_dir).filter(F.col("value").isNotNull())
-    distinct = rec.once_per_record(records.select(*rec.RECORD_ID, "timestamp", "value"))
-    lines = distinct.select("timestamp", decode_utf8(F.col("value")).alias("value"))
-    return words.windowed_word_counts(lines, "timestamp", WORD_COUNT_BATCH_SECONDS)
+    records = _records(spark, data_dir)
+    lines = (
+        records.filter(F.col("value").isNotNull())
+        .select(*rec.RECORD_ID, "timestamp", "value")
+        .join(rec.redelivered(records), rec.RECORD_ID, "left")
+        .select("timestamp", decode_utf8(F.col("value")).alias("value"), F.coalesce("copies", F.lit(1)).alias("copies"))
+    )
+    return words.windowed_counts_of_copies(lines, "timestamp", WORD_COUNT_BATCH_SECONDS)
 
 
 def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +73,10 @@ def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are ordered by partition and offset within a batch and shown with
     key and value as text.
     """
-    records = _records(spark, data_dir)
-    batched = rec.once_per_record(records.select(*rec.RECORD_ID, "timestamp")).withColumn("batch_start", rec.interval_start(F.col("timestamp"), PREVIEW_BATCH_SECONDS))
-    first = rec.first_rows_per_batch(batched, "batch_start", ["partition", "offset"], PREVIEW_ROWS)
-    # Keys and values are fetched for the shown records only; a record delivered twice is fetched twice.
-    shown = first.join(records.select(*rec.RECORD_ID, "key", "value"), rec.RECORD_ID).distinct()
-    return shown.select(
+    batch = rec.interval_start(F.col("timestamp"), PREVIEW_BATCH_SECONDS).alias("batch_start")
+    records = _records(spark, data_dir).select(batch, "partition", "offset", "key", "value")
+    first = rec.first_rows_per_batch(records, "batch_start", ["partition", "offset"], PREVIEW_ROWS)
+    return first.select(
         "batch_start",
         "row",
         "partition",

@@ -47,6 +47,17 @@ def build_session(app_name: str = "streamtally", master: str | None = None, conf
     return builder.getOrCreate()
 
 
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster with ``RECOMMENDED_CONF``, for a stream that a job runs within its own session.
+
+    Explicit state needs the RocksDB state store, which the caller's session may not have set.
+    """
+    session = spark.newSession()
+    for key, value in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 

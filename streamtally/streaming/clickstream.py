@@ -38,6 +38,10 @@ class ClickstreamCounterJob:
       one, but the first delivery of each partition's records is in offset
       order over the batches. Records below the saved position are copies. A
       record that first arrives after a later one's batch would be lost.
+    - ``"recent"``: in any order, with copies at most ``redelivery_delay`` of
+      record time after the first delivery. The state store forgets older ids,
+      so it stays as large as that span. In return, a record that first
+      arrives later than the delay is dropped.
     - ``"stream"``: in any order; the stream keeps every record id in its state
       store (RocksDB) and drops later copies. State grows with the topic.
 
@@ -46,13 +50,14 @@ class ClickstreamCounterJob:
     quarantining it in the rejects table.
     """
 
-    DEDUP_MODES = ("none", "ordered", "stream")
+    DEDUP_MODES = ("none", "ordered", "recent", "stream")
 
     def __init__(self, spark: SparkSession, root: str, preview_rows: int = 10, dedup: str = "ordered",
-                 on_error: str = "reject"):
+                 on_error: str = "reject", redelivery_delay: str = "1 day"):
         if dedup not in self.DEDUP_MODES:
             raise ValueError(f"dedup must be one of {self.DEDUP_MODES}")
         self.on_error = on_error
+        self.redelivery_delay = redelivery_delay
         self.spark = spark
         self.root = root.rstrip("/")
         self.preview_rows = preview_rows
@@ -101,7 +106,11 @@ class ClickstreamCounterJob:
         query_name: str | None = None,
     ) -> StreamingQuery:
         """Start the query over a stream of topic records."""
-        stream = records.dropDuplicates(RECORD_ID) if self.dedup == "stream" else records
+        stream = records
+        if self.dedup == "stream":
+            stream = records.dropDuplicates(RECORD_ID)
+        elif self.dedup == "recent":
+            stream = records.withWatermark("timestamp", self.redelivery_delay).dropDuplicatesWithinWatermark(RECORD_ID)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         if query_name:
             writer = writer.queryName(query_name)

@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from streamtally.functions.text import line_tokens
 from streamtally.operators import words as ops
@@ -22,6 +24,9 @@ from streamtally.sinks import jdbc
 from streamtally.sinks.batch_output import BatchCommitLog, batch_query_id, new_attempt, write_batch
 from streamtally.streaming.batches import BatchHandler
 
+#: Different words that a task counts before it passes them on.
+COUNTED_WORDS = 1_000_000
+
 
 def count_each_batch(write: BatchHandler, by: list[str] | None = None) -> BatchHandler:
     """Handler counting the words of each batch (per ``by`` columns) and passing them on."""
@@ -70,37 +75,66 @@ def running_totals(lines: DataFrame, line: str = "value") -> DataFrame:
 
 
 def sliding_window_counts(lines: DataFrame, time: str, length_seconds: int = 30, slide_seconds: int = 10) -> DataFrame:
-    """Streaming counts per sliding window of ``time`` and word; no watermark, so no line is late."""
-    return ops.sliding_word_counts(lines, time, length_seconds, slide_seconds)
+    """Streaming counts per sliding window of ``time`` and word; no watermark, so no line is late.
+
+    One aggregate over overlapping windows, since a stream without a watermark
+    can't chain two. It runs in ``complete`` and ``update`` mode;
+    ``operators.words.sliding_word_counts`` gives the same rows for stored lines.
+    """
+    window = F.window(F.col(time), f"{length_seconds} seconds", f"{slide_seconds} seconds")
+    placed = lines.select(window.alias("window"), F.explode(line_tokens(F.col("value"))).alias("word"))
+    return placed.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count")).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"
+    )
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of one task with their counts: a row for each different word, now and then more."""
+    schema = pa.schema({"word": pa.string(), "count": pa.int64()})
+    counts: dict[str | None, int] = {}
+    for batch in batches:
+        for word in pc.value_counts(batch.column("word")).to_pylist():
+            counts[word["values"]] = counts.get(word["values"], 0) + word["counts"]
+        if len(counts) >= COUNTED_WORDS:
+            yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], schema=schema)
+            counts = {}
+    yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], schema=schema)
 
 
-def _fold_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = state.get[0] if state.exists else 0
-    for chunk in batches:
-        total += chunk["count"].sum()
-    state.update((int(total),))
-    yield pd.DataFrame({"word": [key[0]], "total": [total]})
+class WordTotal(StatefulProcessor):
+    """The running total of one word, which starts from a stored total where there is one."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._total = handle.getValueState("total", "total long")
 
-def running_totals_with_state(lines: DataFrame, line: str = "value") -> DataFrame:
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues: object) -> None:
+        self._total.update((int(initialState["wordcount"].max()),))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        total = self._total.get()[0] if self._total.exists() else 0
+        total += int(sum(chunk["count"].sum() for chunk in rows))
+        self._total.update((total,))
+        yield pd.DataFrame({"word": [key[0]], "total": [total]})
+
+    def close(self) -> None:
+        """Nothing is held outside the state store."""
+
+
+def running_totals_with_state(lines: DataFrame, line: str = "value", stored: DataFrame | None = None) -> DataFrame:
     """Running totals kept as explicit per-word state, emitting only words seen in the batch.
 
-    The fold adds the batch's counts to the stored total. Words are counted
-    within each line before they meet, and arrive as Arrow chunks, so a very
-    frequent word is never held whole. All its lines in a batch still pass
-    through one task; ``running_totals`` collapses them before the shuffle.
+    Totals start from ``stored`` (``word``, ``wordcount``; the largest where a
+    word is stored twice). They are taken at the first start only: a restart
+    finds the state in its checkpoint. Every task counts its words before they
+    are shuffled, so a very frequent word reaches its state as a few rows. The
+    session needs the RocksDB state store, see ``session.streaming_session``.
     """
-    tokens = line_tokens(F.col(line))
-    word = F.explode(F.array_distinct(tokens)).alias("word")
-    counts = lines.select(tokens.alias("_tokens"), word).select(
-        "word", (F.size("_tokens") - F.size(F.array_remove("_tokens", F.col("word")))).alias("count")
-    )
-    return counts.groupBy("word").applyInPandasWithState(
-        _fold_totals,
-        outputStructType="word string, total long",
-        stateStructType="total long",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    counts = ops.words(lines, line).mapInArrow(_counted, "word string, count long")
+    initial = None
+    if stored is not None:
+        initial = stored.groupBy("word").agg(F.max("wordcount").cast("long").alias("wordcount")).groupBy("word")
+    return counts.groupBy("word").transformWithStateInPandas(
+        WordTotal(), outputStructType="word string, total long", outputMode="update", timeMode="none", initialState=initial
     )
 
 

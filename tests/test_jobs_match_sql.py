@@ -50,6 +50,7 @@ JOBS = [
     (text, "word_totals_scan"),
     (text, "word_totals_bulk_update"),
     (text, "word_totals_sync"),
+    (text, "word_totals_continued"),
 ]
 
 

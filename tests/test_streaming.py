@@ -354,3 +354,29 @@ def test_numeric_looking_ids_stay_text(spark, scratch_dir):
     stored = committed_output(spark, path, "word string, count long").collect()
     assert [(r["word"], r["query_id"], r["attempt"]) for r in stored] == [("w", "007", "12e3")]
     assert new_attempt()[0].isalpha()
+
+
+def test_recent_ids_leave_the_state_and_copies_within_the_delay_count_once(spark, scratch_dir):
+    """Made-up lines, one a minute for each of four hours; each hour's file holds copies of the hour before."""
+    from datetime import datetime, timedelta
+
+    schema = "topic string, partition int, offset long, value binary, timestamp timestamp"
+    start, landed = datetime(2026, 3, 2), f"{scratch_dir}/landed"
+
+    def hour(number: int) -> list[tuple]:
+        minutes = [start + timedelta(minutes=60 * number + i) for i in range(60)]
+        line = '{}\t1.2.3.4\t"GET /class/7.html HTTP/1.1"\t-\t200\t10\tpc\t0.100'
+        return [("t", 0, 60 * number + i, line.format(at).encode(), at) for i, at in enumerate(minutes)]
+
+    held = []
+    for number in range(4):
+        rows = hour(number) + (hour(number - 1)[30:] if number else [])
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landed)
+        job = ClickstreamCounterJob(spark, f"{scratch_dir}/store", preview_rows=0, dedup="recent", redelivery_delay="1 hour")
+        stream = spark.readStream.schema(schema).parquet(landed)
+        query = job.start(stream, f"{scratch_dir}/ck", available_now=True)
+        query.awaitTermination(300)
+        assert query.exception() is None
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert spark_rows(job.store.totals())[1] == [("course", "20260302_class_7", 240)]
+    assert max(held) < 240 and held[-1] <= held[1]
