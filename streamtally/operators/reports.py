@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions import access_log as log
+from streamtally.functions.text import decode_utf8
 from streamtally.operators import clickstream as clicks
 from streamtally.operators.records import RECORD_ID, once_per_record
 
 VISIT_GAP_SECONDS = 30 * 60
+PEAK_SECONDS = 10 * 60
+_DAY_SECONDS = 86_400
 _DAY_MICROS = 86_400_000_000
 
 
@@ -135,8 +138,7 @@ def recounted_counters(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Stored counters with the keys of whole days recounted from the topic.
 
     A stored key of a whole day without any clean click becomes 0; keys of
-    other days keep their value. ``CounterStore.replace`` puts the result in
-    place of the stored counters.
+    other days keep their value.
     """
     nothing = F.lit(None).cast("long")
     both = stored.select("counter", "row_key", F.col("clicks").alias("stored"), nothing.alias("counted")).unionByName(
@@ -156,3 +158,60 @@ def recounted_counters(stored: DataFrame, records: DataFrame) -> DataFrame:
             F.when(F.col("whole"), F.coalesce("counted", F.lit(0))).otherwise(F.col("stored")).cast("long").alias("clicks"),
         )
     )
+
+
+def client_peaks(records: DataFrame, seconds: int = PEAK_SECONDS) -> DataFrame:
+    """Each address's requests, most requests within ``seconds``, and when that first begins.
+
+    Requests are counted per second first. Days are looked at apart; the first
+    ``seconds`` of a day count with the day before too, whose spans reach into
+    them. So a crawler with a large share of all requests is many small groups.
+    """
+    parsed = clicks.parse_records(records.select(*RECORD_ID, "value"), ["ip", "time"]).filter(F.col("reject_reason").isNull())
+    at = (log.log_time_to_epoch_millis(F.col("time")) / 1000).cast("long").alias("at")
+    requests = once_per_record(parsed.select(*RECORD_ID, "ip", at)).groupBy("ip", "at").agg(F.count("*").alias("n"))
+    day = F.floor(F.col("at") / _DAY_SECONDS)
+    days = F.when(F.col("at") % _DAY_SECONDS < seconds, F.array(day, day - 1)).otherwise(F.array(day))
+    ahead = Window.partitionBy("ip", "day").orderBy("at").rangeBetween(0, seconds - 1)
+    spans = requests.withColumn("day", F.explode(days)).withColumn("ahead", F.sum("n").over(ahead)).filter(F.col("day") == day)
+    peak = F.max(F.struct("ahead", (-F.col("at")).alias("before")))
+    return spans.groupBy("ip").agg(F.sum("n").alias("requests"), peak.alias("peak")).select(
+        "ip", "requests", F.col("peak.ahead").alias("peak_requests"), F.timestamp_seconds(-F.col("peak.before")).alias("peak_start")
+    )
+
+
+def returning_visitors(records: DataFrame) -> DataFrame:
+    """Visitors by the day of their first clean click and the number of days to a day on which they click again.
+
+    A visitor's days are gathered in one row, at most one entry for each day of the topic.
+    """
+    dated = clicks.clean_parsed(records, columns=["ip", "time_compact"])
+    date = F.to_date(log.compact_to_day(F.col("time_compact")), "yyyyMMdd")
+    visitors = dated.select("ip", date.alias("date")).groupBy("ip").agg(F.collect_set("date").alias("dates"))
+    first = F.array_min("dates")
+    days = visitors.select(first.alias("first"), F.explode(F.transform("dates", lambda d: F.datediff(d, first))).alias("days_later"))
+    return days.groupBy("first", "days_later").agg(F.count("*").alias("visitors")).select(
+        F.date_format("first", "yyyyMMdd").alias("first_day"), "days_later", "visitors"
+    )
+
+
+def _percent_decoded(text: Column) -> Column:
+    """``text`` with each percent sign and two hex digits read as a byte of UTF-8; other percent signs stay."""
+    pieces = F.split(text, "(?=%[0-9A-Fa-f]{2})")
+    in_hex = F.transform(
+        pieces,
+        lambda p: F.when(p.rlike("^%[0-9A-Fa-f]{2}"), F.concat(F.substring(p, 2, 2), F.hex(F.substring(p, 4, 1 << 30)))).otherwise(F.hex(p)),
+    )
+    return decode_utf8(F.unhex(F.array_join(in_hex, "")))
+
+
+def search_terms(records: DataFrame, name: str = "q") -> DataFrame:
+    """Clean clicks and their visitors per search term and course; ``name`` is the search page's parameter."""
+    query = F.regexp_extract("referrer", r"^[^?]*\?([^#]*)", 1)
+    found = F.get(F.filter(F.split(query, "&"), lambda piece: piece.startswith(f"{name}=")), F.lit(0))
+    term = F.btrim(_percent_decoded(F.translate(F.substring(found, len(name) + 2, 1 << 30), "+", " ")), F.lit(" "))
+    clean = clicks.clean_parsed(records, columns=["referrer", "ip", "course_type", "course_id"])
+    terms = clean.select(*RECORD_ID, "ip", "course_type", "course_id", term.alias("term")).filter(F.col("term") != "")
+    return once_per_record(terms).groupBy("term", "course_type", "course_id").agg(
+        F.count("*").alias("clicks"), F.count_distinct("ip").alias("visitors")
+    )

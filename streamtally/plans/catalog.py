@@ -29,6 +29,9 @@ JOBS: dict[str, Job] = {
     "course_ranking": reports.course_ranking,
     "counter_recount": reports.counter_recount,
     "counter_compaction": reports.counter_compaction,
+    "client_peaks": reports.client_peaks,
+    "returning_visitors": reports.returning_visitors,
+    "search_terms": reports.search_terms,
     "topic_preview": topic.topic_preview,
     "record_metadata": topic.record_metadata,
     "batch_record_counts": topic.batch_record_counts,

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import reports as ops
-from streamtally.operators.clickstream import counter_deltas, stored_counters
+from streamtally.operators.clickstream import COURSE_COUNTER, REFERRER_COUNTER, add_to_counters, stored_counters
 from streamtally.plans.clickstream import ACCESS_RECORDS, CLICKSTREAM_COUNTERS_SQL, FIELDS_SQL, INCREMENTS_SQL
-from streamtally.session import shared_folder
-from streamtally.sinks.counters import CounterStore
-from streamtally.sources.tables import read_table
+from streamtally.plans.common_sql import utf8_text
+from streamtally.session import shared_folder, streaming_session
+from streamtally.sinks.catalog_tables import replace_table
+from streamtally.sources.tables import read_table, table_path
+from streamtally.streaming.counters import start_click_totals, stored_totals
 
 BATCH_SECONDS = 60
+COUNTER_TABLES = {COURSE_COUNTER: "course_counters", REFERRER_COUNTER: "referrer_counters"}
 
 
 def _counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,27 +40,54 @@ def course_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_recount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both counter tables with every day that the topic still holds in full counted anew."""
-    return ops.recounted_counters(_counters(spark, data_dir), read_table(spark, data_dir, ACCESS_RECORDS))
+    """Both counter tables with every day that the topic still holds in full counted anew, and stored in their place.
+
+    The repaired counters become the catalog tables ``course_counters`` and
+    ``referrer_counters``; those change only once all repaired rows are written.
+    """
+    folder = f"{shared_folder(spark)}/counters"
+    path = f"{folder}/recount-{uuid.uuid4().hex}"
+    ops.recounted_counters(_counters(spark, data_dir), read_table(spark, data_dir, ACCESS_RECORDS)).write.parquet(path)
+    repaired = spark.read.parquet(path)
+    for counter, table in COUNTER_TABLES.items():
+        replace_table(repaired.filter(F.col("counter") == counter).select("row_key", "clicks"), table, folder)
+    return repaired
 
 
 def counter_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both counter tables as a new snapshot that has absorbed the topic's increments.
+    """Both counter tables as a stored snapshot that has absorbed the topic's clicks.
 
-    The increments go into a counter store of this run, below the shared
-    folder, under the number of the topic's last one-minute batch. The store
-    folds them into a snapshot, which is what the job returns; ``last_batch``
-    is the start of the last batch absorbed.
+    A stream over the topic keeps each counter's clicks as state, so no list of
+    increments grows with its batches. The snapshot adds the state to the
+    stored values; ``last_batch`` is the start of the last one-minute batch absorbed.
     """
+    session = streaming_session(spark)
+    run = f"{shared_folder(spark)}/counters/stream-{uuid.uuid4().hex}"
     records = read_table(spark, data_dir, ACCESS_RECORDS)
-    store = CounterStore(spark, f"{shared_folder(spark)}/counters-{uuid.uuid4().hex}")
-    last = records.agg(F.floor(F.unix_seconds(F.max("timestamp")) / BATCH_SECONDS)).first()[0]
+    # Written as a pattern, since a stream takes a table of one file only that way.
+    stream = session.readStream.schema(records.schema).parquet(table_path(data_dir, f"{{{ACCESS_RECORDS}}}"))
+    start_click_totals(stream, f"{run}/checkpoint", available_now=True).awaitTermination()
+    last = records.agg(F.floor(F.unix_seconds(F.max("timestamp")) / BATCH_SECONDS) * BATCH_SECONDS).first()[0]
+    totals = _counters(session, data_dir)
     if last is not None:
-        store.add_batch(counter_deltas(records), ACCESS_RECORDS, last)
-    store.compact(_counters(spark, data_dir))
-    absorbed = store.latest_snapshot().last_batches.get(ACCESS_RECORDS)
-    start = F.timestamp_seconds(F.lit(None if absorbed is None else absorbed * BATCH_SECONDS).cast("long"))
-    return store.totals().withColumn("last_batch", start)
+        totals = add_to_counters(totals, stored_totals(session, f"{run}/checkpoint"))
+    totals.withColumn("last_batch", F.timestamp_seconds(F.lit(last).cast("long"))).write.parquet(f"{run}/snapshot")
+    return spark.read.parquet(f"{run}/snapshot")
+
+
+def client_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each client address sends in its busiest ten minutes, to tell crawlers from people."""
+    return ops.client_peaks(read_table(spark, data_dir, ACCESS_RECORDS))
+
+
+def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the visitors who first came on a day come back on each later day."""
+    return ops.returning_visitors(read_table(spark, data_dir, ACCESS_RECORDS))
+
+
+def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which search terms bring visitors to which courses, from the search pages that refer them."""
+    return ops.search_terms(read_table(spark, data_dir, ACCESS_RECORDS))
 
 
 TRAFFIC_SOURCES_SQL = f"""WITH {FIELDS_SQL},
@@ -124,3 +154,32 @@ FROM merged WHERE whole OR stored IS NOT NULL"""
 COUNTER_COMPACTION_SQL = f"""SELECT *, (
   SELECT to_timestamp(max(epoch_us("timestamp")) // {BATCH_SECONDS * 1_000_000} * {BATCH_SECONDS}) FROM access_records
 ) AS last_batch FROM ({CLICKSTREAM_COUNTERS_SQL})"""
+
+
+CLIENT_PEAKS_SQL = f"""WITH {FIELDS_SQL},
+ahead AS (
+  SELECT ip, CAST(time AS TIMESTAMP) AS t, count(*) OVER (
+    PARTITION BY ip ORDER BY CAST(time AS TIMESTAMP) RANGE BETWEEN CURRENT ROW AND INTERVAL 599 SECOND FOLLOWING
+  ) AS n FROM ok
+)
+SELECT ip, count(*) AS requests, max(n) AS peak_requests, to_timestamp(epoch(min_by(t, (-n, t)))) AS peak_start
+FROM ahead GROUP BY ip"""
+
+RETURNING_VISITORS_SQL = f"""WITH {FIELDS_SQL},
+days AS (SELECT DISTINCT ip, day, strptime(day, '%Y%m%d')::DATE AS date FROM clean),
+first_days AS (SELECT *, min(date) OVER (PARTITION BY ip) AS first_date, min(day) OVER (PARTITION BY ip) AS first_day FROM days)
+SELECT first_day, CAST(date - first_date AS INTEGER) AS days_later, count(*) AS visitors FROM first_days GROUP BY ALL"""
+
+SEARCH_TERMS_SQL = f"""WITH {FIELDS_SQL},
+raw AS (
+  SELECT ip, course_type, course_id, replace(substr(list_filter(
+    string_split(regexp_extract(referrer, '^[^?]*\\?([^#]*)', 1), '&'), lambda p: starts_with(p, 'q='))[1], 3), '+', ' ') AS q
+  FROM clean
+),
+bytes AS (
+  SELECT *, unhex(array_to_string(list_transform(regexp_extract_all(q, '%[0-9A-Fa-f]{{2}}|[^%]+|%'),
+    lambda t: CASE WHEN regexp_full_match(t, '%[0-9A-Fa-f]{{2}}') THEN upper(t[2:3]) ELSE hex(t) END), '')) AS term_bytes
+  FROM raw WHERE q <> ''
+),
+terms AS (SELECT ip, course_type, course_id, trim({utf8_text('term_bytes')}, ' ') AS term FROM bytes)
+SELECT term, course_type, course_id, count(*) AS clicks, count(DISTINCT ip) AS visitors FROM terms WHERE term <> '' GROUP BY ALL"""

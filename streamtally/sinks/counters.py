@@ -5,20 +5,13 @@ batch id and then marked committed; a batch already marked is skipped, so
 replaying it changes no counter. A counter's value is its stored starting
 value (0 when absent) plus every committed delta. Values are read with one
 grouped sum, so neither side is broadcast and the store can grow without
-bound.
-
-``compact`` folds the committed deltas into a new snapshot, which names the
-last batch absorbed of each query. Later reads take the newest snapshot and
-only the delta folders of later batches. This needs the batches of a query to
-commit in ascending order, as a streaming query does. A stream may keep
-committing while a compaction runs.
+bound. For streams that run for months, ``streaming.counters`` keeps the totals
+as state instead, and reading them opens no increments.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.clickstream import add_to_counters
@@ -26,20 +19,10 @@ from streamtally.sinks.batch_output import BatchCommitLog, new_attempt, read_if_
 
 _COUNTER_SCHEMA = "counter string, row_key string, clicks long"
 _DELTA_SCHEMA = _COUNTER_SCHEMA + ", query_id string, batch_id long, attempt string"
-_DONE_SCHEMA = "version long, attempt string, has_initial boolean, last_batches map<string, long>"
-
-
-class Snapshot(NamedTuple):
-    """A complete snapshot: where it lies and what it has absorbed."""
-
-    version: int
-    attempt: str
-    has_initial: bool
-    last_batches: dict[str, int]
 
 
 class CounterStore:
-    """Counter deltas, their commit marks and snapshots under one shared folder."""
+    """Counter deltas and their commit marks under one shared folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,72 +47,14 @@ class CounterStore:
         self.commits.mark(query_id, batch_id, attempt)
         return True
 
-    def committed_deltas(self, after: dict[str, int] | None = None) -> DataFrame:
-        """Increments of committed batches, with their query and batch ids.
-
-        ``after`` names the last batch to leave out for each query; the folders
-        of those batches are not read.
-        """
-        deltas = read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA, enforce=True)
-        return self.commits.only_committed(deltas.filter(_later(after or {})))
-
-    def latest_snapshot(self) -> Snapshot | None:
-        """The newest complete snapshot, or None before the first."""
-        done = read_if_present(self.spark, f"{self.root}/snapshot_done", _DONE_SCHEMA, enforce=True)
-        newest = done.orderBy(F.col("version").desc(), "attempt").limit(1).collect()
-        return Snapshot(*newest[0]) if newest else None
-
-    def _start(self, snapshot: Snapshot | None, initial: DataFrame | None) -> DataFrame:
-        """Values before the deltas that are still to be added."""
-        if snapshot is None:
-            return initial if initial is not None else self.spark.createDataFrame([], _COUNTER_SCHEMA)
-        values = self.spark.read.schema(_COUNTER_SCHEMA).parquet(self._values_path(snapshot.version, snapshot.attempt))
-        return values if initial is None or snapshot.has_initial else add_to_counters(initial, values)
-
-    def _values_path(self, version: int, attempt: str) -> str:
-        return f"{self.root}/snapshots/version={version}/attempt={attempt}"
+    def committed_deltas(self) -> DataFrame:
+        """Increments of committed batches, with their query and batch ids."""
+        return self.commits.only_committed(read_if_present(self.spark, self.deltas_path, _DELTA_SCHEMA, enforce=True))
 
     def totals(self, initial: DataFrame | None = None) -> DataFrame:
-        """``(counter, row_key, clicks)``: starting values plus all committed increments.
-
-        ``initial`` holds the values stored before the first batch. A snapshot
-        that was made with them already contains them; otherwise they are added.
-        """
-        latest = self.latest_snapshot()
-        return add_to_counters(self._start(latest, initial), self.committed_deltas(latest and latest.last_batches))
-
-    def compact(self, initial: DataFrame | None = None) -> int:
-        """Write a new snapshot of all counters and return its version.
-
-        Batches committed meanwhile stay outside it and are added by later
-        reads. Nothing is deleted, and a snapshot counts only once it is
-        complete, so a failed compaction leaves every counter as it was.
-        """
-        previous = self.latest_snapshot()
-        absorbed = self._last_batches()
-        earlier = previous.last_batches if previous else {}
-        deltas = self.committed_deltas(earlier).filter(~_later(absorbed))
-        values = add_to_counters(self._start(previous, initial), deltas)
-        return self._publish(values, previous, absorbed, initial is not None or bool(previous and previous.has_initial))
-
-    def replace(self, values: DataFrame) -> int:
-        """Put ``values`` in place of all counters, as a new snapshot, and return its version.
-
-        For repairs: pause the stream first, since ``values`` stand for every
-        batch committed so far. A failed write leaves every counter as it was.
-        """
-        return self._publish(values, self.latest_snapshot(), self._last_batches(), True)
-
-    def _last_batches(self) -> dict[str, int]:
-        """The last committed batch of each query; a query is one checkpoint, so there are few."""
-        return {r["query_id"]: r["last"] for r in self.commits.committed().groupBy("query_id").agg(F.max("batch_id").alias("last")).collect()}
-
-    def _publish(self, values: DataFrame, previous: Snapshot | None, absorbed: dict[str, int], has_initial: bool) -> int:
-        version, attempt = (previous.version + 1 if previous else 0), new_attempt()
-        values.select("counter", "row_key", "clicks").write.mode("errorifexists").parquet(self._values_path(version, attempt))
-        done = self.spark.createDataFrame([(version, attempt, has_initial, absorbed)], _DONE_SCHEMA)
-        done.coalesce(1).write.mode("append").parquet(f"{self.root}/snapshot_done")
-        return version
+        """``(counter, row_key, clicks)``: the values stored before the first batch plus all committed increments."""
+        start = initial if initial is not None else self.spark.createDataFrame([], _COUNTER_SCHEMA)
+        return add_to_counters(start, self.committed_deltas())
 
     def read(self, keys: DataFrame, counter: str, initial: DataFrame | None = None) -> DataFrame:
         """Current value of each ``row_key`` in ``keys`` for ``counter``; 0 when never written."""
@@ -137,11 +62,3 @@ class CounterStore:
         return keys.select("row_key").join(values, "row_key", "left").select(
             "row_key", F.coalesce(F.col("clicks"), F.lit(0).cast("long")).alias("clicks")
         )
-
-
-def _later(last_batches: dict[str, int]) -> Column:
-    """Rows of batches after the last one named for their query, or of queries not named."""
-    later = ~F.col("query_id").isin(list(last_batches))
-    for query_id, last in last_batches.items():
-        later = later | ((F.col("query_id") == F.lit(query_id)) & (F.col("batch_id") > F.lit(last)))
-    return later

@@ -26,6 +26,9 @@ JOBS = [
     (reports, "course_ranking"),
     (reports, "counter_recount"),
     (reports, "counter_compaction"),
+    (reports, "client_peaks"),
+    (reports, "returning_visitors"),
+    (reports, "search_terms"),
     (topic, "topic_preview"),
     (topic, "record_metadata"),
     (topic, "batch_record_counts"),
@@ -80,7 +83,7 @@ def test_parsed_and_rejected_records_cover_the_topic(spark, medium_dir):
 
 SESSION_SENSITIVE = ["parse_access_log", "access_log_rejects", "counter_deltas_per_batch", "batch_record_counts",
                      "click_lateness", "rejects_by_reason", "sliding_window_word_count", "traffic_sources",
-                     "course_ranking", "counter_recount", "counter_compaction"]
+                     "course_ranking", "counter_recount", "counter_compaction", "client_peaks", "returning_visitors"]
 
 
 @pytest.mark.parametrize("setting,value", [("spark.sql.session.timeZone", "America/New_York"),

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators import clickstream as click_ops
@@ -196,63 +196,38 @@ def test_counters_resume_and_ignore_later_redeliveries(spark, small_dir, scratch
     assert set(spark_rows(job.store.totals())[1]) == expected
 
 
-def test_compaction_keeps_totals_and_later_batches(spark, scratch_dir):
-    from streamtally.sinks.counters import CounterStore
+def test_click_totals_live_in_the_checkpoint(spark, small_dir, scratch_dir):
+    """Totals survive a restart, ignore records that come again, and can be read without the increments."""
+    from streamtally.streaming.counters import start_click_totals, stored_totals
 
-    store = CounterStore(spark, f"{scratch_dir}/store")
-    initial = spark.createDataFrame([("course", "a", 2), ("course", "b", 1)], "counter string, row_key string, clicks long")
-    batch = spark.createDataFrame([("course", "b", 2), ("course", "c", 1)], "counter string, row_key string, clicks long")
-    assert store.add_batch(batch, "q", 0)
-    assert not store.add_batch(batch, "q", 0)
-    expected = {("course", "a", 2), ("course", "b", 3), ("course", "c", 1)}
-    assert set(spark_rows(store.totals(initial))[1]) == expected
-    assert store.compact(initial) == 0
-    assert set(spark_rows(store.totals())[1]) == expected
-    store.add_batch(spark.createDataFrame([("course", "a", 5)], "counter string, row_key string, clicks long"), "q", 1)
-    expected_after = {("course", "a", 7), ("course", "b", 3), ("course", "c", 1)}
-    assert set(spark_rows(store.totals())[1]) == expected_after
-    assert store.compact() == 1
-    assert set(spark_rows(store.totals())[1]) == expected_after
-
-
-def test_compaction_without_starting_values_keeps_them(spark, scratch_dir):
-    from streamtally.sinks.counters import CounterStore
+    landed, changed = os.path.join(scratch_dir, "landed"), {}
 
-    counters = "counter string, row_key string, clicks long"
-    store = CounterStore(spark, f"{scratch_dir}/store")
-    initial = spark.createDataFrame([("course", "a", 100)], counters)
-    store.add_batch(spark.createDataFrame([("course", "a", 4)], counters), "q", 0)
-    for _ in range(2):
-        store.compact()
-        assert set(spark_rows(store.totals(initial))[1]) == {("course", "a", 104)}
-    store.compact(initial)
-    assert set(spark_rows(store.totals(initial))[1]) == {("course", "a", 104)}
+    def keep(batch, batch_id):
+        changed.update({(r["counter"], r["row_key"]): r["clicks"] for r in batch.collect()})
 
+    for run in range(3):
+        _land_topic_in_files(small_dir, landed, 2, only=[run]) if run < 2 else None
+        if run == 2:
+            pq.write_table(pq.read_table(f"{small_dir}/access_records.parquet"), f"{landed}/records-again.parquet")
+        query = start_click_totals(read_landed_records_stream(spark, landed), f"{scratch_dir}/ck", keep, available_now=True)
+        query.awaitTermination(300)
+        assert query.exception() is None
+    expected = {tuple(r) for r in click_ops.counter_deltas(spark.read.parquet(f"{small_dir}/access_records.parquet")).collect()}
+    assert set(spark_rows(stored_totals(spark, f"{scratch_dir}/ck"))[1]) == expected
+    assert {(*key, clicks) for key, clicks in changed.items()} == expected
 
-def test_reads_after_a_compaction_leave_absorbed_files_alone(spark, scratch_dir):
-    from streamtally.sinks.counters import CounterStore
 
-    counters = "counter string, row_key string, clicks long"
-    store = CounterStore(spark, f"{scratch_dir}/store")
-    for query_id, batch_id in [("q", 0), ("q", 1), ("r", 0)]:
-        store.add_batch(spark.createDataFrame([("course", "a", 1)], counters), query_id, batch_id)
-    store.compact()
-    store.add_batch(spark.createDataFrame([("course", "a", 10)], counters), "q", 2)
-    assert not store.add_batch(spark.createDataFrame([("course", "a", 1)], counters), "q", 1)
-
-    assert store.latest_snapshot().last_batches == {"q": 1, "r": 0}
-    # Absorbed files are damaged on purpose for this test: reading one would fail.
-    absorbed = [path for path in glob.glob(f"{store.deltas_path}/**/*.parquet", recursive=True) if "batch_id=2" not in path]
-    assert len(absorbed) == 3
-    for path in absorbed:
-        with open(path, "wb") as file:
-            file.write(b"damaged")
-    assert spark_rows(store.totals())[1] == [("course", "a", 13)]
-    assert store.compact() == 1
-    assert spark_rows(store.totals())[1] == [("course", "a", 13)]
-
-    store.replace(spark.createDataFrame([("course", "a", 7)], counters))
-    assert spark_rows(store.totals())[1] == [("course", "a", 7)]
+def test_a_failed_write_leaves_the_table_as_it_was(spark, scratch_dir):
+    from streamtally.sinks.catalog_tables import replace_table
+
+    old = spark.createDataFrame([("a", 1)], "row_key string, clicks long")
+    assert spark_rows(replace_table(old, "repaired_counters", scratch_dir))[1] == [("a", 1)]
+    broken = old.withColumn("clicks", F.raise_error(F.lit("fails on purpose for this test")).cast("long"))
+    with pytest.raises(Exception, match="fails on purpose"):
+        replace_table(broken, "repaired_counters", scratch_dir)
+    assert spark_rows(spark.table("repaired_counters"))[1] == [("a", 1)]
+    replace_table(spark.createDataFrame([("b", 2)], old.schema), "repaired_counters", scratch_dir)
+    assert spark_rows(spark.table("repaired_counters"))[1] == [("b", 2)]
 
 
 def test_any_function_runs_on_each_batch_of_stored_lines(spark, small_dir):
