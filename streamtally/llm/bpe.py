@@ -11,19 +11,20 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+import re
 import struct
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
-#: Words and pieces whose ids a Python worker remembers; when full it starts anew, so memory stays bounded.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_PIECES = 500_000
+#: Words and pieces whose ids a Python worker remembers before it forgets those not seen since the last time.
+REMEMBERED_WORDS = 200_000
 #: Characters of text that are encoded together, unless one text has more.
 BATCH_CHARACTERS = 8_000_000
 #: Tokens gathered before a batch goes back to Spark.
@@ -37,20 +38,8 @@ def byte_names() -> dict[int, str]:
     return {byte: chr(byte) for byte in prints} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
-class _Pieces(dict):
-    """Ids of pieces as little-endian 32-bit integers, from ``merge`` on demand."""
-
-    def __init__(self, merge: Callable[[str], list[int]]) -> None:
-        super().__init__()
-        self._merge = merge
-        self._bytes = byte_names()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = self._merge(piece if piece.isascii() and piece.isalnum() else "".join(map(self._bytes.__getitem__, piece.encode())))
-        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+#: Characters that Unicode versions may normalise or lower-case in different ways: all outside long-settled blocks.
+_UNSETTLED = re.compile("[^\0-\u07bf\u2000-\u2bff\u3000-\ua4cf\uac00-\ud7a3\uff00-\uffef\U0001f000-\U0001faff\U00020000-\U0002a6df]")
 
 
 class BytePairEncoding(dict):
@@ -59,7 +48,7 @@ class BytePairEncoding(dict):
     The file must hold a byte-level BPE model behind a split pattern, with
     nothing but NFC, white-space replacement and lower-casing before it. Words
     are split at spaces and line ends. No piece spans white space, so a text's
-    ids are those of its words in order.
+    ids are those of its words in order, and a word's those of its pieces.
     """
 
     def __init__(self, spec: str) -> None:
@@ -80,7 +69,9 @@ class BytePairEncoding(dict):
             self._merges[self._ids[left], self._ids[right]] = (rank, self._ids[left + right])
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._find_special = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
-        self._pieces = _Pieces(self.merge)
+        self._bytes = byte_names()
+        self._earlier: dict[str, bytes] = {}
+        self._tokenizer = Tokenizer.from_str(spec)
         names = {**self._ids, **self._special}
         self.size = max(names.values()) + 1
         self._tokens = [""] * self.size
@@ -115,15 +106,26 @@ class BytePairEncoding(dict):
                 heapq.heappush(queue, (found[0], before, found))
         return [symbol for symbol in symbols if symbol is not None]
 
+    def _packed(self, piece: str) -> bytes:
+        ids = self.merge(piece)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self._earlier = dict(self)
             self.clear()
-        if word.startswith("\n"):
-            ids = struct.pack("<I", self._special[word[1:]])
-        elif self._whole_words and word.isalpha():
-            ids = self._pieces[word]
-        else:
-            ids = b"".join(map(self._pieces.__getitem__, self._pieces_in(word)))
+        ids = self._earlier.get(word)
+        if ids is None:
+            if word.startswith("\n"):
+                ids = struct.pack("<I", self._special[word[1:]])
+            elif self._whole_words and word.isalpha():
+                ids = self._packed(word if word.isascii() else "".join(map(self._bytes.__getitem__, word.encode())))
+            elif not word.isascii():  # the library knows best which signs are letters
+                ids = b"".join(self._packed(piece) for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(word))
+            elif len(pieces := self._pieces_in(word)) == 1 and len(pieces[0]) == len(word):
+                ids = self._packed("".join(map(self._bytes.__getitem__, word.encode())))
+            else:
+                ids = b"".join(map(self.__getitem__, pieces))
         self[word] = ids
         return ids
 
@@ -132,6 +134,8 @@ class BytePairEncoding(dict):
         if any(token in text for token in self._special):
             parts = self._find_special.split(text)
             return " ".join("\n" + part if part in self._special else self._words(part) for part in parts)
+        if not text.isascii() and _UNSETTLED.search(text):
+            return self._tokenizer.normalizer.normalize_str(text)  # slow, but right by definition
         text = unicodedata.normalize("NFC", text)
         if self._lower:
             text = text.replace("\u03a3", "\u03c3").lower()  # a capital sigma is lower-cased alike everywhere

@@ -30,6 +30,9 @@ SHINGLE_WORDS = 5
 BLOCK_MEMBERS = 4_000
 BLOCK_SHINGLES = 500_000
 
+#: Powers that a Python worker keeps; longer texts compute their own.
+KEPT_POWERS = 1 << 17
+
 _random = np.random.default_rng(20_240_531)
 _ODD = _random.integers(0, 2**63, VALUES + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FLIP = _random.integers(0, 2**64, (VALUES, 1), dtype=np.uint64)
@@ -43,12 +46,15 @@ _powers = {_BASE: np.ones(1, np.uint64), _UNBASE: np.ones(1, np.uint64)}
 
 
 def _power(base: np.uint64, count: int) -> np.ndarray:
-    """``base`` to the powers 0 to ``count`` - 1, modulo 2**64, from a table that grows with the longest text."""
-    if len(_powers[base]) < count:
-        factors = np.full(2 * count, base)
-        factors[0] = 1
-        _powers[base] = np.multiply.accumulate(factors)
-    return _powers[base][:count]
+    """``base`` to the powers 0 to ``count`` - 1, modulo 2**64; those that most texts need are kept in a table."""
+    if len(_powers[base]) >= count:
+        return _powers[base][:count]
+    factors = np.full(max(count, KEPT_POWERS), base)
+    factors[0] = 1
+    powers = np.multiply.accumulate(factors)
+    if len(powers) == KEPT_POWERS:
+        _powers[base] = powers
+    return powers[:count]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -7,6 +7,8 @@ surrogate, and no surrogate equals a value that really occurs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,13 @@ SECRET = r"(?<!\w)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?!\w)"
 WOMEN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)\.?"
 MEN = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)\.?"
 #: Without the ending of "Hill's".
-NAME_WORD = r"\p{Lu}(?:\p{L}|['-](?=\p{L}{2}))+"
+NAME_WORD = r"\p{Lu}(?=\p{L}|['-]\p{L}{2})\p{L}*+(?:['-]\p{L}{2,}+)*+"
 NAME = rf"(?<!\p{{L}})(?:{WOMEN}|{MEN}) {NAME_WORD}(?: {NAME_WORD})?"
 PERSONAL = "|".join([EMAIL, ADDRESS, CARD, INTERNATIONAL, NATIONAL, SECRET, NAME])
 
+#: Most times that a surrogate is drawn for a value.
+ROUNDS = 12
+
 DIGITS, HEX, LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 #: Syllables of made-up names; given names also get an ending that tells the gender.
 LATIN = "ba be bo da de do fa ga ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve vo".split()
@@ -109,7 +114,8 @@ def _personal(people: Column) -> Column:
 
     def any_of(*names: Column) -> Column:
         written = F.concat(*names, *[F.transform(x, F.upper) for x in names])
-        return F.concat(F.lit("(?:(?!)|"), F.array_join(written, "|"), F.lit(")"))
+        # Without names nothing may match, not even an empty string. A capital is looked for first.
+        return F.when(F.size(written) > 0, F.concat(F.lit(r"(?=\p{Lu})(?:"), F.array_join(written, "|"), F.lit(")"))).otherwise("(?!)")
 
     given, surname = any_of(people.women, people.men), any_of(people.surnames)
     untitled = F.concat(
@@ -168,20 +174,22 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """``kind``, ``value`` and ``surrogate`` for distinct ``entities`` (``kind``, ``value``).
 
     A surrogate that another value has already, or that is itself among the
-    values, is drawn anew. Usually one or two rounds settle all of them.
+    values, is drawn anew. Usually one or two rounds settle all of them. Where a
+    format has hardly more values than occur, as with very short numbers, the
+    last of ``ROUNDS`` draws stands, even if another value has it too.
     """
-    pending, attempt, settled = entities, 0, None
-    while True:
+    pending, settled = entities, []
+    for attempt in range(ROUNDS):
         drawn = pending.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), key, attempt))
-        free = drawn.join(entities.withColumnRenamed("value", "surrogate"), ["kind", "surrogate"], "left_anti")
-        if settled is not None:
-            free = free.join(settled, ["kind", "surrogate"], "left_anti")
-        won = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).select("kind", "value", "surrogate")
-        settled = stored(won if settled is None else settled.union(won), "surrogates")
-        pending = stored(entities.join(settled, ["kind", "value"], "left_anti"), "unsettled")
-        attempt += 1
+        if attempt < ROUNDS - 1:
+            taken = reduce(DataFrame.union, [entities, *[part.select("kind", "surrogate") for part in settled]])
+            free = drawn.join(taken.toDF("kind", "surrogate"), ["kind", "surrogate"], "left_anti")
+            drawn = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
+        settled.append(stored(drawn.select("kind", "value", "surrogate"), "surrogates"))
+        pending = stored(pending.join(settled[-1], ["kind", "value"], "left_anti"), "unsettled")
         if pending.isEmpty():
-            return settled
+            break
+    return reduce(DataFrame.union, settled)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -27,7 +27,7 @@ END_ID = 1
 BLOCK_TOKENS = 2_000_000
 #: Rules of a block; with a vocabulary of up to 49,408 ids, all symbols then fit in 16 bits.
 MAX_RULES = 16_000
-MIN_PAIR_COUNT = 128
+MIN_PAIR_COUNT = 16
 _SLOTS = 1 << 20
 
 BLOCK_SCHEMA = pa.schema(
@@ -132,17 +132,19 @@ class Grammar:
         low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         skipped = int(ends[low - 1]) if low else 0
         symbols = self.symbols[low:high]
+        if len(symbols) <= len(self.rules):
+            return self._expanded(symbols.astype(np.uint32))[start - skipped : stop - skipped]
         counts = lengths[symbols]
         # What each symbol stands for: ids for themselves, then the rules written out one after another.
-        table = np.concatenate([np.arange(self.first_rule, dtype=np.uint32), self._written_out()])
+        rules = np.arange(self.first_rule, self.first_rule + len(self.rules), dtype=np.uint32)
+        table = np.concatenate([np.arange(self.first_rule, dtype=np.uint32), self._expanded(rules)])
         places = np.cumsum(lengths) - lengths
         shift = places[symbols] - (np.cumsum(counts) - counts)
         ids = table[np.repeat(shift, counts) + np.arange(counts.sum())]
         return ids[start - skipped : stop - skipped]
 
-    def _written_out(self) -> np.ndarray:
-        """The ids of all rules in order."""
-        ids = np.arange(self.first_rule, self.first_rule + len(self.rules), dtype=np.uint32)
+    def _expanded(self, ids: np.ndarray) -> np.ndarray:
+        """The ids that symbols stand for, in order."""
         while (rule := ids >= self.first_rule).any():
             places = np.cumsum(1 + rule) - 1 - rule
             pairs = self.rules[ids[rule] - self.first_rule]
@@ -195,6 +197,36 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     ordered.mapInArrow(blocks, from_arrow_schema(BLOCK_SCHEMA)).write.parquet(path)
 
 
+def _grammar(block: dict) -> Grammar:
+    return Grammar(
+        block["first_rule"],
+        np.frombuffer(block["rules"], "<u4").reshape(-1, 2),
+        np.frombuffer(block["lengths"], "<u4"),
+        np.frombuffer(block["symbols"], f"<u{block['symbol_bytes']}"),
+    )
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id`` and ``token_ids`` of a few documents of the token files at ``path``.
+
+    Only blocks that hold one of them are opened, and there only the rules that
+    the documents use are expanded. Unknown ids give no row.
+    """
+    wanted = set(doc_ids)
+
+    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            grammar, ends = _grammar(block), np.cumsum(block["doc_tokens"])
+            found = [place for place, doc_id in enumerate(block["doc_ids"]) if doc_id in wanted]
+            ids = [grammar.read(int(ends[i]) - block["doc_tokens"][i], block["doc_tokens"][i]) for i in found]
+            columns = [pa.array([block["doc_ids"][i] for i in found], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids"])
+
+    files = spark.read.schema(from_arrow_schema(BLOCK_SCHEMA)).parquet(path)
+    holding = files.where(F.arrays_overlap("doc_ids", F.array(*[F.lit(x).cast("long") for x in doc_ids])))
+    return holding.mapInArrow(documents, "doc_id long, token_ids binary")
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the token files at ``path``: ``doc_id``, ``start`` and ``token_ids``.
 
@@ -211,12 +243,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
-            grammar = Grammar(
-                block["first_rule"],
-                np.frombuffer(block["rules"], "<u4").reshape(-1, 2),
-                np.frombuffer(block["lengths"], "<u4"),
-                np.frombuffer(block["symbols"], f"<u{block['symbol_bytes']}"),
-            )
+            grammar = _grammar(block)
             ends = np.cumsum(block["doc_tokens"])
             starts = ends - block["doc_tokens"]
             ids = grammar.read().astype("<u4")

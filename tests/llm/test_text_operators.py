@@ -214,3 +214,22 @@ def test_fingerprints_across_files(spark):
     assert difference(fingerprint("abc" * 50), fingerprint("abc" * 50)) == 0
     assert fingerprint_documents(docs.limit(0)).collect() == []
     assert [r.near_next for r in fingerprint_documents(docs.where("doc_id = 8")).collect()] == [1.0]
+
+
+def test_surnames_alone_long_names_and_texts_with_many_names(spark):
+    # All names here are made up for the test.
+    letters = "abcdefghijklmnopqrst"
+    many = " ".join(f"Mr. Q{a}{b}{c} left." for a in letters for b in letters for c in letters[:5])
+    rows = [(1, "Mr. Hill called. He left.", "x"), (2, "Mr. H" + "i" * 100_000, "x"), (3, "Mr. O" + "'aa" * 5_000, "x"), (4, many, "x")]
+    result = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(rows, DOCUMENT), "secret").collect()}
+    assert re.fullmatch(r"Mr\. (?!Hill)\w+ called\. He left\.", result[1].text)
+    assert [result[i].replaced for i in range(1, 5)] == [1, 1, 1, 2_000]
+    assert len(set(re.findall(r"Mr\. (\w+) left", result[4].text))) == 2_000
+
+
+def test_formats_with_few_values_end_after_some_rounds(spark, monkeypatch):
+    monkeypatch.setattr("streamtally.llm.surrogates.ROUNDS", 2)
+    monkeypatch.setattr("streamtally.llm.surrogates.LATIN", ["ba"])
+    rows = [(i, f"Mr. Smith{'abcdefgh'[i]}", "x") for i in range(8)]
+    found = replace_personal_data(spark.createDataFrame(rows, DOCUMENT), "secret").collect()
+    assert all(r.replaced == 1 and "Smith" not in r.text for r in found)

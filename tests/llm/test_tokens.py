@@ -19,6 +19,7 @@ from streamtally.sources.tables import read_table
 ODD_TEXTS = [
     None, "", " \n ", "It's THE end, isn't it?", "<|endoftext|>a<|startoftext|> B <|ENDOFTEXT|>", "\x1c a b\x85c\x0bd",
     "é é ﬁ İI ſ ΑΣ ΌΣΟΣ", "12 3½² ³", "😀 漢字 ทดสอบ", "word " * 3000, "ab" * 60_000, "\x00\x7f", "same", "same",
+    "\u1dfb\u0e02p\u0c5c \u058c\u259b\u0369\u034ax a\u1df6\u0327", "\ua7dcx, слово, слово",
 ]
 
 
@@ -85,3 +86,12 @@ def test_grammar_reads_any_range(monkeypatch):
     for _ in range(200):
         start, count = rng.randrange(len(ids) + 5), rng.randrange(300)
         assert (grammar.read(start, count) == ids[start : start + count]).all()
+
+
+def test_single_documents_are_read_from_their_block_alone(spark, library, scratch_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_TOKENS", 2_000)
+    rows = [(i, f"the same words again and again and number {i} " * 20) for i in range(60)] + [(7, "another seven")]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch_dir}/files", queries.word_tokenizer())
+    found = token_files.read_documents(spark, f"{scratch_dir}/files", [7, 31, 999]).collect()
+    expected = [(i, np.array(library.encode(text, add_special_tokens=False).ids + [1], "<u4").tobytes()) for i, text in rows if i in (7, 31)]
+    assert sorted((r.doc_id, bytes(r.token_ids)) for r in found) == sorted(expected)
