@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.work import connected_components, map_groups, spanning_links, stored
+from streamtally.llm.work import connected_components, join_grouped, map_groups, spanning_links, stored
 
 #: Vectors for each pivot of a label, up to so many pivots.
 CELL_VECTORS = 2_000
@@ -107,7 +107,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
                 )
 
     held = stored(
-        distinct.join(pivots, ["label", "dims"]).mapInPandas(
+        join_grouped(distinct, pivots, ["label", "dims"]).mapInPandas(
             cells, "label string, dims int, cell int, home boolean, id long, copies long, unit binary"
         ),
         "cells",
@@ -120,7 +120,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     places = F.transform(every, lambda i: F.struct(F.lit(False).alias("own"), i.alias("row"), block.alias("column")))
     own_places = F.transform(every, lambda i: F.struct(F.lit(True).alias("own"), block.alias("row"), i.alias("column")))
     dealt = (
-        held.join(sizes, cell)
+        join_grouped(held, sizes, cell)
         .withColumn("place", F.explode(F.when(F.col("home"), F.concat(places, own_places)).otherwise(places)))
         .select(*cell, "place.row", "place.column", "place.own", "id", "copies", "unit")
         .withColumn("part", F.xxhash64(*cell, "row", "column"))

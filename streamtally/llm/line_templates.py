@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.work import stored
+from streamtally.llm.work import join_grouped, stored
 
 #: Shorter lines recur by chance: they are compared by their exact text and must recur more often.
 MIN_WORDS = 5
@@ -85,7 +85,7 @@ def _variants(groups: DataFrame) -> DataFrame:
     open_groups = groups.where("free > 0")
     placed = open_groups.select("key", F.explode(stretches).alias("stretch"))
     met = placed.groupBy("stretch").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    near = open_groups.join(placed.join(met, "stretch", "left_semi").select("key").distinct(), "key", "left_semi")
+    near = open_groups.join(join_grouped(placed, met, "stretch", "left_semi").select("key").distinct(), "key", "left_semi")
     left_out = [*combinations(range(PARTS), 1), *combinations(range(PARTS), 2)]
     templates = F.array(*[F.xxhash64(F.lit(i), *[part[p] for p in range(PARTS) if p not in out]) for i, out in enumerate(left_out)])
     count = F.when(F.col("free") == 1, PARTS).otherwise(len(left_out))
@@ -96,7 +96,7 @@ def _variants(groups: DataFrame) -> DataFrame:
         .where("low <> high")
         .select("template", "first")
     )
-    return spread.select("key", "template").join(shared, "template").select("key", "first")
+    return join_grouped(spread.select("key", "template"), shared, "template").select("key", "first")
 
 
 def _recurring(lines: DataFrame) -> DataFrame:
@@ -137,8 +137,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _lines(docs.where("doc_id is not null").select("doc_id", "text"))
     dropped = (
-        lines.select("doc_id", "line", "key")
-        .join(_recurring(lines), "key")
+        join_grouped(lines.select("doc_id", "line", "key"), _recurring(lines), "key")
         .where("doc_id <> first")
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set("line").alias("_dropped"))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.work import block_pairs, connected_components, map_groups, spanning_links, stored
+from streamtally.llm.work import block_pairs, connected_components, join_grouped, map_groups, spanning_links, stored
 
 VALUES = 64
 CHUNK = 4
@@ -206,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sizes = cells.groupBy("cell").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     sets = (
         docs.select(F.col("doc_id").alias("doc"), "text")
-        .join(cells.select("doc", "cell").join(sizes, "cell").hint("merge"), "doc")  # cells grow with the corpus
+        .join(join_grouped(cells.select("doc", "cell"), sizes, "cell").hint("merge"), "doc")  # cells grow with the corpus
         .mapInPandas(_shingles, "cell long, blocks long, doc long, hashes binary")
     )
     links = map_groups(block_pairs(sets, "blocks", "doc"), ["cell", "low", "high"], _similar_sets, "a long, b long")

@@ -26,6 +26,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_grouped(rows: DataFrame, grouped: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``grouped``, which holds one row per key, so that a hot key's ``rows`` can be split.
+
+    Spark splits a skewed join partition only if both sides come straight from
+    a shuffle. A grouped result that is joined on its own keys does not, so it
+    is stored first.
+    """
+    return rows.join(stored(grouped, "grouped"), keys, how)
+
+
 def _runs(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """The rows of each key from batches sorted by key; a key's rows may span batches."""
     held: list[pd.DataFrame] = []
@@ -121,9 +131,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest one, then all its smaller ones. Both are a
-    grouped minimum and a join, so a node with very many neighbours is
-    pre-aggregated and its join partition can be split. The number of rounds
-    grows with the logarithm of the longest chain.
+    grouped minimum and a join with it, in which a node with very many
+    neighbours can be split. The number of rounds grows with the logarithm of
+    the longest chain.
     """
     edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
@@ -139,14 +149,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("root"))
         larger = (
-            both.join(smallest, "a")
+            join_grouped(both, smallest, "a")
             .where("b > a")
             .select(F.col("b").alias("a"), F.least("a", "root").alias("b"))
             .distinct()
         )
+        larger = stored(larger, "links")
         smallest = larger.groupBy("a").agg(F.min("b").alias("root"))
         edges = stored(
-            larger.join(smallest, "a")
+            join_grouped(larger, smallest, "a")
             .select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
             .select("e.a", "e.b")
             .where("a <> b")
