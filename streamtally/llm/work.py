@@ -126,35 +126,39 @@ def spanning_links(count: int, linked: Callable[[int, np.ndarray], np.ndarray])
     return np.concatenate(members), np.concatenate(roots)
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge from each of its ends, from one scan."""
+    return edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node is either a root or has a root as its only smaller neighbour."""
+    nodes = _both_ways(edges).groupBy("a").agg(F.count_if(F.expr("b < a")).alias("smaller"), F.count_if(F.expr("b > a")).alias("larger"))
+    return nodes.where("smaller > 1 or (smaller > 0 and larger > 0)").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node in ``links`` (``a``, ``b``).
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours to its smallest one, then all its smaller ones. Both are a
-    grouped minimum and a join with it, in which a node with very many
-    neighbours can be split. The number of rounds grows with the logarithm of
-    the longest chain.
+    Alternates two steps until every component is a star around its smallest
+    node: every node hands its larger neighbours to its smallest one, then all
+    its smaller ones. Both are a grouped minimum and a join with it, in which a
+    node with very many neighbours can be split. The number of rounds grows
+    with the logarithm of the longest chain; links that are stars need none.
     """
     edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or state[0] == 0:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
-        before = state
-        both = edges.union(edges.select("b", "a"))
+    while not _settled(edges):
+        both = _both_ways(edges)
         smallest = both.groupBy("a").agg(F.min("b").alias("root"))
-        larger = (
+        larger = stored(
             join_grouped(both, smallest, "a")
             .where("b > a")
             .select(F.col("b").alias("a"), F.least("a", "root").alias("b"))
-            .distinct()
+            .distinct(),
+            "links",
         )
-        larger = stored(larger, "links")
         smallest = larger.groupBy("a").agg(F.min("b").alias("root"))
         edges = stored(
             join_grouped(larger, smallest, "a")
@@ -164,3 +168,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             "links",
         )
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

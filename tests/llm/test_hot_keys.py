@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +52,22 @@ def test_components_of_a_star_and_a_chain(splitting):
     chain = splitting.range(30_000, 30_100).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(star.union(chain)).groupBy("component").count().collect()
     assert {(r.component, r["count"]) for r in found} == {(0, 20_000), (30_000, 101)}
+
+
+def test_components_of_random_links_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    links = [(rng.randrange(600), rng.randrange(600)) for _ in range(300)] + [(7, 7), (900, 900)]
+    least = {node: node for link in links for node in link if link[0] != link[1]}
+    while True:
+        before = dict(least)
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+        if least == before:
+            break
+    found = [tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()]
+    assert sorted(found) == sorted(least.items())
+
+
+def test_no_links_have_no_components(spark):
+    assert connected_components(spark.createDataFrame([(3, 3)], "a long, b long")).count() == 0
