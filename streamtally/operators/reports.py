@@ -12,6 +12,8 @@ from streamtally.operators.records import RECORD_ID, once_per_record
 
 VISIT_GAP_SECONDS = 30 * 60
 PEAK_SECONDS = 10 * 60
+#: Courses of a visitor up to which they are paired with each other.
+PAIRED_COURSES = 100
 _DAY_SECONDS = 86_400
 _DAY_MICROS = 86_400_000_000
 
@@ -215,3 +217,65 @@ def search_terms(records: DataFrame, name: str = "q") -> DataFrame:
     return once_per_record(terms).groupBy("term", "course_type", "course_id").agg(
         F.count("*").alias("clicks"), F.count_distinct("ip").alias("visitors")
     )
+
+
+def related_courses(records: DataFrame, top: int = 10, paired: int = PAIRED_COURSES) -> DataFrame:
+    """The ``top`` other courses that share most visitors with each course.
+
+    Only visitors of at most ``paired`` courses have their courses paired.
+    Pairs of a crawler that looks at everything would grow with the square of
+    the catalogue, so busy visitors are counted by classes instead: courses
+    seen by the same busy visitors form a class, and share as many of them with
+    any given course. Without a common quiet visitor, only the ``top`` + 1 most
+    visited courses of a class can be among a course's best (one may be the
+    course itself), so no others are looked at.
+    """
+    course = F.struct("course_type", "course_id").alias("course")
+    seen = clicks.clean_parsed(records, columns=["ip", "course_type", "course_id"]).select("ip", course).distinct()
+    busy = seen.groupBy("ip").agg(F.count("*").alias("n")).select("ip", (F.col("n") > paired).alias("busy"))
+    visits = seen.join(busy, "ip")
+
+    quiet = visits.where(~F.col("busy")).select("ip", "course")
+    shared = (
+        quiet.join(quiet.withColumnRenamed("course", "other"), "ip")
+        .where("course <> other")
+        .groupBy("course", "other")
+        .agg(F.count("*").alias("quiet"))
+    )
+
+    courses = visits.groupBy("course").agg(
+        F.count("*").alias("visitors"), F.array_sort(F.collect_set(F.when(F.col("busy"), F.col("ip")))).alias("class")
+    )
+    place = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("visitors"), "course"))
+    leaders = courses.withColumn("place", place).where(F.col("place") <= top + 1)
+    members = courses.select("class").distinct().select("class", F.explode("class").alias("ip"))
+    linked = members.join(members.withColumnRenamed("class", "other_class"), "ip").select("class", "other_class").distinct()
+    led = (
+        courses.join(linked, "class")
+        .join(leaders.select(F.col("class").alias("other_class"), F.col("course").alias("other")), "other_class")
+        .where("course <> other")
+        .select("course", "other", F.lit(0).cast("long").alias("quiet"))
+    )
+
+    other = courses.select(F.col("course").alias("other"), F.col("visitors").alias("other_visitors"), F.col("class").alias("other_class"))
+    pairs = (
+        shared.unionByName(led)
+        .groupBy("course", "other")
+        .agg(F.sum("quiet").alias("quiet"))
+        .join(courses.select("course", "class"), "course")
+        .join(other, "other")
+        .withColumn("shared_visitors", F.col("quiet") + F.size(F.array_intersect("class", "other_class")))
+    )
+    best = Window.partitionBy("course").orderBy(F.desc("shared_visitors"), F.desc("other_visitors"), "other")
+    return (
+        pairs.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= top)
+        .select(
+            "course.*",
+            "rank",
+            F.col("other.course_type").alias("other_type"),
+            F.col("other.course_id").alias("other_id"),
+            "shared_visitors",
+            "other_visitors",
+        )
+    )

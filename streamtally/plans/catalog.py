@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "client_peaks": reports.client_peaks,
     "returning_visitors": reports.returning_visitors,
     "search_terms": reports.search_terms,
+    "related_courses": reports.related_courses,
     "topic_preview": topic.topic_preview,
     "record_metadata": topic.record_metadata,
     "batch_record_counts": topic.batch_record_counts,

@@ -90,6 +90,11 @@ def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.search_terms(read_table(spark, data_dir, ACCESS_RECORDS))
 
 
+def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten other courses that each course's visitors look at most, to recommend them."""
+    return ops.related_courses(read_table(spark, data_dir, ACCESS_RECORDS))
+
+
 TRAFFIC_SOURCES_SQL = f"""WITH {FIELDS_SQL},
 timed AS (SELECT *, CAST(time AS TIMESTAMP) AS moment FROM clean),
 marked AS (
@@ -183,3 +188,18 @@ bytes AS (
 ),
 terms AS (SELECT ip, course_type, course_id, trim({utf8_text('term_bytes')}, ' ') AS term FROM bytes)
 SELECT term, course_type, course_id, count(*) AS clicks, count(DISTINCT ip) AS visitors FROM terms WHERE term <> '' GROUP BY ALL"""
+
+RELATED_COURSES_SQL = f"""WITH {FIELDS_SQL},
+seen AS (SELECT DISTINCT ip, course_type, course_id FROM clean),
+courses AS (SELECT course_type, course_id, count(*) AS visitors FROM seen GROUP BY ALL),
+pairs AS (
+  SELECT a.course_type, a.course_id, b.course_type AS other_type, b.course_id AS other_id, count(*) AS shared_visitors
+  FROM seen a JOIN seen b ON a.ip = b.ip AND (a.course_type, a.course_id) <> (b.course_type, b.course_id) GROUP BY ALL
+),
+ranked AS (
+  SELECT p.*, c.visitors AS other_visitors, CAST(row_number() OVER (
+    PARTITION BY p.course_type, p.course_id ORDER BY shared_visitors DESC, c.visitors DESC, other_type, other_id
+  ) AS INTEGER) AS rank
+  FROM pairs p JOIN courses c ON c.course_type = p.other_type AND c.course_id = p.other_id
+)
+SELECT course_type, course_id, rank, other_type, other_id, shared_visitors, other_visitors FROM ranked WHERE rank <= 10"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from streamtally.operators.reports import related_courses
 from streamtally.plans import activity, clickstream, reports, text, topic
+from streamtally.sources.tables import read_table
 from tests.compare import assert_same_rows
 
 JOBS = [
@@ -29,6 +31,7 @@ JOBS = [
     (reports, "client_peaks"),
     (reports, "returning_visitors"),
     (reports, "search_terms"),
+    (reports, "related_courses"),
     (topic, "topic_preview"),
     (topic, "record_metadata"),
     (topic, "batch_record_counts"),
@@ -65,6 +68,12 @@ def test_job_matches_its_sql(spark, medium_dir, module, name):
     assert rows > 0
 
 
+@pytest.mark.parametrize("paired", [0, 3])
+def test_related_courses_are_the_same_however_visitors_are_counted(spark, small_dir, paired):
+    related = related_courses(read_table(spark, small_dir, "access_records"), paired=paired)
+    assert assert_same_rows(related, small_dir, reports.RELATED_COURSES_SQL) > 0
+
+
 def test_flagship_counts_every_clean_click(spark, medium_dir):
     """Daily course clicks add up to the number of clean clicks."""
     daily = clickstream.daily_course_clicks(spark, medium_dir)
