@@ -1,50 +1,107 @@
-"""Near-duplicate embeddings: an exact metric range join over cells around pivots.
+"""Near-duplicate embeddings: an exact join of blocks of vectors.
 
-Vectors of one label are scaled to length 1, where cosine and distance say the
-same. Every vector belongs to the cell of its nearest pivot. By the triangle
-inequality, a vector within the join distance of it can only lie in another
-cell if the plane between both pivots is as near; the vector is copied to just
-those cells. Each cell then joins its own vectors with all it holds.
+Different vectors are sorted by label and packed into blocks. Every block is
+compared with every block that shares a label with it. Blocks meet in a
+nested-loop join of stored rows, which reads a block again where it is needed
+instead of copying it into a shuffle: comparisons grow with the square of a
+label's different vectors, what lies on disk grows with their number.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from streamtally.llm.work import connected_components, join_grouped, map_groups, spanning_links, stored
+from streamtally.llm.work import connected_components, spanning_links, stored
 
-#: Vectors for each pivot of a label, up to so many pivots.
-CELL_VECTORS = 2_000
-MAX_PIVOTS = 64
-#: Most vectors that one task takes from either side of a cell.
+#: Most vectors in a block.
 BLOCK_VECTORS = 2_000
+#: So many vectors of one block are compared with another block at a time, which keeps matrices small.
+CELL_VECTORS = 500
+#: A vector and its copies: equal in label, number of parts and two hashes of all parts.
+SAME = ["dims", "label", "hash", "hash2"]
+BLOCK = (
+    "dims int, low string, high string, labels array<string>, starts array<long>, hash long, hash2 long,"
+    " ids array<long>, copies array<long>, vectors binary"
+)
+
+
+def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all copies of a vector in a batch, so that a very frequent vector is hardly shuffled."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).append_column("row", pa.array(np.arange(len(batch))))
+        groups = rows.group_by(SAME).aggregate([("vec_id", "min"), ("vec_id", "count"), ("row", "min")])
+        columns = [groups[name].combine_chunks() for name in (*SAME, "vec_id_min", "vec_id_count")]
+        values = batch.column("embedding").take(groups["row_min"].combine_chunks())
+        yield pa.RecordBatch.from_arrays([*columns, values], names=[*SAME, "id", "copies", "embedding"])
+
+
+def _blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks of vectors of equal length from rows sorted by ``SAME``, with where each label starts."""
+
+    def block(rows: pd.DataFrame) -> pd.DataFrame:
+        starts = np.flatnonzero((rows["label"] != rows["label"].shift()).to_numpy())
+        labels = rows["label"].iloc[starts].tolist()
+        return pd.DataFrame(
+            {
+                "dims": [rows["dims"].iloc[0]], "low": [labels[0]], "high": [labels[-1]], "labels": [labels], "starts": [starts],
+                "hash": [rows["hash"].iloc[0]], "hash2": [rows["hash2"].iloc[0]],
+                "ids": [rows["id"].to_numpy()], "copies": [rows["copies"].to_numpy()],
+                "vectors": [np.concatenate(rows["embedding"].tolist()).tobytes()],
+            }
+        )
+
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch])
+        while len(held) and (len(held) > BLOCK_VECTORS or held["dims"].iloc[0] != held["dims"].iloc[-1]):
+            size = min(BLOCK_VECTORS, int((held["dims"] == held["dims"].iloc[0]).sum()))
+            yield block(held.iloc[:size])
+            held = held.iloc[size:]
+    if held is not None and len(held):
+        yield block(held)
 
 
-def _units(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Vectors of length 1 as bytes; null where a vector is null, zero, or not finite in every part."""
-    for batch in batches:
-        units, dims = [], []
-        for values in batch["embedding"]:
-            vector = np.array([] if values is None else values, np.float64)  # a null part becomes NaN
-            size = np.abs(vector).max(initial=0.0)
-            usable = len(vector) > 0 and np.isfinite(vector).all() and size > 0
-            if usable:
-                vector = vector / size
-                vector = vector / math.sqrt(vector @ vector) + 0.0  # no negative zero
-            units.append(vector.tobytes() if usable else None)
-            dims.append(len(vector))
-        yield pd.DataFrame({"vec_id": batch["vec_id"], "label": batch["label"], "dims": dims, "unit": units})
+def _units(values: bytes, dims: int, number: type) -> np.ndarray:
+    """Vectors of a block, scaled to length 1 in double precision."""
+    vectors = np.frombuffer(values, number).reshape(-1, dims).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # squares of very large or small parts stay finite
+    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+
+
+def _near(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``a`` and of ``b`` that may be near one of the other side, and which of these are, in double precision.
+
+    Single precision is off by far less than the margin, so it only rules pairs out.
+    """
+    rough = a.astype(np.float32) @ b.astype(np.float32).T >= np.float32(cosine - 1e-4)
+    rows = np.flatnonzero(rough.any(axis=1))
+    columns = np.flatnonzero(rough[rows].any(axis=0))
+    return rows, columns, a[rows] @ b[columns].T >= cosine
+
+
+def _links(ids: np.ndarray, copies: np.ndarray, other_ids: np.ndarray, other_copies: np.ndarray, near: np.ndarray) -> pd.DataFrame:
+    """Each linked vector with the first one of its component and the number of rows it is linked with."""
+    near &= ids[:, None] != other_ids
+    names, rows = np.concatenate([ids, other_ids]), len(ids)
 
+    def linked(i: int, rest: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(rest), bool)
+        other = rest >= rows if i < rows else rest < rows
+        found[other] = near[i, rest[other] - rows] if i < rows else near[rest[other], i - rows]
+        return found
 
-def _matrix(units: Iterable[bytes]) -> np.ndarray:
-    units = list(units)
-    return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
+    members, firsts = spanning_links(len(names), linked)
+    roots = names.copy()
+    roots[members] = names[firsts]
+    counts = np.concatenate([near @ other_copies.astype(np.float64), copies.astype(np.float64) @ near]).astype(np.int64)
+    return pd.DataFrame({"a": names, "b": roots, "n": counts})[counts > 0]
 
 
 def near_vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -58,108 +115,72 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     different lengths are not linked. Columns other than ``vec_id``,
     ``embedding`` and ``label`` are ignored.
 
-    Equal vectors are joined once. A crowded cell is dealt into blocks, and
-    tasks return counts and at most one link per vector, never all pairs.
+    Equal vectors are joined once. Tasks hold two blocks at a time and return
+    counts and at most one link per vector and pair of blocks, never all pairs.
     """
-    reach = math.sqrt(2 - 2 * cosine)
-    units = stored(
-        vectors.select("vec_id", "embedding", F.col("label").cast("string").alias("label")).mapInPandas(
-            _units, "vec_id long, label string, dims int, unit binary"
-        ),
-        "units",
-    )
-    distinct = stored(
-        units.where("label is not null and unit is not null and vec_id is not null")
-        .groupBy("label", "dims", "unit")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
-        "vectors",
+    single = isinstance(vectors.schema["embedding"].dataType.elementType, FloatType)
+    number, values = (np.float32, "array<float>") if single else (np.float64, "array<double>")
+    embedding = F.col("embedding").cast(values)
+    finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN is above infinity
+    usable = finite & F.exists(embedding, lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
+    rows = vectors.select(
+        "vec_id", F.size("embedding").alias("dims"), F.col("label").cast("string").alias("label"),
+        F.when(usable, F.xxhash64(embedding)).alias("hash"), F.when(usable, F.xxhash64(F.lit(1), embedding)).alias("hash2"),
+        embedding.alias("embedding"),
     )
-    slots = (
-        distinct.groupBy("label", "dims", F.pmod(F.xxhash64("id"), F.lit(MAX_PIVOTS)).alias("slot"))
-        .agg(F.count("*").alias("n"), F.min_by("unit", "id").alias("pivot"))
-    )
-    pivots = slots.groupBy("label", "dims").agg(
-        F.slice(
-            F.transform(F.array_sort(F.collect_list(F.struct("slot", "pivot"))), lambda x: x["pivot"]),
-            F.lit(1),
-            F.least(F.ceil(F.sum("n") / CELL_VECTORS), F.lit(MAX_PIVOTS)).cast("int"),
-        ).alias("pivots")
+    linkable = rows.where("hash is not null and vec_id is not null")
+    blocks = stored(
+        linkable.mapInArrow(
+            _without_copies, f"dims int, label string, hash long, hash2 long, id long, copies long, embedding {values}"
+        )
+        .repartitionByRange(*SAME)
+        .groupBy(*SAME)
+        .agg(F.min("id").alias("id"), F.sum("copies").alias("copies"), F.first("embedding").alias("embedding"))
+        .sortWithinPartitions(*SAME)
+        .mapInPandas(_blocks, BLOCK),
+        "blocks",
     )
 
-    def cells(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (label, dims), part in batch.groupby(["label", "dims"]):
-                centres, own = _matrix(part["pivots"].iloc[0]), _matrix(part["unit"])
-                near = own @ centres.T
-                home = near.argmax(axis=1)
-                gaps = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-                row, cell = np.nonzero(near.max(axis=1)[:, None] - near <= reach * gaps[home] + 1e-9)
-                yield pd.DataFrame(
-                    {
-                        "label": label,
-                        "dims": dims,
-                        "cell": cell,
-                        "home": home[row] == cell,
-                        "id": part["id"].to_numpy()[row],
-                        "copies": part["copies"].to_numpy()[row],
-                        "unit": part["unit"].to_numpy()[row],
-                    }
-                )
-
-    held = stored(
-        join_grouped(distinct, pivots, ["label", "dims"]).mapInPandas(
-            cells, "label string, dims int, cell int, home boolean, id long, copies long, unit binary"
-        ),
-        "cells",
+            for pair in batch.itertuples(index=False):
+                same = (pair.a_low, pair.a_hash, pair.a_hash2) == (pair.b_low, pair.b_hash, pair.b_hash2)
+                a, b = _units(pair.a_vectors, pair.a_dims, number), _units(pair.b_vectors, pair.b_dims, number)
+                parts = dict(zip(pair.b_labels, zip(pair.b_starts, [*pair.b_starts[1:], len(b)])))
+                for label, start, end in zip(pair.a_labels, pair.a_starts, [*pair.a_starts[1:], len(a)]):
+                    low, high = parts.get(label, (0, 0))
+                    for first in range(start, end if low < high else start, CELL_VECTORS):
+                        low = first if same else low
+                        rows, columns, near = _near(a[first : min(first + CELL_VECTORS, end)], b[low:high], cosine)
+                        rows, columns = rows + first, columns + low
+                        if same:  # each pair once
+                            near &= rows[:, None] < columns
+                        if near.any():
+                            yield _links(pair.a_ids[rows], pair.a_copies[rows], pair.b_ids[columns], pair.b_copies[columns], near)
+
+    # Every pair of blocks once. The hint keeps Spark from shuffling or broadcasting them.
+    meet = F.expr(
+        "a.dims = b.dims and a.low <= b.high and b.low <= a.high"
+        " and struct(a.low, a.hash, a.hash2) <= struct(b.low, b.hash, b.hash2)"
     )
-    cell = ["label", "dims", "cell"]
-    sizes = held.groupBy(cell).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    # A cell's own vectors take the rows of a grid of blocks, all that it holds take the columns.
-    places = F.transform(every, lambda i: F.struct(F.lit(False).alias("own"), i.alias("row"), block.alias("column")))
-    own_places = F.transform(every, lambda i: F.struct(F.lit(True).alias("own"), block.alias("row"), i.alias("column")))
-    dealt = (
-        join_grouped(held, sizes, cell)
-        .withColumn("place", F.explode(F.when(F.col("home"), F.concat(places, own_places)).otherwise(places)))
-        .select(*cell, "place.row", "place.column", "place.own", "id", "copies", "unit")
-        .withColumn("part", F.xxhash64(*cell, "row", "column"))
-    )
-
-    def join(group: pd.DataFrame) -> dict[str, np.ndarray]:
-        own = group["own"].to_numpy()
-        ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
-        if not own.any() or own.all():
-            return {name: np.empty(0, np.int64) for name in ("a", "b", "n")}
-        near = _matrix(group["unit"][own]) @ _matrix(group["unit"][~own]).T >= cosine
-        near |= ids[own][:, None] == ids[~own]  # a vector stands for itself on both sides
-        counts = near @ copies[~own] - (near & (ids[own][:, None] == ids[~own])) @ copies[~own]
-        names, rows = np.concatenate([ids[own], ids[~own]]), int(own.sum())
-
-        def linked(i: int, rest: np.ndarray) -> np.ndarray:
-            found = np.zeros(len(rest), bool)
-            other = rest >= rows if i < rows else rest < rows
-            found[other] = near[i, rest[other] - rows] if i < rows else near[rest[other], i - rows]
-            return found
-
-        a, b = spanning_links(len(names), linked)
-        return {
-            "a": np.concatenate([ids[own], names[a]]),
-            "b": np.concatenate([ids[own], names[b]]),
-            "n": np.concatenate([counts, np.zeros(len(a), np.int64)]),
-        }
-
+    pairs = blocks.alias("a").join(blocks.alias("b").hint("shuffle_replicate_nl"), meet)
+    names = blocks.columns
     found = stored(
-        map_groups(dealt.drop(*cell, "row", "column"), ["part"], join, "a long, b long, n long"), "vector-links"
+        pairs.select(*(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "ab" for name in names)).mapInPandas(
+            join, "a long, b long, n long"
+        ),
+        "vector-links",
     )
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("links"))
     groups = (
-        distinct.join(links, "id", "left")
+        linkable.groupBy(*SAME)
+        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        .join(links, "id", "left")
         .join(connected_components(found.select("a", "b")).withColumnRenamed("node", "id"), "id", "left")
-        .select("label", "dims", "unit", "id", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"))
+        .select(*SAME, "id", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"))
     )
     component = F.coalesce("component", "id", "vec_id")
-    return units.join(groups, ["label", "dims", "unit"], "left").select(
+    return rows.drop("embedding").join(groups, SAME, "left").select(
         "vec_id",
         F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from streamtally.llm.embedding_groups import near_vector_groups
+from streamtally.session import shared_folder
 
 
 def made_up_vectors() -> list[tuple]:
@@ -21,7 +24,7 @@ def made_up_vectors() -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("limits", [{}, {"CELL_VECTORS": 10, "BLOCK_VECTORS": 7}])
+@pytest.mark.parametrize("limits", [{}, {"CELL_VECTORS": 10, "BLOCK_VECTORS": 7}, {"CELL_VECTORS": 3, "BLOCK_VECTORS": 20}])
 def test_groups_equal_brute_force(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(f"streamtally.llm.embedding_groups.{name}", value)
@@ -44,3 +47,16 @@ def test_groups_equal_brute_force(spark, monkeypatch, limits):
 
 def test_empty_table(spark):
     assert near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_vectors_without_neighbours_are_stored_once(spark):
+    vectors = np.random.default_rng(4).normal(size=(9_000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+
+    def stored_bytes() -> int:
+        return sum(f.stat().st_size for f in Path(shared_folder(spark), "work").rglob("*.parquet"))
+
+    before = stored_bytes()
+    groups = near_vector_groups(table)
+    assert stored_bytes() - before < 1.5 * vectors.nbytes
+    assert groups.where("kept and n_links = 0").count() == 9_000
