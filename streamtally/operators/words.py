@@ -8,7 +8,7 @@ words before the shuffle, so a Zipf-shaped vocabulary does not skew it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import line_tokens
@@ -59,26 +59,44 @@ def windowed_counts_of_copies(lines: DataFrame, time: str, seconds: int, line: s
     return counts.groupBy("batch_start", "word").agg(F.sum(F.expr("n div copies")).alias("count"))
 
 
-def sliding_word_counts(lines: DataFrame, time: str, length_seconds: int, slide_seconds: int, line: str = "value") -> DataFrame:
+def sliding_word_counts(
+    lines: DataFrame, time: str, length_seconds: int, slide_seconds: int, line: str = "value", block_seconds: int = 86_400
+) -> DataFrame:
     """Token counts per sliding window of ``time`` and word; no line is late.
 
-    Words are counted once per slice of ``slide_seconds``; each count is then
-    added to the windows that hold its slice. ``length_seconds`` must be a
-    multiple of ``slide_seconds``.
+    Words are counted once per slice of ``slide_seconds``. A running sum over a
+    word's slices then gives its windows, so counts are not copied to every
+    window and grouped again, which would hold several times as many rows in
+    memory. The sums are built in blocks of time, as in ``cumulative_totals``.
+    ``length_seconds`` must be a multiple of ``slide_seconds``.
     """
     if length_seconds % slide_seconds:
         raise ValueError("the window length must be a multiple of the slide")
-    slices = windowed_word_counts(lines, time, slide_seconds, line)
-    starts = [
-        F.col("batch_start") - F.make_dt_interval(secs=F.lit(back)) for back in range(0, length_seconds, slide_seconds)
-    ]
+    reach = length_seconds - slide_seconds
+    second = F.unix_seconds("batch_start")
+
+    def block(at: Column) -> Column:
+        return F.floor(at / block_seconds)
+
+    # A slice takes part in every block in which one of its windows starts.
+    slices = windowed_word_counts(lines, time, slide_seconds, line).select(
+        "batch_start", "word", "count", second.alias("second"), F.explode(F.sequence(block(second - reach), block(second))).alias("block")
+    )
+    ordered = Window.partitionBy("word", "block").orderBy("second")
+    backs = range(0, length_seconds, slide_seconds)
+    summed = slices.select(
+        "batch_start", "word", "second", "block", F.lag("second").over(ordered).alias("previous"),
+        *(F.sum("count").over(ordered.rangeBetween(0, reach - back)).alias(f"count_{back}") for back in backs),
+    )
+    # A window that starts before the slice is taken from the first slice in it.
+    windows = F.array(*(F.struct(F.lit(back).alias("back"), F.col(f"count_{back}").alias("count")) for back in backs))
+    start = F.col("second") - F.col("back")
     return (
-        slices.select(F.explode(F.array(*starts)).alias("window_start"), "word", "count")
-        .groupBy("window_start", "word")
-        .agg(F.sum("count").alias("count"))
+        summed.select("batch_start", "word", "second", "block", "previous", F.inline(windows))
+        .where((block(start) == F.col("block")) & (F.col("previous").isNull() | (start > F.col("previous"))))
         .select(
-            "window_start",
-            (F.col("window_start") + F.make_dt_interval(secs=F.lit(length_seconds))).alias("window_end"),
+            (F.col("batch_start") - F.make_dt_interval(secs=F.col("back"))).alias("window_start"),
+            (F.col("batch_start") + F.make_dt_interval(secs=F.lit(length_seconds) - F.col("back"))).alias("window_end"),
             "word",
             "count",
         )

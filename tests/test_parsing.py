@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators import clickstream as ops
@@ -179,6 +181,23 @@ def test_sliding_windows_hold_a_row_three_times(spark):
     assert starts == [datetime(2026, 3, 1, 23, 59, 50), datetime(2026, 3, 2, 0, 0, 0), datetime(2026, 3, 2, 0, 0, 10)]
 
 
+@pytest.mark.parametrize("block_seconds", [7, 10, 60, 86_400])
+def test_sliding_windows_equal_a_plain_count(spark, block_seconds):
+    from streamtally.operators import words
+
+    first = datetime(2026, 3, 1, 23, 58)
+    lines = [(first + timedelta(seconds=i * i % 241), f"w{i % 3} w{i % 7}") for i in range(60)]
+    expected = Counter()
+    for at, value in lines:
+        slice_start = at - timedelta(seconds=at.second % 10)
+        expected.update((slice_start - timedelta(seconds=back), word) for back in (0, 10, 20, 30) for word in value.split(" "))
+    table = spark.createDataFrame(lines, "arrived_at timestamp, value string")
+    found = words.sliding_word_counts(table, "arrived_at", 40, 10, block_seconds=block_seconds).collect()
+    assert len(found) == len(expected)
+    assert {(r["window_start"], r["word"]): r["count"] for r in found} == expected
+    assert {r["window_end"] - r["window_start"] for r in found} == {timedelta(seconds=40)}
+
+
 def test_counts_exclude_lines_bad_only_in_fields_they_do_not_read(spark):
     bad_traffic = GOOD.replace("\t512\t", "\t-\t")
     bad_response = GOOD.replace("\t1.005", "\tslow")

@@ -82,6 +82,11 @@ def test_running_totals_read_the_text_once(spark, small_dir):
     assert "ReusedExchange" in plan and plan.count("FileScan parquet") == 1
 
 
+def test_sliding_windows_do_not_group_copies_of_counts(spark, small_dir):
+    plan = _plan(text.sliding_window_word_count(spark, small_dir))
+    assert plan.count("HashAggregate(") == 2  # the count of words per slice, before and after its shuffle
+
+
 def test_no_window_spans_all_batches_of_a_word(spark, small_dir):
     windows = [line for line in _plan(text.word_total_updates(spark, small_dir)).splitlines() if "Window [" in line]
     assert len(windows) == 2
