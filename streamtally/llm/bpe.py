@@ -40,6 +40,8 @@ def byte_names() -> dict[int, str]:
 
 #: Characters that Unicode versions may normalise or lower-case in different ways: all outside long-settled blocks.
 _UNSETTLED = re.compile("[^\0-\u07bf\u2000-\u2bff\u3000-\ua4cf\uac00-\ud7a3\uff00-\uffef\U0001f000-\U0001faff\U00020000-\U0002a6df]")
+#: A settled letter before punctuation that ends a word: a new piece always starts between them.
+_LETTER_THEN_MARKS = "([a-z\u00df-\u00f6\u00f8-\u024f\u0430-\u045f])([!,.:;?]+(?: |$))"
 
 
 class BytePairEncoding(dict):
@@ -47,8 +49,9 @@ class BytePairEncoding(dict):
 
     The file must hold a byte-level BPE model behind a split pattern, with
     nothing but NFC, white-space replacement and lower-casing before it. Words
-    are split at spaces and line ends. No piece spans white space, so a text's
-    ids are those of its words in order, and a word's those of its pieces.
+    are split at spaces and line ends, and from punctuation after them where the
+    pattern does so too. No piece spans two words, so a text's ids are those of
+    its words in order, and a word's those of its pieces.
     """
 
     def __init__(self, spec: str) -> None:
@@ -117,23 +120,23 @@ class BytePairEncoding(dict):
         ids = self._earlier.get(word)
         if ids is None:
             if word.startswith("\n"):
-                ids = struct.pack("<I", self._special[word[1:]])
+                ids = struct.pack("<I", int(word[1:]))
             elif self._whole_words and word.isalpha():
-                ids = self._packed(word if word.isascii() else "".join(map(self._bytes.__getitem__, word.encode())))
+                ids = self._packed(word if word.isascii() else word.encode().decode("latin-1").translate(self._bytes))
             elif not word.isascii():  # the library knows best which signs are letters
                 ids = b"".join(self._packed(piece) for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(word))
             elif len(pieces := self._pieces_in(word)) == 1 and len(pieces[0]) == len(word):
-                ids = self._packed("".join(map(self._bytes.__getitem__, word.encode())))
+                ids = self._packed(word.translate(self._bytes))
             else:
                 ids = b"".join(map(self.__getitem__, pieces))
         self[word] = ids
         return ids
 
     def _words(self, text: str) -> str:
-        """The normalised text with single spaces between words; a special token is a word behind a line end."""
+        """The normalised text with single spaces between words; a special token is its id behind a line end."""
         if any(token in text for token in self._special):
             parts = self._find_special.split(text)
-            return " ".join("\n" + part if part in self._special else self._words(part) for part in parts)
+            return " ".join(f"\n{self._special[part]}" if part in self._special else self._words(part) for part in parts)
         if not text.isascii() and _UNSETTLED.search(text):
             return self._tokenizer.normalizer.normalize_str(text)  # slow, but right by definition
         text = unicodedata.normalize("NFC", text)
@@ -143,7 +146,10 @@ class BytePairEncoding(dict):
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Ids of whole texts, without any that a template would add; every different word is looked up once."""
-        words = pc.split_pattern(pa.array(map(self._words, texts), pa.large_string()), " ")
+        normal = pa.array(map(self._words, texts), pa.large_string())
+        if self._whole_words:
+            normal = pc.replace_substring_regex(normal, _LETTER_THEN_MARKS, r"\1 \2")
+        words = pc.split_pattern(normal, " ")
         found = words.values.dictionary_encode()
         known = pa.array(list(map(self.__getitem__, found.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
         _, ends, ids = known.take(found.indices).buffers()

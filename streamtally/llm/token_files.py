@@ -18,7 +18,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from streamtally.llm.bpe import BytePairEncoding
 
@@ -51,7 +50,7 @@ class LibraryEncoding(BytePairEncoding):
 
     def __init__(self, spec: str) -> None:
         super().__init__(spec)
-        self._model = Tokenizer.from_str(spec).model
+        self._model = self._tokenizer.model
 
     def merge(self, piece: str) -> list[int]:
         return [token.id for token in self._model.tokenize(piece)]
@@ -66,20 +65,35 @@ def encoder(spec: str) -> LibraryEncoding:
 def _frequent_pairs(symbols: np.ndarray, places: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of pairs that begin at ``places``: where the ``most`` frequent begin, which of them stand there, and these pairs."""
     # Counts by a hash of the pair spare sorting the rare ones.
-    slots = (symbols[places] * np.uint32(0x9E3779B1) + symbols[places + 1] * np.uint32(0x85EBCA6B)) >> np.uint32(12)
+    left, right = symbols[places], symbols[places + 1]
+    slots = ((left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(12)).astype(np.intp)
     filled = np.bincount(slots, minlength=_SLOTS)
     often = filled >= MIN_PAIR_COUNT
     if np.count_nonzero(often) > most:
-        often = filled >= np.partition(filled, -most)[-most]
-    places = places[often[slots]]
-    pairs = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
-    names, counts = np.unique(pairs, return_counts=True)
-    names = names[counts >= MIN_PAIR_COUNT][:most]
+        often = filled >= np.partition(filled[often], -most)[-most]
+    kept = often[slots]
+    places, slots = places[kept], slots[kept]
+    pairs = (left[kept].astype(np.uint64) << np.uint64(32)) | right[kept]
+    # One pair of each slot is counted there; only the others, mostly few and rare, are sorted.
+    holders = np.zeros(_SLOTS, np.uint64)
+    holders[slots] = pairs
+    held = holders[slots] == pairs
+    often = np.flatnonzero(np.bincount(slots[held], minlength=_SLOTS) >= MIN_PAIR_COUNT)
+    others, counts = np.unique(pairs[~held], return_counts=True)
+    names = np.sort(np.concatenate([holders[often], others[counts >= MIN_PAIR_COUNT]]))[:most]
     if not len(names):
         return places[:0], places[:0], names
-    found = np.minimum(np.searchsorted(names, pairs), len(names) - 1)
-    equal = names[found] == pairs
-    return places[equal], found[equal], names
+
+    def rank(wanted: np.ndarray) -> np.ndarray:
+        found = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
+        return np.where(names[found] == wanted, found, -1)
+
+    ranks = np.full(_SLOTS, -1)
+    ranks[often] = rank(holders[often])
+    found = ranks[slots]
+    found[~held] = rank(pairs[~held])
+    named = found >= 0
+    return places[named], found[named], names
 
 
 @dataclass
@@ -106,7 +120,7 @@ class Grammar:
             # Of pairs that overlap, every second one stands.
             fresh = np.concatenate([[True], np.diff(places) != 1])
             run_start = places[np.maximum.accumulate(np.where(fresh, np.arange(len(places)), 0))]
-            stands = (places - run_start) % 2 == 0
+            stands = (places - run_start) & 1 == 0
             places, found = places[stands], found[stands]
             symbols[places] = first_rule + len(rules) + found
             last[places] = last[places + 1]

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from streamtally.llm import queries, token_files
 from streamtally.llm.bpe import encode_documents
-from streamtally.llm.token_files import Grammar, read_token_files, write_token_files
+from streamtally.llm.token_files import Grammar, LibraryEncoding, read_token_files, write_token_files
 from streamtally.sources.tables import read_table
 
 ODD_TEXTS = [
@@ -38,6 +39,23 @@ def test_ids_and_text_equal_the_library(spark, library):
         assert found[doc_id].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_word_is_looked_up_once_whatever_punctuation_follows(library):
+    with open(queries.word_tokenizer(), encoding="utf-8") as file:
+        encoding = LibraryEncoding(file.read())
+    texts = ["tree tree, tree. Tree!? tree;", "été: été, tree."]
+    assert [ids.tolist() for ids in encoding.encode(texts)] == [library.encode(text).ids for text in texts]
+    assert set(encoding) == {"tree", "été", ",", ".", "!?", ";", ":"}
+
+
+def test_punctuation_splits_words_as_the_library_does(library):
+    with open(queries.word_tokenizer(), encoding="utf-8") as file:
+        encoding = LibraryEncoding(file.read())
+    rng = random.Random(5)
+    parts = ["'s", "'", "a", "B", "é", "÷", "J\u030c", "ж", "Σ", "1", "½", ".", ",", "...", "!?", " ", "\n", "-", "’", "漢", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(3000)]
+    assert [ids.tolist() for ids in encoding.encode(texts)] == [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_stored_documents_equal_the_library(spark, library, small_dir):
     texts = {r.doc_id: r.text for r in read_table(spark, small_dir, "documents").collect()}
     start, files = 0, {r.doc_id: r for r in queries.token_files(spark, small_dir).collect()}
@@ -74,6 +92,20 @@ def test_empty_table(spark, scratch_dir):
     assert encode_documents(docs, queries.word_tokenizer()).collect() == []
 
 
+def test_frequent_pairs_are_all_found_when_hashes_collide():
+    rng = np.random.default_rng(3)
+    names = rng.integers(0, 60_000, (8_000, 2), np.uint32)
+    symbols = np.repeat(names, rng.integers(10, 24, len(names)), axis=0).ravel()
+    places = np.arange(0, len(symbols), 2)
+    pairs = [(int(symbols[place]) << 32) | int(symbols[place + 1]) for place in places]
+    frequent = sorted(pair for pair, count in Counter(pairs).items() if count >= token_files.MIN_PAIR_COUNT)
+    found_places, found, found_names = token_files._frequent_pairs(symbols, places, len(names))
+    assert found_names.tolist() == frequent
+    ranks = {pair: rank for rank, pair in enumerate(frequent)}
+    expected = [(place, ranks[pair]) for place, pair in zip(places.tolist(), pairs) if pair in ranks]
+    assert list(zip(found_places.tolist(), found.tolist())) == expected
+
+
 def test_grammar_reads_any_range(monkeypatch):
     monkeypatch.setattr(token_files, "MIN_PAIR_COUNT", 16)
     rng = random.Random(3)
